@@ -15,7 +15,8 @@ from lapsewise.operators.cleaning import has_date_and_card
 from lapsewise.operators.sale_fields import malformed_values, name_by_header, type_sale_fields
 from lapsewise.schema import SALE_COLUMNS
 from lapsewise.sources.export_files import read_export_chunks, read_export_files
-from lapsewise.sources.scratch import materialize, save_table
+from lapsewise.sources.scratch import materialize
+from lapsewise.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 

@@ -13,8 +13,8 @@ from lapsewise.models.storage import load_model, save_model
 from lapsewise.operators import encoding
 from lapsewise.operators.campaigns import with_risk
 from lapsewise.schema import CUSTOMER, LABEL, MODEL_COLUMNS, PROBABILITY
-from lapsewise.sources.scratch import materialize, save_table
-from lapsewise.sources.tables import read_table, table_path
+from lapsewise.sources.scratch import materialize
+from lapsewise.sources.tables import read_table, save_table, table_path
 
 
 def train_and_save(

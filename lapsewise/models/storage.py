@@ -12,8 +12,7 @@ from lapsewise.execution import collect_at_most, run_together
 from lapsewise.models.ensemble import TreeModel
 from lapsewise.operators.encoding import MAX_FEATURES, Feature, Levels, collect_levels
 from lapsewise.schema import CATEGORICAL_FEATURES
-from lapsewise.sources.scratch import save_table
-from lapsewise.sources.tables import read_table, table_path
+from lapsewise.sources.tables import read_table, save_table, table_path
 
 
 class SavedModel(NamedTuple):

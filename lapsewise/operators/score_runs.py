@@ -93,6 +93,7 @@ def decile_lift(scored: DataFrame) -> DataFrame:
     captured = F.sum("churned_rows").over(whole_run.orderBy("decile"))
     return (
         ranked.withColumn("decile", F.explode(F.sequence(decile_at(first), decile_at(end - 1))))
+        .where(share > 0)
         .groupBy("run_id", decile)
         .agg(
             F.sum(share).alias("scored_rows"),

@@ -12,8 +12,8 @@ from lapsewise.operators.labels import label_customers
 from lapsewise.operators.point_in_time import rows_at_cutoffs
 from lapsewise.plans.inputs import history_profile, output_folder, valid_history
 from lapsewise.schema import CUSTOMER, LABEL, MODEL_COLUMNS
-from lapsewise.sources.scratch import materialize, save_table
-from lapsewise.sources.tables import read_table, table_path
+from lapsewise.sources.scratch import materialize
+from lapsewise.sources.tables import read_table, save_table, table_path
 
 BATCHES = 4
 ROUND_TRIP_CHURN_DAYS = 180

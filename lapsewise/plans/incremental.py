@@ -12,8 +12,7 @@ from lapsewise.operators.cleaning import reference_time
 from lapsewise.operators.labels import status_changes
 from lapsewise.operators.timelines import churn_by_delivery
 from lapsewise.plans.inputs import output_folder, valid_deliveries, valid_history
-from lapsewise.sources.scratch import save_table
-from lapsewise.sources.tables import read_table
+from lapsewise.sources.tables import read_table, save_table
 from lapsewise.state.customers import HISTORY, CustomerTotals, FullProfiles
 from lapsewise.state.scores import CurrentScores
 

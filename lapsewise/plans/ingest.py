@@ -10,8 +10,8 @@ from lapsewise.operators.export_records import check_headers, detect_encodings
 from lapsewise.operators.sale_fields import classify_dates, name_by_header
 from lapsewise.plans.inputs import output_folder, valid_history
 from lapsewise.sources.export_files import write_export_files
-from lapsewise.sources.scratch import save_table, scratch_path
-from lapsewise.sources.tables import read_table
+from lapsewise.sources.scratch import scratch_path
+from lapsewise.sources.tables import read_table, save_table
 
 
 def export_encoding_detect(

@@ -1,7 +1,7 @@
 """Folders of CSV exports, as rows of ``file_id``, ``file_name`` and ``content``.
 
 A file named ``export_<number>.csv`` has that number as its id. Any other file is identified by a
-hash of its name. Spark's listing leaves out files without a single byte.
+hash of its name.
 """
 
 import uuid
@@ -25,7 +25,16 @@ def read_export_files(spark: SparkSession, path: str, max_bytes: int | None = No
     files = spark.read.format("binaryFile").load(path)
     if max_bytes is not None:
         files = files.where(F.col("length") <= max_bytes)
-    return files.select(*_identity(), "content")
+    return files.select(*_identity(), "content").union(empty_export_files(spark, path))
+
+
+def empty_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files without a single byte. Spark lists them, but none of its readers returns them."""
+    files = spark.read.format("binaryFile").load(path)
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = uris.select(*_identity(F.substring_index("uri", "/", -1)))
+    empty = listed.join(files.select(*_identity()), "file_name", "left_anti")
+    return empty.select("file_id", "file_name", F.lit(b"").alias("content"))
 
 
 def read_export_chunks(spark: SparkSession, path: str, above_bytes: int) -> DataFrame:
@@ -55,7 +64,7 @@ def read_export_chunks(spark: SparkSession, path: str, above_bytes: int) -> Data
 
 
 def stream_export_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream with one row for each file that arrives in the folder."""
+    """A stream with one row for each non-empty file that arrives in the folder."""
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(inbox)
     return files.select(*_identity(), "content")
 
@@ -83,8 +92,7 @@ def write_export_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _identity() -> list[Column]:
-    escaped = F.col("_metadata.file_name")
+def _identity(escaped: Column | str = "_metadata.file_name") -> list[Column]:
     name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(escaped, _NUMBERED_NAME, 1).try_cast("bigint")
     return [F.coalesce(number, F.xxhash64(escaped)).alias("file_id"), name.alias("file_name")]

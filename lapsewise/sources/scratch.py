@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.sources.filesystem import SharedPath
+from lapsewise.sources.tables import save_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_OWN_FOLDER = f"lapsewise-{uuid.uuid4().hex}"
+_subfolder = ContextVar("scratch_subfolder", default=f"lapsewise-{uuid.uuid4().hex}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,19 +23,33 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsewise-"))
-        return context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lapsewise-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in this process's own scratch folder that nothing has used yet."""
-    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the scratch space that nothing has used yet."""
+    return f"{shared_folder(spark)}/{_subfolder.get()}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give the enclosed work a scratch folder of its own, and remove that folder afterwards.
+
+    DataFrames made inside must not be used outside. Without this block, scratch tables stay.
+    """
+    name = f"lapsewise-{uuid.uuid4().hex}"
+    own_folder = SharedPath(spark, f"{shared_folder(spark)}/{name}")
+    own_folder.make_folder()
+    token = _subfolder.set(name)
+    try:
+        yield
+    finally:
+        _subfolder.reset(token)
+        own_folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -44,17 +61,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return the written table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results that still read it become void."""
-    SharedPath(spark, _own_folder(spark)).remove()
-
-
-def _own_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that have to keep their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

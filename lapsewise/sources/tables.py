@@ -1,4 +1,6 @@
-"""The Parquet tables of a data folder, read with declared schemas."""
+"""Parquet tables: those of a data folder with their declared schemas, and written results."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table. Declaring its schema saves the job that would infer it."""
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+
+
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table in place of any earlier one, and return the written table."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Lapse alerts that follow the sales: raised, closed on return, withdrawn if a late sale says so."""
+"""Lapse alerts: raised on silence, closed on return, withdrawn if a late sale disproves them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,8 @@ class LapseAlerts:
     def _alerts_in(self, periods: DataFrame, all_periods: DataFrame) -> DataFrame:
         now = reference_time(all_periods, "last_sale_ts")
         status = F.when(F.col("returned_ts").isNull(), OPEN).otherwise(CLOSED).alias("status")
-        return find_lapses(periods, now, self._churn_days).select(*_ALERT_KEY, "returned_ts", status)
+        lapses = find_lapses(periods, now, self._churn_days)
+        return lapses.select(*_ALERT_KEY, "returned_ts", status)
 
 
 def _standing_alerts(changes: DataFrame) -> DataFrame:

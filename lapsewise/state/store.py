@@ -63,7 +63,8 @@ class StateStore:
     def commit(self, *batch_ids: str, **partial_rows: DataFrame) -> bool:
         """Add the rows of one or more batches to the named tables, all or none.
 
-        Does nothing and returns False if one of the batches was applied before.
+        The rows must be in merged form among themselves. Does nothing and returns False if one of
+        the batches was applied before.
         """
         manifest = self._latest_manifest()
         if not set(batch_ids).isdisjoint(manifest.batches):

@@ -8,7 +8,7 @@ from lapsewise.functions.risk import RiskCuts, parse_risk_cuts
 from lapsewise.models.ensemble import TreeModel
 from lapsewise.operators.campaigns import with_risk
 from lapsewise.schema import CUSTOMER, LABEL, PROBABILITY
-from lapsewise.sources.scratch import save_table
+from lapsewise.sources.tables import save_table
 from lapsewise.state.alerts import LapseAlerts
 from lapsewise.state.customers import HISTORY, LastSeenProfiles
 from lapsewise.streaming.job import InboxJob

@@ -7,9 +7,9 @@ from lapsewise.functions.aggregates import total
 from lapsewise.functions.dates import month_start
 from lapsewise.jobs.load import load_exports
 from lapsewise.schema import CUSTOMER, SALE_FIELDS, ddl
-from lapsewise.sources.export_files import stream_export_files
+from lapsewise.sources.export_files import empty_export_files, stream_export_files
 from lapsewise.sources.filesystem import SharedPath
-from lapsewise.sources.scratch import save_table
+from lapsewise.sources.tables import save_table
 from lapsewise.streaming.job import InboxJob
 
 _LOADED_SALES = {"file_id": "bigint"} | {field.name: field.type for field in SALE_FIELDS}
@@ -34,6 +34,12 @@ class ExportIngest(InboxJob):
         SharedPath(self.spark, path).make_folder()
         return self.spark.read.schema(ddl(_LOADED_SALES)).parquet(path).select(*_LOADED_SALES)
 
+    def rejected_files(self) -> DataFrame:
+        """The quarantined files with their reasons, and the empty ones that no increment holds."""
+        empty = empty_export_files(self.spark, self.inbox)
+        load_exports(self.spark, empty, f"{self.home}/quarantine/empty")
+        return self.spark.read.parquet(f"{self.home}/quarantine/*/rejected_files")
+
     def summary(self) -> DataFrame:
         """The loaded sales by month and region, to reconcile with the stores' own figures."""
         return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewise.schema import SALES, ddl
+from lapsewise.sources.scratch import scratch_space
 
 
 class InboxJob(ABC):
@@ -34,7 +35,7 @@ class InboxJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.source()
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self._process_tidily)
             .option("checkpointLocation", f"{self.home}/progress")
             .trigger(**trigger)
             .start()
@@ -43,3 +44,7 @@ class InboxJob(ABC):
     def catch_up(self) -> None:
         """Process every file that has arrived, and return."""
         self.start().awaitTermination()
+
+    def _process_tidily(self, rows: DataFrame, increment: int) -> None:
+        with scratch_space(self.spark):
+            self.process(rows, increment)

@@ -59,6 +59,16 @@ def sales_frame(spark: SparkSession, sales: Iterable[Mapping], layout: Layout =
     return frame(spark, ({"seq": seq, **row} for seq, row in enumerate(sales)), layout)
 
 
+def scored_frame(spark: SparkSession, runs: Mapping[int, tuple[list, list]]) -> DataFrame:
+    """Scored rows from each run's labels and scores."""
+    rows = (
+        {"run_id": run_id, "churned": label, "score": score}
+        for run_id, (labels, scores) in runs.items()
+        for label, score in zip(labels, scores, strict=True)
+    )
+    return frame(spark, rows, {"run_id": "bigint", "churned": "int", "score": "double"})
+
+
 def as_dicts(rows: Rows) -> list[dict]:
     """The rows of any kind of table."""
     if isinstance(rows, DataFrame):
