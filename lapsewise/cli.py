@@ -12,6 +12,7 @@ from lapsewise.jobs.prepare import prepare_sales
 from lapsewise.jobs.rescore import score_with_saved, train_and_save
 from lapsewise.jobs.settings import DEFAULT_SETTINGS, RunSettings
 from lapsewise.jobs.train import run_on_prepared, run_on_sales
+from lapsewise.jobs.translate import translate_results
 from lapsewise.models.learners import LEARNERS
 from lapsewise.operators.cleaning import valid_sales
 from lapsewise.operators.profiles import build_profile
@@ -47,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("fit", _fit, [_sales_options, _training_options]),
         ("score", _score, [_sales_options, _model_options]),
         ("follow", _follow, [_stream_options]),
+        ("translate", _translate, [_results_option]),
     ):
         options = commands.add_parser(
             name,
@@ -96,6 +98,11 @@ def _follow(spark: SparkSession, args: argparse.Namespace, settings: RunSettings
     job.start(args.every).awaitTermination()
 
 
+def _translate(spark: SparkSession, args: argparse.Namespace, _: RunSettings) -> None:
+    """Copy a run's CSV results under Spanish headers."""
+    translate_results(spark, args.results, args.out)
+
+
 def _sales(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> DataFrame:
     if args.sales:
         return spark.read.parquet(args.sales)
@@ -157,3 +164,7 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--inbox", required=True, help="the folder in which files arrive")
     options.add_argument("--every", help="keep polling at this interval, like '10 minutes'")
     _churn_days_option(options)
+
+
+def _results_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--results", required=True, help="the output folder of an earlier run")

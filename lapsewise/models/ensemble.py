@@ -163,7 +163,8 @@ def _leaf_sum(shipment: Shipment) -> Column:
     def leaf_sum(inputs: pa.Array) -> pa.Array:
         return pa.array(sum(kernels.leaf_values(shipment.value, kernels.as_matrix(inputs))))
 
-    return leaf_sum(INPUTS)
+    # The mark keeps the optimizer from copying the call into a filter and scoring everyone twice.
+    return leaf_sum.asNondeterministic()(INPUTS)
 
 
 def _shapley_sum(shipment: Shipment, divisor: int) -> Column:

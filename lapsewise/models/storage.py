@@ -23,11 +23,11 @@ class SavedModel(NamedTuple):
 
 
 def read_features(spark: SparkSession, folder: str) -> list[Feature]:
-    """The features in a folder's ``model_features`` table, by name."""
+    """The features in a folder's ``model_features`` table, in their saved order or by name."""
     rows = collect_at_most(read_table(spark, folder, "model_features"), MAX_FEATURES, "features")
     return [
         Feature(name, source, level if level or source in CATEGORICAL_FEATURES else None)
-        for name, source, level in sorted(rows)
+        for _, name, source, level in sorted(rows)
     ]
 
 
@@ -40,10 +40,10 @@ def read_model(spark: SparkSession, folder: str, kind: str) -> TreeModel:
 def feature_table(spark: SparkSession, features: Sequence[Feature]) -> DataFrame:
     """The features in the layout of ``model_features``, with their order as ``feature_no``."""
     columns = {
+        "feature_no": pa.array(range(len(features)), pa.int32()),
         "feature": pa.array([feature.name for feature in features], pa.string()),
         "source_column": pa.array([feature.source_column for feature in features], pa.string()),
         "level_value": pa.array([feature.level or "" for feature in features], pa.string()),
-        "feature_no": pa.array(range(len(features)), pa.int32()),
     }
     return spark.createDataFrame(pa.table(columns))
 

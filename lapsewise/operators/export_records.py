@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions import csv_text
+from lapsewise.operators.joins import look_up
 from lapsewise.schema import SALE_FIELDS
 from lapsewise.sources.scratch import materialize
 
@@ -50,6 +51,26 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def find_resent(files: DataFrame) -> DataFrame:
+    """The non-empty files whose bytes equal those of a file with a lower id.
+
+    Only digests are shuffled, and each copy is matched with the first file, not with every other.
+    """
+    digests = materialize(
+        files.where(F.octet_length("content") > 0).select(
+            "file_id", "file_name", F.sha2("content", 256).alias("digest")
+        ),
+        "digests",
+    )
+    repeated = (
+        digests.groupBy("digest")
+        .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("times_sent"))
+        .where(F.col("times_sent") > 1)
+    )
+    copies = look_up(digests, repeated, "digest").drop("digest")
+    return copies.where(F.col("file_id") != F.col("first_file_id"))
+
+
 def pieces_of_files(files: DataFrame) -> DataFrame:
     """One piece for each file that is given whole as ``content``."""
     records = csv_text.split_records(csv_text.decode_file(F.col("content")))
@@ -65,11 +86,11 @@ def pieces_of_chunks(chunks: DataFrame) -> DataFrame:
     """The pieces of files that are given as runs of lines, placed by ``block`` and ``chunk_no``.
 
     A run that starts inside a quoted field is joined to the run before it. Only such runs are
-    shuffled; what a file's runs need to know of each other travels as one small row per run.
+    regrouped; what a file's runs need to know of each other is worked out on one small row each.
     """
     place = F.struct("block", "chunk_no").alias("place")
     chunks = materialize(chunks.select("file_id", "file_name", place, "content"), "export-chunks")
-    planned = chunks.join(materialize(_plan_pieces(chunks), "export-plan"), ["file_id", "place"])
+    planned = look_up(chunks, _plan_pieces(chunks), ["file_id", "place"])
 
     keys = ["file_id", "file_name", "utf8", "piece"]
     in_order = F.sort_array(F.collect_list(F.struct("place", "content")))["content"]
@@ -86,7 +107,7 @@ def pieces_of_chunks(chunks: DataFrame) -> DataFrame:
     openings = pieces.groupBy("file_id").agg(opening.alias("opening"))
     first_data_record = F.when(F.col("piece") == F.col("opening.piece"), 2).otherwise(1)
     return (
-        pieces.join(materialize(openings, "export-headers"), "file_id")
+        look_up(pieces, openings, "file_id")
         .withColumn("all_records", csv_text.split_records(F.col("text")))
         .select(
             "file_id",

@@ -1,12 +1,13 @@
-"""Checks of the model's inputs before training: their spread, and what they give away."""
+"""Checks of the model's inputs: their spread, their drift, and what they give away."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.encoding import Feature, encode, feature_values
 from lapsewise.operators.evaluation import area_under_roc, rank_scores
+from lapsewise.operators.ordering import running_sum, with_running
 from lapsewise.schema import LABEL, NUMERIC_FEATURES
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -14,6 +15,11 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 # A reported quantile lies within 1 / QUANTILE_ACCURACY of the rows from its true position.
 QUANTILE_ACCURACY = 5000
 
+DRIFT_BINS = 10
+
+# Stands in for a bin's share when the bin is empty, so that the stability index stays finite.
+SMALLEST_SHARE = 1e-4
+
 
 def audit_label_leak(profile: DataFrame) -> DataFrame:
     """For each numeric feature, how well it alone separates churned from retained customers."""
@@ -58,6 +64,45 @@ def estimate_quantiles(profile: DataFrame, percents: Sequence[int] = PERCENTS) -
     )
 
 
+def measure_drift(earlier: DataFrame, later: DataFrame, bins: int = DRIFT_BINS) -> DataFrame:
+    """Each numeric feature's mean in two profiles, and its population stability index.
+
+    The bins are exact quantiles of the earlier profile. By a common rule of thumb, an index
+    below 0.1 means a stable feature and one above 0.25 calls for retraining.
+    """
+    sides = ("earlier", "later")
+    tagged = [
+        _numeric_values(profile).withColumn("side", F.lit(side))
+        for side, profile in zip(sides, (earlier, later))
+    ]
+    counts = (
+        DataFrame.union(*tagged)
+        .groupBy("feature", "value")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    )
+    ranked = with_running(counts, ["feature"], ["value"], rank=running_sum(F.col("earlier")))
+    bin_no = F.floor(F.try_divide(bins * F.col("rank_before"), "rank_overall"))
+
+    def share(side: str) -> Column:
+        of_side = F.try_divide(side, F.sum(side).over(Window.partitionBy("feature")))
+        return F.when(of_side == 0, SMALLEST_SHARE).otherwise(of_side)
+
+    was, now = F.col("earlier_share"), F.col("later_share")
+    return (
+        ranked.groupBy("feature", F.least(bin_no, F.lit(bins - 1)).alias("bin"))
+        .agg(
+            *(F.sum(side).alias(side) for side in sides),
+            *(F.sum(F.col(side) * F.col("value")).alias(f"{side}_sum") for side in sides),
+        )
+        .withColumns({f"{side}_share": share(side) for side in sides})
+        .groupBy("feature")
+        .agg(
+            *(F.try_divide(F.sum(f"{s}_sum"), F.sum(s)).alias(f"{s}_mean") for s in sides),
+            F.sum((now - was) * F.log(now / was)).alias("stability_index"),
+        )
+    )
+
+
 def _numeric_values(profile: DataFrame) -> DataFrame:
     numeric = [Feature(name, name) for name in NUMERIC_FEATURES]
     return feature_values(encode(profile, numeric), [LABEL])

@@ -103,3 +103,34 @@ def return_rates(sales: DataFrame, thresholds: Sequence[int] = USUAL_CHURN_DAYS)
             F.min(F.when(F.col("past_middle"), silent_days)).alias("median_return_days"),
         )
     )
+
+
+def time_to_return(sales: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of how many buyers are still away after each number of days.
+
+    Every distinct sale time starts a silence. One that has not ended yet counts for as long as it
+    has been watched, so recent buyers do not pass for lost ones.
+    """
+    times = with_running(
+        sales.select(CUSTOMER, "sale_ts").distinct(),
+        by=[CUSTOMER],
+        order=["sale_ts"],
+        time=running_max(F.col("sale_ts")),
+    )
+    sale_ts, ended = F.col("sale_ts"), F.col("state") == "ended"
+    open_since = F.when(sale_ts == F.col("time_overall"), sale_ts)
+    silences = times.select(
+        elapsed_days(F.col("time_before"), sale_ts).alias("ended"),
+        elapsed_days(open_since, reference_time(sales)).alias("open"),
+    ).unpivot([], ["ended", "open"], "state", "silent_days")
+
+    # The histogram has at most one row for each day that the history spans.
+    at_least_as_long = Window.orderBy(F.desc("silent_days"))
+    stay_away = 1 - F.col("returned") / F.col("at_risk")
+    return (
+        silences.where(F.col("silent_days").isNotNull())
+        .groupBy("silent_days")
+        .agg(F.count("*").alias("at_risk"), F.count_if(ended).alias("returned"))
+        .withColumn("at_risk", F.sum("at_risk").over(at_least_as_long))
+        .withColumn("still_away", F.product(stay_away).over(Window.orderBy("silent_days")))
+    )

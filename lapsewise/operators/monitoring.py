@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numeric import count_below
 from lapsewise.operators.evaluation import area_under_roc
+from lapsewise.operators.joins import look_up
 from lapsewise.schema import LABEL
-from lapsewise.sources.scratch import materialize
 
 MAX_SCORE_RANGES = 1000
 
@@ -36,7 +36,7 @@ def estimate_ranking_metrics(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     ranges = (
-        scored.join(materialize(cuts, "score-cuts"), list(by))
+        look_up(scored, cuts, list(by))
         .withColumn("cuts_below", count_below(F.col("cuts"), score))
         .groupBy(*by, "cuts_below", F.get("cuts", "cuts_below").eqNullSafe(score).alias("on_cut"))
         .agg(F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives"))

@@ -39,7 +39,7 @@ def rows_at_cutoffs(
     timed = sales.withColumn("offset", F.explode(offsets)).withColumn(
         "cutoff_ts", reference_time(sales) - F.col("offset")
     )
-    keys = ["cutoff_ts", CUSTOMER]
+    keys = [CUSTOMER, "cutoff_ts"]
     features = features_as_of(timed.where(sale_ts <= cutoff), cutoff, by=["cutoff_ts"])
     in_horizon = timed.where((sale_ts > cutoff) & (sale_ts <= cutoff + days(horizon_days)))
     returned = in_horizon.groupBy(*keys).agg(F.count("*").alias("later_sales"))

@@ -6,13 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.defaults import RISK_CUTS
+from lapsewise.defaults import CHURN_DAYS, RISK_CUTS
 from lapsewise.functions.aggregates import total_if
+from lapsewise.functions.dates import days
 from lapsewise.functions.numeric import nan_to_null
 from lapsewise.functions.risk import RISK_BANDS, RiskCuts, parse_risk_cuts, risk_band
+from lapsewise.operators.cleaning import reference_time
+from lapsewise.operators.gaps import active_periods
+from lapsewise.operators.joins import look_up
 from lapsewise.operators.ordering import running_sum, with_running
 from lapsewise.schema import CUSTOMER, LABEL, PROBABILITY, SIGNALS
-from lapsewise.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,13 +30,33 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 def with_outcomes(scores: DataFrame, customers: DataFrame) -> DataFrame:
     """The usable scores of known customers, each with its customer's columns. Repeats stay."""
-    return _look_up(usable_scores(scores), customers, "inner")
+    return look_up(usable_scores(scores), customers, CUSTOMER)
+
+
+def with_later_outcomes(
+    scores: DataFrame, sales: DataFrame, horizon_days: int = CHURN_DAYS
+) -> DataFrame:
+    """Usable scores, labelled 1 if the customer made no purchase in the horizon after the score.
+
+    Scores of customers not yet known, or whose horizon is not over, cannot be judged and are left
+    out. A horizon that holds any sale of a period of its own length holds the period's first or
+    last one. So each customer brings two times per period to the join, not all their sales.
+    """
+    edges = F.flatten(F.collect_list(F.array("first_sale_ts", "last_sale_ts"))).alias("times")
+    customers = active_periods(sales, horizon_days - 1).groupBy(CUSTOMER).agg(edges)
+    start, end = F.col("scored_at"), F.col("scored_at") + days(horizon_days)
+    returned = F.exists("times", lambda time: (time > start) & (time <= end))
+    return (
+        with_outcomes(scores.where(end <= reference_time(sales)), customers)
+        .where(F.array_min("times") <= start)
+        .select(*scores.columns, (~returned).cast("int").alias(LABEL))
+    )
 
 
 def band_scores(scores: DataFrame, profile: DataFrame, cuts: RiskCuts = RISK_CUTS) -> DataFrame:
     """Every score row in the layout of the predictions, with null signals for unknown cards."""
     risk = risk_band(F.col("score"), cuts).alias("risk")
-    return _look_up(scores, profile.select(CUSTOMER, *SIGNALS), "left").select(
+    return look_up(scores, profile.select(CUSTOMER, *SIGNALS), CUSTOMER, "left").select(
         "run_id", CUSTOMER, nan_to_null(F.col("score")).alias(PROBABILITY), risk, *SIGNALS
     )
 
@@ -160,12 +183,6 @@ def _move(pair: Column, from_risk: Column, to_risk: Column) -> Column:
     return F.struct(pair.alias("pair"), from_risk.alias("from_risk"), to_risk.alias("to_risk"))
 
 
-def _look_up(scores: DataFrame, customers: DataFrame, how: str) -> DataFrame:
-    # Written out, the customers are broadcast if their true size allows it. Otherwise both sides
-    # are plain shuffles, the only shape in which Spark can split the partition of a hot card.
-    return scores.join(materialize(customers, "customers"), CUSTOMER, how)
-
-
 def _is_valid(cuts: str) -> bool:
     try:
         parse_risk_cuts(cuts)

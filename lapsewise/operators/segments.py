@@ -7,7 +7,6 @@ from lapsewise.defaults import CHURN_DAYS
 from lapsewise.functions.aggregates import latest_sighting, total, total_if
 from lapsewise.functions.churn import churn_flag, lapse_time
 from lapsewise.functions.dates import month_start
-from lapsewise.functions.numeric import count_below
 from lapsewise.operators.cleaning import reference_time
 from lapsewise.operators.labels import purchase_spans
 from lapsewise.operators.ordering import running_sum, with_running
@@ -153,7 +152,10 @@ def grade_customers(sales: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame
         "monetary_grade": _merit(amount=F.col("net_total")),
     }
     bars = _grade_bars(customers, merits)
-    grades = {name: 1 + count_below(F.col("bars")[name], merit) for name, merit in merits.items()}
+    grades = {
+        name: 1 + sum((merit > F.col("bars")[name][bar]).cast("int") for bar in range(GRADES - 1))
+        for name, merit in merits.items()
+    }
     return (
         customers.withColumn("bars", bars)
         .select(

@@ -35,7 +35,7 @@ def summarise(sales: DataFrame, *also: Column, by: Sequence[str] = ()) -> DataFr
     It holds the purchase span, sums, counts of amounts, the set of stores, and the latest region,
     age and sex with the times at which they were seen.
     """
-    return sales.groupBy(*by, CUSTOMER).agg(
+    return sales.groupBy(CUSTOMER, *by).agg(
         F.min("sale_ts").alias("first_purchase_ts"),
         F.max("sale_ts").alias("last_purchase_ts"),
         *(total(column).alias(name) for name, column in _SUMS.items()),
@@ -87,9 +87,9 @@ def recent_spend(reference_ts: Column, recent_days: int = RECENT_DAYS) -> Column
     return total_if(recent, F.col("net_amount")).cast(MONEY_TOTAL).alias("recent_spend")
 
 
-def visits(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def visits(sales: DataFrame) -> DataFrame:
     """Rows and net spend for each customer and sale time."""
-    return sales.groupBy(*by, CUSTOMER, "sale_ts").agg(
+    return sales.groupBy(CUSTOMER, "sale_ts").agg(
         F.count("*").alias("sale_rows"), F.sum("net_amount").alias("net_amount")
     )
 

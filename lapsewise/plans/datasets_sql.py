@@ -25,6 +25,13 @@ def feature_values_sql(profile: str) -> str:
     FROM (SELECT *, unnest((SELECT list(f) FROM model_features f)) AS saved FROM ({profile}))"""
 
 
+def numeric_values_sql(profile: str) -> str:
+    """Each profile row's label beside its ``value`` of each numeric ``feature``."""
+    return f"""
+    UNPIVOT (SELECT churned, {_FILLED_NUMERICS} FROM ({profile}))
+    ON COLUMNS(* EXCLUDE (churned)) INTO NAME feature VALUE value"""
+
+
 def _cutoff_rows_sql(days_back: int) -> str:
     cutoff = f"({LATEST_SALE} - INTERVAL {days_back} DAY)"
     known = f"SELECT * FROM ({VALID_HISTORY}) WHERE sale_ts <= {cutoff}"
@@ -72,11 +79,10 @@ FROM ({HISTORY_LABELS})"""
 POINT_IN_TIME_DATASET = " UNION ALL ".join(map(_cutoff_rows_sql, (90, 180, 270)))
 
 LABEL_LEAK_AUDIT = f"""
-WITH filled AS (SELECT churned, {_FILLED_NUMERICS} FROM ({HISTORY_PROFILE})),
-ranked AS (
+WITH ranked AS (
     SELECT *, rank() OVER (PARTITION BY feature ORDER BY value)
                   + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mid_rank
-    FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (churned)) INTO NAME feature VALUE value))
+    FROM ({numeric_values_sql(HISTORY_PROFILE)}))
 SELECT feature,
        (avg(mid_rank) FILTER (churned = 1) - (sum(churned) + 1) / 2) / nullif(sum(1 - churned), 0)
            AS auc,

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lapsewise.operators import summaries
 from lapsewise.operators.batching import batch_numbers
 from lapsewise.operators.cleaning import reference_time
+from lapsewise.operators.feature_checks import measure_drift
 from lapsewise.operators.labels import status_changes
+from lapsewise.operators.profiles import build_profile
 from lapsewise.operators.timelines import churn_by_delivery
 from lapsewise.plans.inputs import output_folder, valid_deliveries, valid_history
 from lapsewise.sources.tables import read_table, save_table
@@ -69,6 +71,13 @@ def churn_after_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_by_delivery(valid_history(spark, data_dir), deliveries)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the deliveries move each numeric feature away from what a saved model learned."""
+    history = valid_history(spark, data_dir)
+    everything = history.unionByName(valid_deliveries(spark, data_dir).drop("batch_no"))
+    return measure_drift(build_profile(history), build_profile(everything))
+
+
 def latest_predictions_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """DuckDB SQL for the incremental queries, each stated as one pass over all the rows."""
 
+from lapsewise.plans.datasets_sql import numeric_values_sql
 from lapsewise.plans.inputs_sql import (
     ALL_VALID_SALES,
     HISTORY_PROFILE,
@@ -67,6 +68,25 @@ SELECT batch_no, count(sale_ts) FILTER (customer_id IS NOT NULL) AS valid_rows,
 FROM new_card_sales LEFT JOIN standing USING (batch_no)
 GROUP BY batch_no, reference_ts, everyone, newcomers, churners"""
 
+FEATURE_DRIFT = f"""
+WITH ranked AS (
+    SELECT *, sum(early) OVER (PARTITION BY feature ORDER BY value)
+                  - sum(early) OVER (PARTITION BY feature, value) AS below,
+           nullif(sum(early) OVER (PARTITION BY feature), 0) AS earlier_size,
+           nullif(sum(1 - early) OVER (PARTITION BY feature), 0) AS later_size
+    FROM (SELECT *, 1 AS early FROM ({numeric_values_sql(HISTORY_PROFILE)})
+          UNION ALL SELECT *, 0 FROM ({numeric_values_sql(PROFILE_REFRESH)}))),
+bins AS (
+    SELECT feature, sum(early * value / earlier_size) AS earlier_part,
+           sum((1 - early) * value / later_size) AS later_part,
+           sum(early / earlier_size) AS earlier_share, sum((1 - early) / later_size) AS later_share,
+           if(earlier_share = 0, 1e-4, earlier_share) AS was,
+           if(later_share = 0, 1e-4, later_share) AS now
+    FROM ranked GROUP BY feature, least(10 * below // earlier_size, 9))
+SELECT feature, sum(earlier_part) AS earlier_mean, sum(later_part) AS later_mean,
+       sum((now - was) * ln(now / was)) AS stability_index
+FROM bins GROUP BY feature"""
+
 LATEST_PREDICTIONS_UPSERT = f"""
 SELECT customer_id, run_id, scored_at, score, {band_sql("score")} AS risk,
        count(DISTINCT run_id) OVER (PARTITION BY customer_id) AS runs

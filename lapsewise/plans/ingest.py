@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.parsing import STORE_DATES
 from lapsewise.jobs.load import load_exports, load_leniently
 from lapsewise.operators.cleaning import validation_summary, with_calendar
-from lapsewise.operators.export_records import check_headers, detect_encodings
+from lapsewise.operators.export_records import check_headers, detect_encodings, find_resent
 from lapsewise.operators.sale_fields import classify_dates, name_by_header
 from lapsewise.plans.inputs import output_folder, valid_history
 from lapsewise.sources.export_files import write_export_files
@@ -37,6 +37,11 @@ def export_load_report(
     return load_exports(spark, files, f"{output_folder(spark, output_dir)}/quarantine").report
 
 
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that repeat an earlier one byte for byte, and whose sales a load counts again."""
+    return find_resent(read_table(spark, data_dir, "export_files"))
+
+
 def load_clean_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the queries that check and clean typed sales."""
+"""DuckDB SQL for the queries that check and clean incoming sales."""
 
 from lapsewise.plans.inputs_sql import LATEST_SALE, VALID_HISTORY
 
@@ -24,3 +24,8 @@ SELECT (SELECT count(*) FROM card_sales) AS total_rows,
            AS largest_customer_rows,
        max(sale_ts) AS reference_ts, max(sale_ts) - INTERVAL 90 DAY AS cutoff_ts
 FROM sales"""
+
+RESENT_EXPORTS = """
+SELECT file_id, file_name, min(file_id) OVER (PARTITION BY content) AS first_file_id,
+       count(*) OVER (PARTITION BY content) AS times_sent
+FROM export_files WHERE octet_length(content) > 0 QUALIFY file_id <> first_file_id"""

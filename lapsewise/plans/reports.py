@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import segments
-from lapsewise.operators.gaps import return_rates
+from lapsewise.operators.gaps import return_rates, time_to_return
 from lapsewise.operators.labels import compare_thresholds
 from lapsewise.operators.timelines import churn_by_month
 from lapsewise.plans.inputs import history_profile, valid_history
@@ -39,6 +39,11 @@ def lapse_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_rates(valid_history(spark, data_dir))
 
 
+def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of buyers who are still away after each length of silence."""
+    return time_to_return(valid_history(spark, data_dir))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active customers by month and rolling quarter, per region and chain-wide."""
     return segments.estimate_active_customers(valid_history(spark, data_dir))

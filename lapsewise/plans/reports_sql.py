@@ -80,12 +80,20 @@ SELECT sale_month, reference_ts, count(*) AS customers,
        avg(churned::INT) AS churn_rate
 FROM labelled GROUP BY sale_month, reference_ts"""
 
+_GAPS = f"""
+SELECT customer_id, lead(sale_ts) OVER (PARTITION BY customer_id ORDER BY sale_ts) AS next_ts,
+       {days_sql("sale_ts", f"coalesce(next_ts, {LATEST_SALE})")} AS silent
+FROM (SELECT DISTINCT customer_id, sale_ts FROM ({VALID_HISTORY}))"""
+
 LAPSE_RETURN_RATES = f"""
-WITH gaps AS (
-    SELECT customer_id, lead(sale_ts) OVER (PARTITION BY customer_id ORDER BY sale_ts) AS next_ts,
-           {days_sql("sale_ts", f"coalesce(next_ts, {LATEST_SALE})")} AS silent
-    FROM ({VALID_HISTORY}))
 SELECT churn_days, count(customer_id) AS lapses, count(DISTINCT customer_id) AS lapsed_customers,
        count(next_ts) AS returned, returned / nullif(lapses, 0) AS return_rate,
        quantile_disc(silent, 0.5) FILTER (next_ts IS NOT NULL) AS median_return_days
-FROM {_THRESHOLDS} LEFT JOIN gaps ON silent > churn_days GROUP BY churn_days"""
+FROM {_THRESHOLDS} LEFT JOIN ({_GAPS}) ON silent > churn_days GROUP BY churn_days"""
+
+RETURN_CURVE = f"""
+WITH lengths AS (
+    SELECT silent AS silent_days, sum(count(*)) OVER (ORDER BY silent DESC)::BIGINT AS at_risk,
+           count(next_ts) AS returned
+    FROM ({_GAPS}) GROUP BY silent)
+SELECT *, product(1 - returned / at_risk) OVER (ORDER BY silent_days) AS still_away FROM lengths"""

@@ -68,6 +68,14 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_ranking_metrics(_scored(spark, data_dir), PER_RUN)
 
 
+def forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run judged by who stayed away in the 90 days after their score, not by today's label."""
+    scores = read_table(spark, data_dir, "outside_scores")
+    scored = score_runs.with_later_outcomes(scores, valid_history(spark, data_dir))
+    runs = evaluation.evaluate(scored, PER_RUN)
+    return runs.select(*PER_RUN, "positives", "negatives", "roc_auc", "pr_auc")
+
+
 def band_and_enrich_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score with its risk band and its customer's basic signals."""
     scores = read_table(spark, data_dir, "outside_scores")

@@ -1,6 +1,12 @@
 """DuckDB SQL for the queries that judge past scoring runs."""
 
-from lapsewise.plans.inputs_sql import HISTORY_LABELS, HISTORY_PROFILE, band_sql
+from lapsewise.plans.inputs_sql import (
+    HISTORY_LABELS,
+    HISTORY_PROFILE,
+    LATEST_SALE,
+    VALID_HISTORY,
+    band_sql,
+)
 
 _USABLE = """
 SELECT * FROM outside_scores
@@ -87,6 +93,24 @@ SELECT run_id, dimension, level_value, count(*) AS scored_rows, sum(churned)::BI
 FROM (SELECT *, {_mid_rank_sql("run_id, dimension, level_value")} FROM segmented)
 GROUP BY run_id, dimension, level_value"""
 
+FORWARD_BACKTEST = f"""
+WITH sales AS ({VALID_HISTORY}),
+judged AS (
+    SELECT run_id, score,
+           (NOT EXISTS (SELECT * FROM sales
+                        WHERE sales.customer_id = scores.customer_id AND sale_ts > scored_at
+                          AND sale_ts <= scored_at + INTERVAL 90 DAY))::INT AS churned
+    FROM ({_USABLE}) scores
+    WHERE scored_at + INTERVAL 90 DAY <= {LATEST_SALE}
+      AND EXISTS (SELECT * FROM sales
+                  WHERE sales.customer_id = scores.customer_id AND sale_ts <= scored_at))
+SELECT run_id, sum(churned)::BIGINT AS positives, sum(1 - churned)::BIGINT AS negatives,
+       {_AUC} AS roc_auc, avg(hit_rate) FILTER (churned = 1) AS pr_auc
+FROM (SELECT *, {_mid_rank_sql("run_id")},
+             avg(churned) OVER (PARTITION BY run_id ORDER BY score DESC) AS hit_rate
+      FROM judged)
+GROUP BY run_id"""
+
 BAND_AND_ENRICH_SCORES = f"""
 SELECT run_id, customer_id, if(isnan(score), NULL, score) AS churn_probability,
        {band_sql("churn_probability")} AS risk, recency_days, churned, monthly_frequency, avg_ticket

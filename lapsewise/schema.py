@@ -100,7 +100,14 @@ TREE_NODES: Layout = {
     "cover": "double",
     "gain": "double",
 }
-MODEL_FEATURES: Layout = {"feature": "string", "source_column": "string", "level_value": "string"}
+
+# Nodes refer to features by name, so a table from another trainer may leave out feature_no.
+MODEL_FEATURES: Layout = {
+    "feature_no": "int",
+    "feature": "string",
+    "source_column": "string",
+    "level_value": "string",
+}
 
 
 def ddl(layout: Layout) -> str:

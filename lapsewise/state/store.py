@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from lapsewise.execution import run_together
 from lapsewise.sources.filesystem import SharedPath
 
-MAX_PARTS = 8
+MAX_PARTS = 16
 
 Merge = Callable[[DataFrame], DataFrame]
 """Turns the partial rows of several batches into the rows that one batch of them all would give."""

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from lapsewise.schema import NUMERIC_FEATURES
 from lapsewise.sources.tables import TABLES, table_path
+from tests.odd_exports import odd_exports
 from tests.support import NOW, arrow_table, sale
 
 NAN = float("nan")
@@ -101,7 +102,7 @@ def random_tree(rng: random.Random, model: str, tree_no: int, depth: int) -> lis
 
 
 def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
-    """Rows for the sales, score and model tables."""
+    """Rows for the sales, export, score and model tables."""
     rng = random.Random(seed)
     cards = ODD_CARDS + [f"card{number}" for number in range(140)]
     history = random_sales(rng, 600, cards, NOW) + [sale("7", 0), sale(None, -300)]
@@ -119,7 +120,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
     scores = [
         {
             "run_id": rng.choice([5, 8, 30]),
-            "scored_at": NOW - timedelta(days=rng.randrange(3)),
+            "scored_at": NOW - timedelta(days=rng.choice([89, 90, 180, 181, 270])),
             "customer_id": rng.choices([HOUSE_CARD, rng.choice(cards), "?", None], [5, 9, 1, 1])[0],
             "score": rng.choice([rng.choice(SCORES), rng.random()]),
         }
@@ -138,6 +139,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
     return {
         "card_sales": [{**row, "seq": seq} for seq, row in enumerate(history)],
         "new_card_sales": [{**row, "seq": 600 + seq} for seq, row in enumerate(deliveries)],
+        "export_files": odd_exports(),
         "outside_scores": scores,
         "tree_nodes": rng.sample(nodes, len(nodes)),
         "model_features": SAVED_FEATURES,
@@ -149,6 +151,7 @@ def unusable_rows() -> dict[str, list[dict]]:
     return odd_rows() | {
         "card_sales": [sale(None, 1, seq=1), sale("7", None, seq=2)],
         "new_card_sales": [sale(None, 0, seq=3, batch_no=1)],
+        "export_files": [],
         "outside_scores": [],
     }
 

@@ -46,6 +46,22 @@ def test_prepare_and_then_train(odd_dir, tmp_path):
     assert csv_rows(tmp_path / "shap_importance")
 
 
+def test_results_are_translated_with_their_values_untouched(odd_dir, tmp_path):
+    sales, spanish = table_path(odd_dir, "card_sales"), tmp_path / "es"
+    run("run", "--sales", sales, "--learner", "forest", "--out", tmp_path)
+
+    run("translate", "--results", tmp_path, "--out", spanish)
+
+    for table in ("profile", "dataset", "predictions"):
+        copies = [csv_rows(folder / table) for folder in (tmp_path, spanish)]
+        original, copy = (sorted(tuple(row.values()) for row in rows) for rows in copies)
+        assert copy == original
+    assert {"COD_NRO_TARJETA", "p_abandono", "riesgo"} <= set(csv_rows(spanish / "predictions")[0])
+    features = set(csv_rows(spanish / "dataset")[0]) - {"COD_NRO_TARJETA", "ABANDONO"}
+    assert {"EDAD", "SEXO_M", "SEXO_m", "REGION_MAS_FRECUENTE_Sur "} <= features
+    assert {row["feature"] for row in csv_rows(spanish / "importances")} == features
+
+
 def test_fit_and_then_score(odd_dir, inbox, tmp_path):
     model = tmp_path / "model"
     run("fit", "--sales", table_path(odd_dir, "card_sales"), "--learner", "forest", "--out", model)

@@ -35,8 +35,9 @@ def uneven_batches(rows):
 
 def test_a_store_merges_its_parts_and_ignores_replays(spark, tmp_path):
     store = StateStore(spark, str(tmp_path), {"total": add_up}, max_parts=2)
+    batch = {"total": add_up(spark.range(3)), "log": spark.range(1)}
 
-    applied = [store.commit(name, total=add_up(spark.range(3)), log=spark.range(1)) for name in "abcad"]
+    applied = [store.commit(name, **batch) for name in "abcad"]
 
     assert applied == [True, True, True, False, True]
     assert as_dicts(store.read("total")) == [{"id": 12}]
