@@ -7,7 +7,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.jobs.load import load_exports
+from lapsewise.jobs.load import STRICT, LoadRules, load_exports
 from lapsewise.jobs.prepare import prepare_sales
 from lapsewise.jobs.rescore import score_with_saved, train_and_save
 from lapsewise.jobs.settings import DEFAULT_SETTINGS, RunSettings
@@ -65,12 +65,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     """Prepare, train, evaluate and export in one step."""
-    run_on_sales(_sales(spark, args, settings), args.out, settings)
+    run_on_sales(_sales(spark, args), args.out, settings)
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     """Write the customer profile and the model dataset."""
-    prepare_sales(_sales(spark, args, settings), args.out, settings.churn_days)
+    prepare_sales(_sales(spark, args), args.out, settings.churn_days)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
@@ -91,7 +91,7 @@ def _score(spark: SparkSession, args: argparse.Namespace, settings: RunSettings)
 def _follow(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     """Process the files that arrive in a folder, each exactly once."""
     if args.job == "exports":
-        job = ExportIngest(spark, args.inbox, args.out)
+        job = ExportIngest(spark, args.inbox, args.out, _load_rules(args))
     else:
         job_type = ProfileStream if args.job == "profiles" else LapseAlertStream
         job = job_type(spark, args.inbox, args.out, settings.churn_days)
@@ -103,14 +103,18 @@ def _translate(spark: SparkSession, args: argparse.Namespace, _: RunSettings) ->
     translate_results(spark, args.results, args.out)
 
 
-def _sales(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> DataFrame:
+def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.sales:
         return spark.read.parquet(args.sales)
-    return load_exports(spark, args.exports, f"{args.out}/quarantine", settings.date_formats).sales
+    return load_exports(spark, args.exports, f"{args.out}/quarantine", _load_rules(args)).sales
+
+
+def _load_rules(args: argparse.Namespace) -> LoadRules:
+    return LoadRules(args.date_formats, args.lenient)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> DataFrame:
-    return build_profile(valid_sales(_sales(spark, args, settings)), settings.churn_days)
+    return build_profile(valid_sales(_sales(spark, args)), settings.churn_days)
 
 
 def _setting(options: argparse.ArgumentParser, name: str, text: str, **how: object) -> None:
@@ -126,11 +130,18 @@ def _risk_cuts_option(options: argparse.ArgumentParser) -> None:
     _setting(options, "risk_cuts", "three comma-separated probabilities between the risk bands")
 
 
+def _load_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--date-formats", nargs="+", default=STRICT.date_formats, help="how the exports write dates"
+    )
+    options.add_argument("--lenient", action="store_true", help="null bad values, keep their files")
+
+
 def _sales_options(options: argparse.ArgumentParser) -> None:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--exports", help="a CSV export or a folder of them")
     source.add_argument("--sales", help="a Parquet table of typed sales")
-    _setting(options, "date_formats", "date formats of the exports, like dd/MM/yyyy", nargs="+")
+    _load_options(options)
     _churn_days_option(options)
 
 
@@ -143,6 +154,7 @@ def _training_options(options: argparse.ArgumentParser) -> None:
     _setting(options, "learner", "kind of model", choices=list(LEARNERS))
     _setting(options, "test_fraction", "share of the customers to hold out", type=float)
     _setting(options, "seed", "seed of the split and the learner", type=int)
+    _setting(options, "ignore_features", "profile columns that the model must not see", nargs="+")
 
 
 def _export_options(options: argparse.ArgumentParser) -> None:
@@ -163,6 +175,7 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("job", choices=["exports", "profiles", "alerts"], help="what to maintain")
     options.add_argument("--inbox", required=True, help="the folder in which files arrive")
     options.add_argument("--every", help="keep polling at this interval, like '10 minutes'")
+    _load_options(options)
     _churn_days_option(options)
 
 

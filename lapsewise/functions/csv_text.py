@@ -15,8 +15,10 @@ LATIN_1 = "ISO-8859-1"
 # linear time and constant stack, however long a field is.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_FIELDS = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+[,\n])*+\z'
+_OPENING_QUOTE = r'(?<![^,\n])"'
+_PLAIN_QUOTE = r'(?<=[^,\n])"'
+_RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"?+|{_PLAIN_QUOTE}|\r(?!\n))++'
+_CLOSED_FIELDS = rf'\A(?:[^"]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"|{_PLAIN_QUOTE})*+\z'
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 

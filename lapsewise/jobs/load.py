@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from lapsewise.operators import export_records
 from lapsewise.operators.cleaning import has_date_and_card
 from lapsewise.operators.sale_fields import malformed_values, name_by_header, type_sale_fields
 from lapsewise.schema import SALE_COLUMNS
-from lapsewise.sources.export_files import read_export_chunks, read_export_files
+from lapsewise.sources.export_files import has_large_files, read_export_chunks, read_export_files
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import save_table
 
@@ -24,13 +25,26 @@ ACCEPTED = "accepted"
 BAD_VALUES = "bad_values"
 MISSING_COLUMNS = "missing_columns"
 
-# Larger files are read by many tasks.
-WHOLE_FILE_BYTES = 32 * 2**20
-
 Exports = str | DataFrame
 """A path to a CSV file or a folder of them, or rows of ``file_id``, ``file_name``, ``content``."""
 
 
+@dataclass(frozen=True)
+class LoadRules:
+    """How exports are read.
+
+    A bad value rejects its whole file, unless the load is ``lenient`` and nulls it. Files larger
+    than ``whole_file_bytes`` are read by many tasks.
+    """
+
+    date_formats: Sequence[str] = ISO_DATES
+    lenient: bool = False
+    whole_file_bytes: int = 32 * 2**20
+
+
+STRICT = LoadRules()
+
+
 class ExportLoad(NamedTuple):
     """The sales of the accepted files, and a report with one row for every file."""
 
@@ -46,28 +60,15 @@ class LenientLoad(NamedTuple):
 
 
 def load_exports(
-    spark: SparkSession,
-    exports: Exports,
-    quarantine_dir: str,
-    date_formats: Sequence[str] = ISO_DATES,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, exports: Exports, quarantine_dir: str, rules: LoadRules = STRICT
 ) -> ExportLoad:
-    """Load exports strictly: a file with a missing column or a bad value is rejected whole.
+    """Parse every export once, and load the rows with date and card of those that are accepted.
 
-    Every file is parsed once. ``quarantine_dir`` receives the tables ``rejected_files``, with the
-    reason for each, and ``bad_values``, with each one's file, record, column and raw text.
+    ``quarantine_dir`` receives the tables ``rejected_files``, with the reason for each, and
+    ``bad_values``, with each one's file, record, column and raw text.
     """
-    raw = export_records.raw_records(_pieces(spark, exports, whole_file_bytes))
-    is_bad = F.size("malformed") > 0
-    checked = type_sale_fields(raw, date_formats).withColumns(
-        {
-            "is_record": F.col("record").isNotNull(),
-            "is_bad": is_bad,
-            "record": F.when(is_bad, F.col("record")),
-        }
-    )
-    records = materialize(checked, "export-records")
-    report = _report(records)
+    records = materialize(_checked_records(spark, exports, rules), "export-records")
+    report = _report(records, rules)
     bad_values = malformed_values(records.where("is_bad"), ["file_id", "file_name", "record"])
     rejected, _ = run_together(
         spark,
@@ -76,8 +77,10 @@ def load_exports(
             partial(save_table, bad_values, f"{quarantine_dir}/bad_values"),
         ],
     )
+    if example := rejected.first():
+        log.warning("Rejected %s: %s. See %s", example.file_name, example.reason, quarantine_dir)
     sales = records.where(has_date_and_card()).join(rejected, "file_id", "left_anti")
-    return ExportLoad(sales.select("file_id", *SALE_COLUMNS), report.drop(MISSING_COLUMNS))
+    return ExportLoad(sales.select("file_id", *SALE_COLUMNS), report.drop("missing_columns"))
 
 
 def load_leniently(
@@ -109,20 +112,31 @@ def _pieces(spark: SparkSession, exports: Exports, whole_file_bytes: int) -> Dat
     if isinstance(exports, DataFrame):
         return export_records.pieces_of_files(exports)
     pieces = export_records.pieces_of_files(read_export_files(spark, exports, whole_file_bytes))
-    chunks = read_export_chunks(spark, exports, whole_file_bytes)
-    return pieces if chunks.isEmpty() else pieces.union(export_records.pieces_of_chunks(chunks))
+    if has_large_files(spark, exports, whole_file_bytes):
+        chunks = read_export_chunks(spark, exports, whole_file_bytes)
+        pieces = pieces.union(export_records.pieces_of_chunks(chunks))
+    return pieces
+
+
+def _checked_records(spark: SparkSession, exports: Exports, rules: LoadRules) -> DataFrame:
+    """Typed records. Only those with a bad value keep their text, for the quarantine."""
+    raw = export_records.raw_records(_pieces(spark, exports, rules.whole_file_bytes))
+    record, is_bad = F.col("record"), F.size("malformed") > 0
+    return type_sale_fields(raw, rules.date_formats).withColumns(
+        {"is_record": record.isNotNull(), "is_bad": is_bad, "record": F.when(is_bad, record)}
+    )
 
 
-def _report(records: DataFrame) -> DataFrame:
-    readable = F.col(MISSING_COLUMNS) == ""
+def _report(records: DataFrame, rules: LoadRules) -> DataFrame:
+    readable = F.col("missing_columns") == ""
     counts = {
         "records": F.count_if("is_record"),
         "bad_records": F.count_if("is_bad"),
         "dropped_records": F.count_if(F.col("is_record") & ~F.col("is_bad") & ~has_date_and_card()),
     }
-    accepted = readable & (counts["bad_records"] == 0)
+    accepted = readable if rules.lenient else readable & (counts["bad_records"] == 0)
     status = F.when(accepted, ACCEPTED).when(readable, BAD_VALUES).otherwise(MISSING_COLUMNS)
-    return records.groupBy("file_id", "file_name", MISSING_COLUMNS).agg(
+    return records.groupBy("file_id", "file_name", "missing_columns").agg(
         status.alias("status"),
         *(F.when(readable, count).alias(name) for name, count in counts.items()),
         F.when(accepted, F.count_if(has_date_and_card())).otherwise(0).alias("loaded_records"),
@@ -131,7 +145,7 @@ def _report(records: DataFrame) -> DataFrame:
 
 def _rejections(report: DataFrame) -> DataFrame:
     reason = F.when(
-        F.col("status") == BAD_VALUES, F.format_string("Bad values in %d records", "bad_records")
-    ).otherwise(F.format_string("Lacks the columns %s", MISSING_COLUMNS))
+        F.col("status") == BAD_VALUES, F.format_string("Bad records: %d", "bad_records")
+    ).otherwise(F.format_string("Missing columns: %s", "missing_columns"))
     rejected = report.where(F.col("status") != ACCEPTED)
     return rejected.select("file_id", "file_name", "status", reason.alias("reason"))

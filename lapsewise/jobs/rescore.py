@@ -22,8 +22,8 @@ def train_and_save(
 ) -> TreeModel:
     """Train on a profile, and save the model with the levels and the cards known at the time."""
     profile = materialize(profile.select(*MODEL_COLUMNS), "profile")
-    features = encoding.learn_features(profile)
-    model, _ = fit_with_holdout(encoding.encode(profile, features), settings)
+    dataset = encoding.encode(profile, encoding.learn_features(profile))
+    model, _ = fit_with_holdout(dataset.without(settings.ignore_features), settings)
     save_model(model, encoding.count_levels(profile), model_dir)
     save_table(profile.select(CUSTOMER), table_path(model_dir, "known_customers"))
     return model

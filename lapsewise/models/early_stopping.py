@@ -8,7 +8,7 @@ grown here from single MLlib regression trees, each fitted as a Newton step on t
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
@@ -77,13 +77,11 @@ class EarlyStoppedTrees(Learner):
     def fit(self, training: Dataset, seed: int = SEED) -> TreeModel:
         """The ensemble as it stood at its lowest loss on a holdout taken from ``training``."""
         growth, spark = self.grow(training, seed), training.rows.sparkSession
-        kept = growth.trees[: growth.best]
-        saved = run_together(spark, (partial(mllib.saved_nodes, spark, tree) for tree in kept))
-        numbered = (nodes.withColumn("tree_no", F.lit(no)) for no, nodes in enumerate(saved))
+        kept = enumerate(growth.trees[: growth.best])
+        saved = run_together(spark, (partial(mllib.saved_nodes, spark, t, no) for no, t in kept))
         start = F.when(F.col("tree_no") == 0, growth.base_log_odds).otherwise(0.0)
         leaf_value = start + self.learning_rate * F.col("prediction")
-        nodes = reduce(DataFrame.union, numbered)
-        return mllib.as_model(BOOSTED, nodes, training.features, leaf_value, mllib.node_weight())
+        return mllib.as_model(BOOSTED, saved, training.features, leaf_value, mllib.node_weight())
 
     def grow(self, dataset: Dataset, seed: int = SEED) -> Growth:
         """Split off the holdout and add trees up to the stopping point, and not one beyond it."""

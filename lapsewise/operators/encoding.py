@@ -1,6 +1,6 @@
 """From profile columns to model inputs: filled numbers and one-hot categories."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,6 +49,16 @@ class Dataset(NamedTuple):
     rows: DataFrame
     features: Sequence[Feature]
 
+    def without(self, source_columns: Collection[str]) -> "Dataset":
+        """The dataset without the features that come from the given profile columns."""
+        if not source_columns:
+            return self
+        if unknown := set(source_columns) - {feature.source_column for feature in self.features}:
+            raise ValueError(f"No feature comes from {', '.join(sorted(unknown))}")
+        kept = [at for at, f in enumerate(self.features) if f.source_column not in source_columns]
+        inputs = F.array(*(F.col(INPUTS)[at] for at in kept))
+        return Dataset(self.rows.withColumn(INPUTS, inputs), [self.features[at] for at in kept])
+
 
 Levels = dict[str, list[str]]
 """The levels of each category, in code point order."""
@@ -82,13 +92,13 @@ def collect_levels(level_rows: DataFrame) -> Levels:
     }
 
 
-def learn_features(profile: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> list[Feature]:
+def learn_features(profile: DataFrame) -> list[Feature]:
     """The numeric features, then an indicator for each level but a category's first."""
     levels = collect_levels(_level_rows(profile).distinct())
     indicators = [
         Feature.indicator(column, level) for column in levels for level in levels[column][1:]
     ]
-    return [Feature(name, name) for name in numeric] + indicators
+    return [Feature(name, name) for name in NUMERIC_FEATURES] + indicators
 
 
 def encode(profile: DataFrame, features: Sequence[Feature]) -> Dataset:

@@ -59,20 +59,20 @@ def with_running(
         rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()), "ranges"
     )
     in_slice = Window.partitionBy(*by, _RANGE).orderBy(*order)
-    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    added = []
-    for name, measure in measures.items():
-        carried = F.coalesce(f"{name}_before", F.lit(measure.empty))
-        before = measure.combine(carried, measure.over(measure.value, earlier))
-        overall = F.coalesce(f"{name}_overall", measure.over(measure.value, whole))
-        added += [before.alias(f"{name}_before"), overall.alias(f"{name}_overall")]
-
-    # Only a range's first and last group can reach beyond it: at most two rows per partition.
-    carries = F.broadcast(_carries(ranged, by, measures))
-    joined = ranged.join(carries, F.struct(*by, _RANGE) == F.col(_SLICE), "left")
-    return joined.select(*rows.columns, *added)
+    added = {
+        f"{name}_{extent}": measure.over(measure.value, frame)
+        for name, measure in measures.items()
+        for extent, frame in _frames(in_slice).items()
+    }
+    if len(ranged.inputFiles()) > 1:
+        # Only a range's first and last group can reach beyond it: at most two rows per partition.
+        carries = F.broadcast(_carries(ranged, by, measures))
+        ranged = ranged.join(carries, F.struct(*by, _RANGE) == F.col(_SLICE), "left")
+        for name, measure in measures.items():
+            before, overall = f"{name}_before", f"{name}_overall"
+            added[before] = measure.combine(F.coalesce(before, F.lit(measure.empty)), added[before])
+            added[overall] = F.coalesce(overall, added[overall])
+    return ranged.select(*rows.columns, *(column.alias(name) for name, column in added.items()))
 
 
 def _carries(ranged: DataFrame, by: Sequence[str], measures: dict[str, Running]) -> DataFrame:
@@ -80,15 +80,20 @@ def _carries(ranged: DataFrame, by: Sequence[str], measures: dict[str, Running])
     slices = ranged.groupBy(*by, _RANGE).agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
-    in_group = Window.partitionBy(*by).orderBy(_RANGE)
-    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    frames = _frames(Window.partitionBy(*by).orderBy(_RANGE))
     return slices.select(
         F.struct(*by, _RANGE).alias(_SLICE),
-        (F.count("*").over(whole) > 1).alias("_spans_ranges"),
+        (F.count("*").over(frames["overall"]) > 1).alias("_spans_ranges"),
         *(
             measure.over(F.col(name), frame).alias(f"{name}_{extent}")
             for name, measure in measures.items()
-            for extent, frame in (("before", earlier), ("overall", whole))
+            for extent, frame in frames.items()
         ),
     ).where("_spans_ranges")
+
+
+def _frames(window: WindowSpec) -> dict[str, WindowSpec]:
+    return {
+        "before": window.rowsBetween(Window.unboundedPreceding, -1),
+        "overall": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators.gaps import number_purchases
+from lapsewise.operators.grades import grade_customers
 from lapsewise.operators.labels import label_at_thresholds
 from lapsewise.operators.profiles import compare_habits, split_spend
-from lapsewise.operators.segments import grade_customers
 from lapsewise.plans.inputs import history_profile, valid_history
 
 

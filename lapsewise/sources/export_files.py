@@ -16,27 +16,31 @@ from pyspark.sql import functions as F
 from lapsewise.sources.filesystem import SharedPath
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_CHUNKS = "file_id bigint, file_name string, block bigint, chunk_no bigint, content binary"
+_CHUNKS = "file_name string, block bigint, chunk_no bigint, content binary"
 _NUMBERED_NAME = r"\Aexport_(0|-?[1-9][0-9]*)\.csv\z"
 
 
-def read_export_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
-    """One row for each file in the folder, or for each of at most ``max_bytes``."""
-    files = spark.read.format("binaryFile").load(path)
-    if max_bytes is not None:
-        files = files.where(F.col("length") <= max_bytes)
+def read_export_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
+    """One row for each file of at most ``max_bytes``."""
+    files = _binary_files(spark, path).where(F.col("length") <= max_bytes)
     return files.select(*_identity(), "content").union(empty_export_files(spark, path))
 
 
 def empty_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The files without a single byte. Spark lists them, but none of its readers returns them."""
-    files = spark.read.format("binaryFile").load(path)
+    files = _binary_files(spark, path)
     uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     listed = uris.select(*_identity(F.substring_index("uri", "/", -1)))
     empty = listed.join(files.select(*_identity()), "file_name", "left_anti")
     return empty.select("file_id", "file_name", F.lit(b"").alias("content"))
 
 
+def has_large_files(spark: SparkSession, path: str, above_bytes: int) -> bool:
+    """Whether any file is larger than ``above_bytes``. No file is opened to find out."""
+    files = _binary_files(spark, path)
+    return not files.where(F.col("_metadata.file_size") > above_bytes).isEmpty()
+
+
 def read_export_chunks(spark: SparkSession, path: str, above_bytes: int) -> DataFrame:
     """The files larger than ``above_bytes``, read by many tasks as runs of whole lines.
 
@@ -46,12 +50,12 @@ def read_export_chunks(spark: SparkSession, path: str, above_bytes: int) -> Data
         spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_size") > above_bytes)
         .select(
-            *_identity(),
+            "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("block"),
             F.concat("value", F.lit("\n")).cast("binary").alias("line"),
         )
     )
-    keys = ["file_id", "file_name", "block"]
+    keys = ["file_name", "block"]
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk_no, batch in enumerate(batches):
@@ -60,7 +64,8 @@ def read_export_chunks(spark: SparkSession, path: str, above_bytes: int) -> Data
             content = pc.binary_join(runs["line_list"], b"")
             yield from chunks.append_column("content", content).to_batches()
 
-    return lines.mapInArrow(join_lines, _CHUNKS)
+    chunks = lines.mapInArrow(join_lines, _CHUNKS)
+    return chunks.select(*_identity("file_name"), "block", "chunk_no", "content")
 
 
 def stream_export_files(spark: SparkSession, inbox: str) -> DataFrame:
@@ -92,6 +97,10 @@ def write_export_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _binary_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path)
+
+
 def _identity(escaped: Column | str = "_metadata.file_name") -> list[Column]:
     name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(escaped, _NUMBERED_NAME, 1).try_cast("bigint")

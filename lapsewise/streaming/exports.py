@@ -1,11 +1,11 @@
 """A streaming job that loads CSV exports as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.aggregates import total
 from lapsewise.functions.dates import month_start
-from lapsewise.jobs.load import load_exports
+from lapsewise.jobs.load import STRICT, LoadRules, load_exports
 from lapsewise.schema import CUSTOMER, SALE_FIELDS, ddl
 from lapsewise.sources.export_files import empty_export_files, stream_export_files
 from lapsewise.sources.filesystem import SharedPath
@@ -21,12 +21,19 @@ class ExportIngest(InboxJob):
     Each increment owns one partition of both, which a replay writes anew.
     """
 
+    def __init__(
+        self, spark: SparkSession, inbox: str, home: str, rules: LoadRules = STRICT
+    ) -> None:
+        super().__init__(spark, inbox, home)
+        self._rules = rules
+
     def source(self) -> DataFrame:
         return stream_export_files(self.spark, self.inbox)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        load = load_exports(self.spark, rows, f"{self.home}/quarantine/increment={increment}")
-        save_table(load.sales, f"{self.home}/sales/increment={increment}")
+        partition = f"increment={increment}"
+        load = load_exports(self.spark, rows, f"{self.home}/quarantine/{partition}", self._rules)
+        save_table(load.sales, f"{self.home}/sales/{partition}")
 
     def sales(self) -> DataFrame:
         """All sales loaded so far."""

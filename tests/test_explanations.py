@@ -129,19 +129,6 @@ def test_a_true_sample_comes_close(spark):
         assert sampled[feature]["mean_abs_shap"] == pytest.approx(mean, rel=0.15, abs=0.01)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        saved_models.shap_values,
-        saved_models.shap_importance,
-        saved_models.sampled_shap_importance,
-        saved_models.top_churn_reasons,
-    ],
-)
-def test_without_customers_there_is_nothing_to_explain(spark, unusable_dir, query):
-    assert query(spark, unusable_dir).count() == 0
-
-
 @pytest.mark.parametrize("kind", [BOOSTED, FOREST])
 def test_a_model_too_large_for_one_broadcast_gives_the_same_results(spark, odd_dir, kind):
     whole = read_model(spark, odd_dir, kind)

@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from lapsewise.jobs.load import load_exports
+from lapsewise.jobs.load import LoadRules, load_exports
 from lapsewise.jobs.prepare import read_profile
 from lapsewise.operators.export_records import (
     REQUIRED_HEADERS,
@@ -119,8 +119,8 @@ def test_the_quarantine_says_what_was_wrong(spark, tmp_path):
     assert load_exports(spark, str(inbox), str(tmp_path)).sales.isEmpty()
 
     rejected = keyed(pq.read_table(tmp_path / "rejected_files"), "file_name")
-    assert rejected["narrow.csv"]["reason"] == "Lacks the columns EDAD,SEXO"
-    assert rejected["día 1+2.csv"]["reason"] == "Bad values in 1 records"
+    assert rejected["narrow.csv"]["reason"] == "Missing columns: EDAD,SEXO"
+    assert rejected["día 1+2.csv"]["reason"] == "Bad records: 1"
     (bad,) = pq.read_table(tmp_path / "bad_values").to_pylist()
     assert (bad["record"], bad["column_name"], bad["raw_value"]) == (
         bad_record,
@@ -129,13 +129,15 @@ def test_the_quarantine_says_what_was_wrong(spark, tmp_path):
     )
 
 
-def test_a_single_file_with_declared_date_formats(spark, tmp_path):
-    path = tmp_path / "sales.csv"
-    path.write_text(f"{HEADER}\n{RECORD.replace('2024-01-15', '02.03.2024')}\n", "latin-1")
+def test_a_single_file_with_its_own_date_format_loaded_leniently(spark, tmp_path):
+    path, rules = tmp_path / "sales.csv", LoadRules(date_formats=["dd.MM.yyyy"], lenient=True)
+    path.write_text(f"{HEADER}\n{RECORD.replace('2024-01-15', '02.03.2024')}x\n", "latin-1")
 
-    (row,) = as_dicts(load_exports(spark, str(path), str(tmp_path), ["dd.MM.yyyy"]).sales)
+    (row,) = as_dicts(load_exports(spark, str(path), str(tmp_path), rules).sales)
 
     assert (row["sale_ts"].isoformat(), row["region"]) == ("2024-03-02T00:00:00", "Ñuble")
+    assert row["tickets"] is None
+    assert pq.read_table(tmp_path / "bad_values")["raw_value"].to_pylist() == ["1x"]
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 3])
@@ -174,7 +176,8 @@ def test_large_files_are_read_by_many_tasks(spark, set_conf, tmp_path):
     for file in files:
         (tmp_path / "in" / file["file_name"]).write_bytes(file["content"])
 
-    load = load_exports(spark, str(tmp_path / "in"), str(tmp_path), whole_file_bytes=10_000)
+    rules = LoadRules(whole_file_bytes=10_000)
+    load = load_exports(spark, str(tmp_path / "in"), str(tmp_path), rules)
 
     reports, sales = zip(*map(brute_force.load_export, files))
     assert_same_rows(load.report, list(reports))

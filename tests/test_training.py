@@ -80,7 +80,12 @@ def test_the_default_learners_have_their_full_size():
 @pytest.mark.parametrize("kind", SMALL)
 def test_the_node_table_behaves_like_the_fitted_model(monkeypatch, leak_free, kind):
     fitted, saved_nodes = [], mllib.saved_nodes
-    monkeypatch.setattr(mllib, "saved_nodes", lambda s, m: fitted.append(m) or saved_nodes(s, m))
+
+    def keep_fitted(spark, ensemble, *position):
+        fitted.append(ensemble)
+        return saved_nodes(spark, ensemble, *position)
+
+    monkeypatch.setattr(mllib, "saved_nodes", keep_fitted)
 
     model = SMALL[kind].fit(leak_free)
 
@@ -99,6 +104,14 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(leak_free):
     assert_same_rows(learner.fit(shuffled).nodes, learner.fit(leak_free).nodes)
 
 
+def test_a_forest_grown_in_parts_has_all_its_trees_and_no_two_alike(leak_free):
+    model = BalancedForest(trees=7, depth=3, trees_per_fit=3).fit(leak_free)
+
+    roots = keyed(model.nodes.where("node_no = 0"), "tree_no")
+    assert sorted(roots) == list(range(7))
+    assert len({root["gain"] for root in roots.values()}) == 7
+
+
 def test_the_default_run_from_exports(spark, tmp_path):
     predictions = training.churn_run_boosted(spark, data_dir("sf0.01"), str(tmp_path))
 
@@ -127,6 +140,16 @@ def test_an_explained_run_writes_every_result(sales, profile, tmp_path, kind):
         assert ranking[0]["feature"] in ("recency_days", "spend_change")
 
 
+def test_ignored_features_stay_out_of_the_model(sales, tmp_path):
+    ignored = ["recency_days", "spend_change", "top_region"]
+    settings = RunSettings(learner=BoostedTrees(trees=2, depth=3), ignore_features=ignored)
+
+    run = run_on_sales(sales, str(tmp_path), settings)
+
+    assert not {feature.source_column for feature in run.model.features} & set(ignored)
+    assert 0.7 < metrics_in(tmp_path)["roc_auc"] < 0.99
+
+
 def test_a_run_can_stop_after_preparation(sales, tmp_path):
     assert run_on_sales(sales, str(tmp_path), RunSettings(train=False)) is None
     assert names_in(tmp_path) == {"profile", "dataset"}
