@@ -34,12 +34,12 @@ class LoadRules:
     """How exports are read.
 
     A bad value rejects its whole file, unless the load is ``lenient`` and nulls it. Files larger
-    than ``whole_file_bytes`` are read by many tasks.
+    than ``whole_file_bytes`` are shared among many tasks.
     """
 
     date_formats: Sequence[str] = ISO_DATES
     lenient: bool = False
-    whole_file_bytes: int = 32 * 2**20
+    whole_file_bytes: int = 16 * 2**20
 
 
 STRICT = LoadRules()
@@ -108,19 +108,27 @@ def load_leniently(
     return LenientLoad(sales, dropped_rows)
 
 
-def _pieces(spark: SparkSession, exports: Exports, whole_file_bytes: int) -> DataFrame:
-    if isinstance(exports, DataFrame):
-        return export_records.pieces_of_files(exports)
-    pieces = export_records.pieces_of_files(read_export_files(spark, exports, whole_file_bytes))
-    if has_large_files(spark, exports, whole_file_bytes):
-        chunks = read_export_chunks(spark, exports, whole_file_bytes)
+def _pieces_of_rows(files: DataFrame, whole_file_bytes: int) -> DataFrame:
+    is_large = F.octet_length("content") > whole_file_bytes
+    small, large = (export_records.pieces_of_files(files.where(c)) for c in (~is_large, is_large))
+    return small.union(export_records.spread_pieces(large))
+
+
+def _pieces_at(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
+    pieces = export_records.pieces_of_files(read_export_files(spark, path, whole_file_bytes))
+    if has_large_files(spark, path, whole_file_bytes):
+        chunks = read_export_chunks(spark, path, whole_file_bytes)
         pieces = pieces.union(export_records.pieces_of_chunks(chunks))
     return pieces
 
 
 def _checked_records(spark: SparkSession, exports: Exports, rules: LoadRules) -> DataFrame:
     """Typed records. Only those with a bad value keep their text, for the quarantine."""
-    raw = export_records.raw_records(_pieces(spark, exports, rules.whole_file_bytes))
+    if isinstance(exports, DataFrame):
+        pieces = _pieces_of_rows(exports, rules.whole_file_bytes)
+    else:
+        pieces = _pieces_at(spark, exports, rules.whole_file_bytes)
+    raw = export_records.raw_records(pieces)
     record, is_bad = F.col("record"), F.size("malformed") > 0
     return type_sale_fields(raw, rules.date_formats).withColumns(
         {"is_record": record.isNotNull(), "is_bad": is_bad, "record": F.when(is_bad, record)}

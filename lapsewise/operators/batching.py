@@ -1,9 +1,11 @@
-"""Cutting a table into consecutive batches by a position of arrival. No row is left out."""
+"""Taking a table batch by batch. No row is left out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.execution import collect_at_most
+from lapsewise.sources.scratch import scratch_path
+from lapsewise.sources.tables import save_table
 
 MAX_BATCHES = 100_000
 
@@ -25,6 +27,11 @@ def batch_numbers(rows: DataFrame, column: str) -> list[int]:
     return sorted(row[column] for row in found)
 
 
+def filed_by(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with a folder for each batch, so that taking them one by one reads each row once."""
+    return save_table(rows, scratch_path(rows.sparkSession, "batches"), partition_by=[column])
+
+
 def _stretches(rows: DataFrame, position: str, batches: int) -> list[Column]:
     first, last = rows.agg(F.min(position), F.max(position)).fillna(0).first()
     width = (last - first) // batches + 1

@@ -14,6 +14,7 @@ from lapsewise.schema import SALE_FIELDS
 from lapsewise.sources.scratch import materialize
 
 REQUIRED_HEADERS = sorted(field.header for field in SALE_FIELDS)
+RECORDS_PER_PIECE = 1000
 
 
 def detect_encodings(files: DataFrame) -> DataFrame:
@@ -82,6 +83,18 @@ def pieces_of_files(files: DataFrame) -> DataFrame:
     )
 
 
+def spread_pieces(pieces: DataFrame) -> DataFrame:
+    """Cut long pieces into short ones and deal them out, so that many tasks type their records."""
+    last_start = F.greatest(F.size("records"), F.lit(1))
+    starts = F.sequence(F.lit(1), last_start, F.lit(RECORDS_PER_PIECE))
+    cut = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_PIECE))
+    return (
+        pieces.select("file_id", "file_name", "header", F.posexplode(cut).alias("part", "records"))
+        .repartition("file_id", "part")
+        .drop("part")
+    )
+
+
 def pieces_of_chunks(chunks: DataFrame) -> DataFrame:
     """The pieces of files that are given as runs of lines, placed by ``block`` and ``chunk_no``.
 

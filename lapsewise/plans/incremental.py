@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators import summaries
-from lapsewise.operators.batching import batch_numbers
+from lapsewise.operators.batching import batch_numbers, filed_by
 from lapsewise.operators.cleaning import reference_time
 from lapsewise.operators.feature_checks import measure_drift
 from lapsewise.operators.labels import status_changes
@@ -82,7 +82,7 @@ def latest_predictions_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored current score and band of each card after each scoring run in turn."""
-    scores = read_table(spark, data_dir, "outside_scores")
+    scores = filed_by(read_table(spark, data_dir, "outside_scores"), "run_id")
     current = CurrentScores(spark, f"{output_folder(spark, output_dir)}/current_scores")
     for run_id in batch_numbers(scores, "run_id"):
         current.apply(run_id, scores)

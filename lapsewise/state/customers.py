@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.defaults import CHURN_DAYS
 from lapsewise.operators import summaries
-from lapsewise.operators.batching import batch_numbers
+from lapsewise.operators.batching import batch_numbers, filed_by
 from lapsewise.operators.cleaning import reference_time, valid_sales
 from lapsewise.operators.profiles import finish_last_seen_profile, finish_profile
 from lapsewise.schema import CUSTOMER
@@ -47,9 +47,12 @@ class SalesState(ABC):
         applied = set(self.store.applied_batches())
         batch_ids = {no: f"delivery-{no}" for no in batch_numbers(deliveries, "batch_no")}
         pending = [no for no, batch_id in batch_ids.items() if batch_id not in applied]
-        commits = [[no] for no in pending] if one_by_one else [pending]
-        valid = valid_sales(deliveries)
-        for numbers in filter(None, commits):
+        if not pending:
+            return []
+        valid, commits = valid_sales(deliveries).where(F.col("batch_no").isin(pending)), [pending]
+        if one_by_one and len(pending) > 1:
+            valid, commits = filed_by(valid, "batch_no"), [[no] for no in pending]
+        for numbers in commits:
             partial_rows = self.reduce(valid.where(F.col("batch_no").isin(numbers)))
             self.store.commit(*(batch_ids[no] for no in numbers), **partial_rows)
         return pending
@@ -59,7 +62,10 @@ class SalesState(ABC):
 
 
 class CustomerTotals(SalesState):
-    """Each customer's lifetime totals, latest attributes and number of deliveries."""
+    """Each customer's lifetime totals, latest attributes and number of deliveries.
+
+    Sales without a ``batch_no``, such as the history, count as no delivery.
+    """
 
     merges = {"summaries": partial(summaries.merge_summaries, counters=["batches"])}
 

@@ -31,9 +31,12 @@ class ExportIngest(InboxJob):
         return stream_export_files(self.spark, self.inbox)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        partition = f"increment={increment}"
-        load = load_exports(self.spark, rows, f"{self.home}/quarantine/{partition}", self._rules)
-        save_table(load.sales, f"{self.home}/sales/{partition}")
+        quarantine = f"{self.home}/quarantine/increment={increment}"
+        try:
+            load = load_exports(self.spark, rows.persist(), quarantine, self._rules)
+        finally:
+            rows.unpersist()
+        save_table(load.sales, f"{self.home}/sales/increment={increment}")
 
     def sales(self) -> DataFrame:
         """All sales loaded so far."""

@@ -160,7 +160,8 @@ def test_cutting_a_file_at_any_line_changes_no_record(spark, like_a_cluster, lin
     assert_same_rows(*(raw_records(p).dropna(subset="record") for p in (cut, whole)))
 
 
-def test_large_files_are_read_by_many_tasks(spark, set_conf, tmp_path):
+@pytest.mark.parametrize("from_folder", [True, False])
+def test_large_files_are_shared_among_many_tasks(spark, set_conf, tmp_path, from_folder):
     set_conf("spark.sql.files.maxPartitionBytes", 20_000)
     rng = random.Random(4)
     contents = [random_export(rng, records) for records in (1500, 1500, 1500, 5)]
@@ -175,9 +176,9 @@ def test_large_files_are_read_by_many_tasks(spark, set_conf, tmp_path):
     (tmp_path / "in").mkdir()
     for file in files:
         (tmp_path / "in" / file["file_name"]).write_bytes(file["content"])
+    exports = str(tmp_path / "in") if from_folder else frame(spark, files, FILES)
 
-    rules = LoadRules(whole_file_bytes=10_000)
-    load = load_exports(spark, str(tmp_path / "in"), str(tmp_path), rules)
+    load = load_exports(spark, exports, str(tmp_path), LoadRules(whole_file_bytes=10_000))
 
     reports, sales = zip(*map(brute_force.load_export, files))
     assert_same_rows(load.report, list(reports))
