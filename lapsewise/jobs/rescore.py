@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from lapsewise.defaults import RISK_CUTS
 from lapsewise.functions.risk import RiskCuts
-from lapsewise.jobs.export import save_predictions
+from lapsewise.jobs.export import save_metrics, save_predictions
 from lapsewise.jobs.settings import DEFAULT_SETTINGS, RunSettings
 from lapsewise.jobs.train import fit_with_holdout
 from lapsewise.models.ensemble import TreeModel
 from lapsewise.models.storage import load_model, save_model
+from lapsewise.models.validation import holdout_scores
 from lapsewise.operators import encoding
 from lapsewise.operators.campaigns import with_risk
+from lapsewise.operators.evaluation import evaluate
 from lapsewise.schema import CUSTOMER, LABEL, MODEL_COLUMNS, PROBABILITY
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table, save_table, table_path
@@ -20,12 +22,13 @@ from lapsewise.sources.tables import read_table, save_table, table_path
 def train_and_save(
     profile: DataFrame, model_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> TreeModel:
-    """Train on a profile, and save the model with the levels and the cards known at the time."""
+    """Train on a profile, and save the model with its holdout metrics, levels and known cards."""
     profile = materialize(profile.select(*MODEL_COLUMNS), "profile")
     dataset = encoding.encode(profile, encoding.learn_features(profile))
-    model, _ = fit_with_holdout(dataset.without(settings.ignore_features), settings)
+    model, holdout = fit_with_holdout(dataset.without(settings.ignore_features), settings)
     save_model(model, encoding.count_levels(profile), model_dir)
     save_table(profile.select(CUSTOMER), table_path(model_dir, "known_customers"))
+    save_metrics(evaluate(holdout_scores(model, holdout)), model_dir)
     return model
 
 

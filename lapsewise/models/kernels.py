@@ -15,8 +15,9 @@ from pyspark import cloudpickle
 
 Trees = dict[str, np.ndarray]
 
-# Customers on the same side of up to this many splits share one attribution computation.
-_SPLITS_PER_GROUP = 12
+# Customers who fall alike on all the splits above a group of leaves share one computation.
+_LEAVES_PER_GROUP = 10
+_SPLITS_PER_STEP = 8
 
 
 class _Path(NamedTuple):
@@ -31,6 +32,7 @@ class LeafGroup(NamedTuple):
 
     A customer agrees with a leaf on a feature if their value is above ``low`` and at most ``high``.
     ``share`` is the part of the training weight that the feature's splits let through to the leaf.
+    ``points`` and ``weights`` are the quadrature rule on [0, 1] that is exact for these leaves.
     """
 
     splits: list[int]
@@ -74,17 +76,11 @@ def leaf_values(trees: Trees, inputs: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def leaf_groups(trees: Trees) -> Iterator[LeafGroup]:
-    """The leaves of all trees that split at all, in groups that depend on few splits."""
+    """The leaves of all trees that split at all, in groups of neighbours."""
     for root in trees["roots"][trees["left"][trees["roots"]] >= 0]:
-        paths: list[_Path] = []
-        splits: set[int] = set()
-        for path in _paths(trees, root):
-            if paths and len(splits.union(path.splits)) > _SPLITS_PER_GROUP:
-                yield _leaf_group(trees, paths, sorted(splits))
-                paths, splits = [], set()
-            paths.append(path)
-            splits.update(path.splits)
-        yield _leaf_group(trees, paths, sorted(splits))
+        paths = list(_paths(trees, root))
+        for start in range(0, len(paths), _LEAVES_PER_GROUP):
+            yield _leaf_group(trees, paths[start : start + _LEAVES_PER_GROUP])
 
 
 def attributions(trees: Trees, groups: list[LeafGroup], inputs: np.ndarray) -> np.ndarray:
@@ -112,7 +108,8 @@ def _paths(trees: Trees, root: int) -> Iterator[_Path]:
             waiting.append((child, _Path((*path.splits, node), (*path.children, child))))
 
 
-def _leaf_group(trees: Trees, paths: list[_Path], splits: list[int]) -> LeafGroup:
+def _leaf_group(trees: Trees, paths: list[_Path]) -> LeafGroup:
+    splits = sorted({node for path in paths for node in path.splits})
     features = sorted(set(trees["feature"][splits].tolist()))
     shape = (len(paths), len(features))
     low, high, share = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
@@ -135,16 +132,22 @@ def _group_alike(
 ) -> tuple[np.ndarray, np.ndarray]:
     """One example customer for each way of falling on the splits, and everyone's example."""
     everyone = np.arange(inputs.shape[1])
-    if len(splits) > _SPLITS_PER_GROUP:
-        return everyone, everyone
-    sides = np.zeros(everyone.size, np.uint16)
-    for node in splits:
-        sides += sides + (inputs[trees["feature"][node]] <= trees["threshold"][node])
-    sides = sides.astype(np.intp)
-    example = np.full(1 << len(splits), -1)
-    example[sides] = everyone
-    occurs = example >= 0
-    return example[occurs], (np.cumsum(occurs) - 1).take(sides)
+    examples, example_of = everyone[:1], np.zeros_like(everyone)
+    for start in range(0, len(splits), _SPLITS_PER_STEP):
+        step = splits[start : start + _SPLITS_PER_STEP]
+        sides = np.zeros(everyone.size, np.uint8)
+        for node in step:
+            sides += sides + (inputs[trees["feature"][node]] <= trees["threshold"][node])
+
+        # Number the ways that occur without sorting: each customer claims the slot of their way,
+        # and whoever is left in a slot is its example.
+        ways = (example_of << len(step)) + sides
+        by_way = np.empty(examples.size << len(step), np.intp)
+        by_way[ways] = everyone
+        examples = np.flatnonzero(by_way.take(ways) == everyone)
+        by_way[ways.take(examples)] = np.arange(examples.size)
+        example_of = by_way.take(ways)
+    return examples, example_of
 
 
 def _shapley_values(group: LeafGroup, inputs: np.ndarray) -> np.ndarray:
@@ -155,13 +158,18 @@ def _shapley_values(group: LeafGroup, inputs: np.ndarray) -> np.ndarray:
     derivative in its own factor. It is a polynomial, which Gauss-Legendre points integrate exactly.
     """
     inputs = np.nan_to_num(inputs)
-    share = group.share[:, :, None]
-    lift = ((inputs > group.low[:, :, None]) & (inputs <= group.high[:, :, None])) - share
-    others = np.zeros_like(lift)
-    for point, weight in zip(group.points, group.weights):
-        factors = share + point * lift
-        others += weight * factors.prod(axis=1, keepdims=True) / factors
-    return np.einsum("l,lfc,lfc->fc", group.values, lift, others)
+    agrees = ((inputs > group.low[:, :, None]) & (inputs <= group.high[:, :, None])).astype(float)
+    share, t = group.share[:, :, None], group.points
+    if_not, if_so = share * (1 - t), share * (1 - t) + t
+
+    # In logarithms the product is a matrix product. Its axes are leaf, point and customer.
+    log_reach = np.log(if_so / if_not).mT @ agrees + np.log(if_not).sum(axis=1)[:, :, None]
+    worth = np.exp(log_reach) * np.outer(group.values, group.weights)[:, :, None]
+
+    # Relative to the product, the derivative is -1 / (1 - t) for any feature that disagrees.
+    for_all = (-1 / (1 - t)) @ worth.sum(axis=0)
+    for_agreeing = ((1 - share) / if_so + 1 / (1 - t)) @ worth
+    return for_all + np.einsum("lfc,lfc->fc", agrees, for_agreeing)
 
 
 # Tasks receive this module with their closure, so executors need not have the package installed.

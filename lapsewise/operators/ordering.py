@@ -64,10 +64,11 @@ def with_running(
         for name, measure in measures.items()
         for extent, frame in _frames(in_slice).items()
     }
-    if len(ranged.inputFiles()) > 1:
+    if (ranges := len(ranged.inputFiles())) > 1:
         # Only a range's first and last group can reach beyond it: at most two rows per partition.
         carries = F.broadcast(_carries(ranged, by, measures))
         ranged = ranged.join(carries, F.struct(*by, _RANGE) == F.col(_SLICE), "left")
+        ranged = ranged.repartitionById(ranges, F.col(_RANGE))
         for name, measure in measures.items():
             before, overall = f"{name}_before", f"{name}_overall"
             added[before] = measure.combine(F.coalesce(before, F.lit(measure.empty)), added[before])

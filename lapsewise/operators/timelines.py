@@ -4,7 +4,7 @@ Customers are not relabelled at every step. Each of their active steps emits the
 causes (arriving, lapsing, coming back), and running sums of the events give the counts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.defaults import CHURN_DAYS
@@ -96,37 +96,30 @@ def _replay(sales: DataFrame, clock: DataFrame, churn_days: int) -> DataFrame:
 
 def _flows(sales: DataFrame, clock: DataFrame, churn_days: int) -> DataFrame:
     """The customers who arrive, lapse and come back at each step."""
-    tick = F.when(F.col("reference_ts").isNotNull(), F.struct("step", "reference_ts"))
-    ticks = clock.agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
-    tick_steps = ticks.select("ticks.step").scalar()
-    tick_times = ticks.select("ticks.reference_ts").scalar()
-
     # A customer has at most one row per step here, so their window stays small.
-    step, lapse_step = F.col("step"), F.col("lapse_step")
+    step, due_step = F.col("step"), F.col("due_step")
     own_steps = Window.partitionBy(CUSTOMER).orderBy(step)
-    first_step_due = F.get(tick_steps, count_below(F.col("tick_times"), F.col("due_ts")))
     activity = (
         sales.groupBy(CUSTOMER, step)
         .agg(F.max("sale_ts").alias("latest_ts"))
-        .withColumns(
-            {
-                "due_ts": lapse_time(F.max("latest_ts").over(own_steps), churn_days),
-                "next_step": F.lead(step).over(own_steps),
-                "is_first": F.row_number().over(own_steps) == 1,
-            }
+        .withColumn("due_ts", lapse_time(F.max("latest_ts").over(own_steps), churn_days))
+        .transform(_with_due_step, clock)
+        .select(
+            step,
+            # A sale can arrive so late that its customer is overdue at once.
+            F.when(due_step < step, step).otherwise(due_step).alias("lapse_step"),
+            F.lead(step).over(own_steps).alias("next_step"),
+            (F.row_number().over(own_steps) == 1).alias("is_first"),
+            F.coalesce(F.lag(due_step).over(own_steps) < step, F.lit(False)).alias("was_churned"),
         )
-        .withColumn("tick_times", tick_times)
-        .withColumn("due_step", first_step_due)
-        .withColumn("was_churned", F.lag("due_step").over(own_steps) < step)
-        .withColumn("lapse_step", _no_earlier_than(F.col("due_step"), step))
     )
 
-    was_churned = F.coalesce("was_churned", F.lit(False))
+    lapse_step, was_churned = F.col("lapse_step"), F.col("was_churned")
     stays_churned = was_churned & lapse_step.eqNullSafe(step)
-    lapses = F.coalesce(lapse_step < F.col("next_step"), lapse_step.isNotNull())
+    lapses_before_next = F.col("next_step").isNull() | (lapse_step < F.col("next_step"))
     event_steps = (
         F.when(F.col("is_first"), step),
-        F.when(lapses & ~stays_churned, lapse_step),
+        F.when(lapses_before_next & ~stays_churned, lapse_step),
         F.when(was_churned & ~stays_churned, step),
     )
     return (
@@ -137,5 +130,10 @@ def _flows(sales: DataFrame, clock: DataFrame, churn_days: int) -> DataFrame:
     )
 
 
-def _no_earlier_than(step: Column, earliest: Column) -> Column:
-    return F.when(step < earliest, earliest).otherwise(step)
+def _with_due_step(rows: DataFrame, clock: DataFrame) -> DataFrame:
+    """Add the first step whose reference time has reached ``due_ts``; null if none has."""
+    tick = F.when(F.col("reference_ts").isNotNull(), F.struct("step", "reference_ts"))
+    ticks = clock.agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
+    steps, times = (ticks.select(f"ticks.{name}").scalar() for name in ("step", "reference_ts"))
+    due_step = F.get(steps, count_below(F.col("times"), F.col("due_ts")))
+    return rows.withColumn("times", times).withColumn("due_step", due_step).drop("times")

@@ -1,4 +1,4 @@
-"""Queries that judge past scoring runs against the churn that followed."""
+"""Queries that evaluate past scoring runs against the churn that followed."""
 
 from pyspark.sql import DataFrame, SparkSession
 

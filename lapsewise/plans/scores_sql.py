@@ -1,4 +1,4 @@
-"""DuckDB SQL for the queries that judge past scoring runs."""
+"""DuckDB SQL for the queries that evaluate past scoring runs."""
 
 from lapsewise.plans.inputs_sql import (
     HISTORY_LABELS,

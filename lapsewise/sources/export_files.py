@@ -1,7 +1,7 @@
 """Folders of CSV exports, as rows of ``file_id``, ``file_name`` and ``content``.
 
-A file named ``export_<number>.csv`` has that number as its id. Any other file is identified by a
-hash of its name.
+A file named ``file-id-<number>.csv`` has that number as its id. Any other file is identified by a
+hash of its whole path, since a glob may match files of one name in several folders.
 """
 
 import uuid
@@ -12,12 +12,13 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lapsewise.sources.filesystem import SharedPath
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_CHUNKS = "file_name string, block bigint, chunk_no bigint, content binary"
-_NUMBERED_NAME = r"\Aexport_(0|-?[1-9][0-9]*)\.csv\z"
+_CHUNKS = "file_path string, block bigint, chunk_no bigint, content binary"
+_NUMBERED_NAME = r"\Afile-id-(0|-?[1-9][0-9]*)\.csv\z"
 
 
 def read_export_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
@@ -30,9 +31,8 @@ def empty_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The files without a single byte. Spark lists them, but none of its readers returns them."""
     files = _binary_files(spark, path)
     uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    listed = uris.select(*_identity(F.substring_index("uri", "/", -1)))
-    empty = listed.join(files.select(*_identity()), "file_name", "left_anti")
-    return empty.select("file_id", "file_name", F.lit(b"").alias("content"))
+    empty = uris.select(*_identity("uri")).join(files.select(*_identity()), "file_id", "left_anti")
+    return empty.withColumn("content", F.lit(b""))
 
 
 def has_large_files(spark: SparkSession, path: str, above_bytes: int) -> bool:
@@ -50,12 +50,12 @@ def read_export_chunks(spark: SparkSession, path: str, above_bytes: int) -> Data
         spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_size") > above_bytes)
         .select(
-            "_metadata.file_name",
+            "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("block"),
             F.concat("value", F.lit("\n")).cast("binary").alias("line"),
         )
     )
-    keys = ["file_name", "block"]
+    keys = ["file_path", "block"]
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk_no, batch in enumerate(batches):
@@ -65,17 +65,17 @@ def read_export_chunks(spark: SparkSession, path: str, above_bytes: int) -> Data
             yield from chunks.append_column("content", content).to_batches()
 
     chunks = lines.mapInArrow(join_lines, _CHUNKS)
-    return chunks.select(*_identity("file_name"), "block", "chunk_no", "content")
+    return chunks.select(*_identity("file_path"), "block", "chunk_no", "content")
 
 
-def stream_export_files(spark: SparkSession, inbox: str) -> DataFrame:
+def stream_export_files(reader: DataStreamReader, inbox: str) -> DataFrame:
     """A stream with one row for each non-empty file that arrives in the folder."""
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(inbox)
+    files = reader.format("binaryFile").schema(_BINARY_FILES).load(inbox)
     return files.select(*_identity(), "content")
 
 
 def write_export_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content``, byte for byte, as ``export_<file_id>.csv``.
+    """Write each row's ``content``, byte for byte, as ``file-id-<number>.csv``.
 
     Tasks write under a hidden name and then rename, so a retry leaves no half-written export.
     """
@@ -90,7 +90,7 @@ def write_export_files(files: DataFrame, folder: str) -> None:
                 draft = f"{root}/.{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
-                filesystem.move(draft, f"{root}/export_{file_id}.csv")
+                filesystem.move(draft, f"{root}/file-id-{file_id}.csv")
             yield batch.select(["file_id"])
 
     written = files.select("file_id", "content").mapInArrow(write, "file_id bigint")
@@ -101,7 +101,9 @@ def _binary_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path)
 
 
-def _identity(escaped: Column | str = "_metadata.file_name") -> list[Column]:
-    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    number = F.regexp_extract(escaped, _NUMBERED_NAME, 1).try_cast("bigint")
-    return [F.coalesce(number, F.xxhash64(escaped)).alias("file_id"), name.alias("file_name")]
+def _identity(uri: str = "_metadata.file_path") -> list[Column]:
+    escaped_path = F.regexp_replace(uri, r"\A[^:]*:/+", "")
+    path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, "/", -1)
+    number = F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint")
+    return [F.coalesce(number, F.xxhash64(path)).alias("file_id"), name.alias("file_name")]

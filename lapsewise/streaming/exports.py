@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lapsewise.functions.aggregates import total
 from lapsewise.functions.dates import month_start
@@ -27,8 +28,8 @@ class ExportIngest(InboxJob):
         super().__init__(spark, inbox, home)
         self._rules = rules
 
-    def source(self) -> DataFrame:
-        return stream_export_files(self.spark, self.inbox)
+    def source(self, reader: DataStreamReader) -> DataFrame:
+        return stream_export_files(reader, self.inbox)
 
     def process(self, rows: DataFrame, increment: int) -> None:
         quarantine = f"{self.home}/quarantine/increment={increment}"

@@ -3,11 +3,14 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lapsewise.schema import SALES, ddl
 from lapsewise.sources.scratch import scratch_space
 
+# By default Spark skips a file that was last modified over a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 class InboxJob(ABC):
     """Follows the files that arrive in ``inbox``; keeps progress, state and output under ``home``.
@@ -22,9 +25,9 @@ class InboxJob(ABC):
         self.inbox = inbox
         self.home = home
 
-    def source(self) -> DataFrame:
+    def source(self, reader: DataStreamReader) -> DataFrame:
         """The stream to follow: by default, Parquet files of uncleaned sales."""
-        return self.spark.readStream.schema(ddl(SALES)).parquet(self.inbox)
+        return reader.schema(ddl(SALES)).parquet(self.inbox)
 
     @abstractmethod
     def process(self, rows: DataFrame, increment: int) -> None:
@@ -34,7 +37,7 @@ class InboxJob(ABC):
         """Resume from saved progress and poll at an interval, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.source()
+            self.source(self.spark.readStream.option("maxFileAge", _ANY_AGE))
             .writeStream.foreachBatch(self._process_tidily)
             .option("checkpointLocation", f"{self.home}/progress")
             .trigger(**trigger)

@@ -21,7 +21,7 @@ FIXED_CONTENTS = [
     HEADER.encode(),
     f"\r\n\n{HEADER}\n\n{RECORD}\r\n\r\n".encode(),
     f"{HEADER}\n{RECORD}".encode("utf-8-sig"),
-    f"﻿{HEADER}\n{RECORD}".encode("utf-8-sig"),
+    f"\ufeff{HEADER}\n{RECORD}".encode("utf-8-sig"),
     f"{HEADER}\n{RECORD}\n".replace(",", ";").encode(),
     f"{HEADER.removesuffix(',TICKETS')}\n{RECORD}\n".encode(),
     f"{HEADER}\n{RECORD}\n{RECORD},caf".encode() + b"\xe9",

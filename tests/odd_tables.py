@@ -15,7 +15,7 @@ from tests.support import NOW, arrow_table, sale
 NAN = float("nan")
 HOUSE_CARD = "000"
 ODD_CARDS = ["007", "7", "7 ", " 7", "a", "A", "", "NA", 'x,"y"', "two\nlines", "c\r\nr\r", "ñ\\"]
-REGIONS = ["Sur", "sur", "Sur ", "Ñuble", "Sta. Ana, `Alta`", 'Zona "B"', "😀", "￮", "", None]
+REGIONS = ["Sur", "sur", "Sur ", "Ñuble", "Sta. Ana, `Alta`", 'Zona "B"', "😀", "\uffee", "", None]
 SEXES = ["F", "F", "M", "m", None]
 SCORES = [0.0, -0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.9, 1.0, -1.0, 1.5, NAN, None]
 

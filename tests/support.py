@@ -28,7 +28,8 @@ def data_dir(scale: str) -> str:
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each table in the folder."""
-    connection = duckdb.connect()
+    # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+    connection = duckdb.connect(config={"disabled_optimizers": "statistics_propagation"})
     for table in Path(folder).glob("*.parquet"):
         connection.read_parquet(str(table)).create_view(table.stem)
     return connection

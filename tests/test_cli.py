@@ -1,5 +1,7 @@
 """The command line, from arguments to files."""
 
+import os
+
 import pytest
 
 from lapsewise.cli import main
@@ -71,11 +73,15 @@ def test_fit_and_then_score(odd_dir, inbox, tmp_path):
     assert {row["customer_id"] for row in csv_rows(tmp_path / "predictions")} == {"007", "7"}
 
 
-def test_following_an_inbox_twice_loads_it_once(spark, inbox, tmp_path):
-    for _ in range(2):
-        run("follow", "exports", "--inbox", inbox, "--out", tmp_path / "home")
+def test_following_an_inbox_loads_each_file_once_however_old_it_is(spark, inbox, tmp_path):
+    follow = ["follow", "exports", "--inbox", inbox, "--out", tmp_path / "home"]
+    run(*follow)
+    (inbox / "found in a drawer.csv").write_text(f"{HEADER}\n{RECORD}\n", "utf-8")
+    os.utime(inbox / "found in a drawer.csv", (10**9, 10**9))
+
+    run(*follow)
 
-    assert spark.read.parquet(str(tmp_path / "home" / "sales")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "home" / "sales")).count() == 3
 
 
 def test_wrong_cuts_are_a_usage_error(inbox, tmp_path, capsys):

@@ -48,7 +48,7 @@ def test_files_are_decoded_and_written_again_as_utf8(spark, folder, files, tmp_p
 
     assert_same_rows(ingest.export_encoding_detect(spark, folder, str(tmp_path)), expected)
     written = {path.name: path.read_bytes() for path in (tmp_path / "utf8").iterdir()}
-    assert written == {f"export_{row['file_id']}.csv": row["text"].encode() for row in expected}
+    assert written == {f"file-id-{row['file_id']}.csv": row["text"].encode() for row in expected}
 
 
 def test_overlong_surrogate_and_cut_off_sequences_are_not_utf8(spark):
@@ -129,6 +129,17 @@ def test_the_quarantine_says_what_was_wrong(spark, tmp_path):
     )
 
 
+def test_files_of_one_name_in_different_folders_are_kept_apart(spark, tmp_path):
+    for store, content in enumerate([f"{HEADER}\n{RECORD}", f"{HEADER}\n{RECORD}x", ""]):
+        (tmp_path / f"store {store}").mkdir()
+        (tmp_path / f"store {store}" / "100%.csv").write_text(content, "utf-8")
+
+    load = load_exports(spark, f"{tmp_path}/store*/*.csv", str(tmp_path))
+
+    statuses = sorted(row["status"] for row in as_dicts(load.report))
+    assert (statuses, load.sales.count()) == (["accepted", "bad_values", "missing_columns"], 1)
+
+
 def test_a_single_file_with_its_own_date_format_loaded_leniently(spark, tmp_path):
     path, rules = tmp_path / "sales.csv", LoadRules(date_formats=["dd.MM.yyyy"], lenient=True)
     path.write_text(f"{HEADER}\n{RECORD.replace('2024-01-15', '02.03.2024')}x\n", "latin-1")
@@ -170,7 +181,7 @@ def test_large_files_are_shared_among_many_tasks(spark, set_conf, tmp_path, from
     contents.append(f"{HEADER}\n{ascii_records}{RECORD}".encode("utf-8-sig"))
     contents.append(f"{HEADER}\n{ascii_records}{RECORD}x".encode())
     files = [
-        {"file_id": number, "file_name": f"export_{number}.csv", "content": content}
+        {"file_id": number, "file_name": f"file-id-{number}.csv", "content": content}
         for number, content in enumerate(contents)
     ]
     (tmp_path / "in").mkdir()

@@ -60,7 +60,7 @@ def test_one_card_at_one_instant_is_numbered_by_many_tasks(spark, like_a_cluster
 
     assert numbered.where("purchase_no <> seq + 1").isEmpty()
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if("is_last"), F.count("*"))
-    assert max(row[-1] for row in per_task.collect()) < 30_000 / 4
+    assert max(row[-1] for row in per_task.collect()) < 30_000 / 15
 
 
 def test_a_hot_key_is_split_in_a_shuffled_lookup(spark, like_a_cluster, set_conf, capsys):
