@@ -118,7 +118,8 @@ def calendar_counts(arrived: DataFrame, known: DataFrame | None = None) -> DataF
     is_new = F.lit(True)
     if known is not None:
         # The semi-join lets a small batch probe the known visits without shuffling them.
-        repeats = known.join(arrived, keys, "left_semi").groupBy(*keys).count()
+        overlapping = known.where(F.col("sale_ts") >= arrived.agg(F.min("sale_ts")).scalar())
+        repeats = overlapping.join(arrived, keys, "left_semi").groupBy(*keys).count()
         arrived = arrived.join(repeats, keys, "left")
         is_new = F.col("count").isNull()
     rows = F.col("sale_rows")

@@ -95,8 +95,8 @@ class LastSeenProfiles(SalesState):
 class FullProfiles(SalesState):
     """The state behind the full profile, with true modes and exact distinct counts.
 
-    Only the visits grow with the sales. They are probed for repeated sale times and filtered for
-    recent spend, but never regrouped or rewritten.
+    Only the visits grow with the sales, and they are never regrouped or rewritten. They are stored
+    in time order, so a refresh skips all that precede both its batch and the recent window.
     """
 
     merges = {
@@ -110,7 +110,7 @@ class FullProfiles(SalesState):
         known_visits = self.store.read("visits") if self.store.applied_batches() else None
         return {
             "summaries": summaries.summarise(sales),
-            "visits": visits,
+            "visits": visits.sortWithinPartitions("sale_ts"),
             "regions": summaries.region_counts(sales),
             "calendar": summaries.calendar_counts(visits, known_visits),
         }

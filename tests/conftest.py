@@ -2,16 +2,14 @@
 
 from collections.abc import Callable, Iterator
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from lapsewise.schema import SALES
 from lapsewise.sources.scratch import scratch_space
 from lapsewise.sources.tables import table_path
 from tests import brute_force, odd_tables
-from tests.support import arrow_table, data_dir
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -68,8 +66,7 @@ def unusable_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 
 
 @pytest.fixture(scope="session")
-def exported_sales(spark: SparkSession) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view ``sales`` of what the sample exports hold, parsed without Spark."""
+def exported_sales() -> list[dict]:
+    """The sales that the sample exports hold, parsed without Spark."""
     files = pq.read_table(table_path(data_dir("sf0.01"), "export_files")).to_pylist()
-    sales = [row for file in files for row in brute_force.load_export(file)[1]]
-    return duckdb.connect().register("sales", arrow_table(sales, {"file_id": "bigint", **SALES}))
+    return [row for file in files for row in brute_force.load_export(file)[1]]

@@ -15,13 +15,13 @@ from lapsewise.operators.export_records import (
     raw_records,
 )
 from lapsewise.plans import ingest
+from lapsewise.plans.customers_sql import CUSTOMER_PROFILE
 from lapsewise.plans.datasets import prepare_datasets
-from lapsewise.plans.inputs_sql import full_profile_sql
 from lapsewise.sources.tables import TABLES, table_path
 from tests import brute_force
 from tests.odd_exports import HEADER, RECORD, odd_exports, random_export
 from tests.odd_tables import write_folder
-from tests.support import as_dicts, assert_same_rows, data_dir, frame, keyed
+from tests.support import as_dicts, assert_same_rows, data_dir, duckdb_over, frame, keyed
 
 FILES = TABLES["export_files"]
 
@@ -104,7 +104,8 @@ def test_accepted_files_are_loaded_and_the_others_quarantined(spark, folder, fil
 def test_the_prepared_profile_covers_exactly_the_loaded_sales(spark, exported_sales, tmp_path):
     profile = prepare_datasets(spark, data_dir("sf0.01"), str(tmp_path))
 
-    expected = exported_sales.sql(full_profile_sql("SELECT * FROM sales")).to_arrow_table()
+    as_history = write_folder(tmp_path, {"card_sales": exported_sales})
+    expected = duckdb_over(as_history).sql(CUSTOMER_PROFILE).to_arrow_table()
     assert_same_rows(profile, expected)
     assert_same_rows(read_profile(spark, str(tmp_path / "profile")), expected)
 

@@ -1,5 +1,7 @@
 """Streaming jobs must count every file once, also when they stop at the worst moment."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -84,10 +86,18 @@ def test_exports_are_appended_once_and_faulty_ones_do_not_stop_the_stream(spark,
 
 
 def test_the_ingested_sales_are_summed_up_by_month_and_region(spark, exported_sales):
-    expected = exported_sales.sql(
-        """SELECT date_trunc('month', sale_ts)::DATE AS sale_month, region, count(*) AS sale_rows,
-                  count(DISTINCT file_id) AS files, count(DISTINCT customer_id) AS customers,
-                  coalesce(sum(net_amount), 0)::DOUBLE AS net_total
-           FROM sales GROUP BY ALL"""
-    )
-    assert_same_rows(stream_export_ingest(spark, data_dir("sf0.01")), expected.to_arrow_table())
+    groups = defaultdict(list)
+    for row in exported_sales:
+        groups[row["sale_ts"].date().replace(day=1), row["region"]].append(row)
+    expected = [
+        {
+            "sale_month": month,
+            "region": region,
+            "sale_rows": len(rows),
+            "files": len({row["file_id"] for row in rows}),
+            "customers": len({row["customer_id"] for row in rows}),
+            "net_total": float(sum(row["net_amount"] or 0 for row in rows)),
+        }
+        for (month, region), rows in groups.items()
+    ]
+    assert_same_rows(stream_export_ingest(spark, data_dir("sf0.01")), expected)
