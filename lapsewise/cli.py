@@ -95,7 +95,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace, settings: RunSettings
     else:
         job_type = ProfileStream if args.job == "profiles" else LapseAlertStream
         job = job_type(spark, args.inbox, args.out, settings.churn_days)
-    job.start(args.every).awaitTermination()
+    job.run(args.every)
 
 
 def _translate(spark: SparkSession, args: argparse.Namespace, _: RunSettings) -> None:

@@ -1,7 +1,8 @@
-"""Helpers for running Spark actions: side by side, and with a bound on what is collected."""
+"""Helpers for running Spark actions: side by side, tuned, or with a bound on what is collected."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -26,6 +27,19 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [future.result() for future in running]
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply performance settings inside the block, except those that the session sets itself."""
+    borrowed = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in borrowed:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a small table whole, and fail rather than fetch more than ``limit`` rows."""
     collected = rows.limit(limit + 1).collect()

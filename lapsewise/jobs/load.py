@@ -9,13 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.execution import run_together
+from lapsewise.execution import run_together, tuned
 from lapsewise.functions.parsing import ISO_DATES, STORE_DATES
 from lapsewise.operators import export_records
 from lapsewise.operators.cleaning import has_date_and_card
 from lapsewise.operators.sale_fields import malformed_values, name_by_header, type_sale_fields
 from lapsewise.schema import SALE_COLUMNS
-from lapsewise.sources.export_files import has_large_files, read_export_chunks, read_export_files
+from lapsewise.sources.export_files import (
+    SMALL_FILE_SETTINGS,
+    has_large_files,
+    read_export_chunks,
+    read_export_files,
+)
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import save_table
 
@@ -67,7 +72,8 @@ def load_exports(
     ``quarantine_dir`` receives the tables ``rejected_files``, with the reason for each, and
     ``bad_values``, with each one's file, record, column and raw text.
     """
-    records = materialize(_checked_records(spark, exports, rules), "export-records")
+    with tuned(spark, SMALL_FILE_SETTINGS):
+        records = materialize(_checked_records(spark, exports, rules), "export-records")
     report = _report(records, rules)
     bad_values = malformed_values(records.where("is_bad"), ["file_id", "file_name", "record"])
     rejected, _ = run_together(

@@ -16,6 +16,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lapsewise.sources.filesystem import SharedPath
 
+# Exports are mostly a few kB. By default Spark would give a task only 32 of them, and would list
+# a micro-batch with one task for each file.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "8k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+}
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _CHUNKS = "file_path string, block bigint, chunk_no bigint, content binary"
 _NUMBERED_NAME = r"\Afile-id-(0|-?[1-9][0-9]*)\.csv\z"

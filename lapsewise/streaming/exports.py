@@ -8,7 +8,11 @@ from lapsewise.functions.aggregates import total
 from lapsewise.functions.dates import month_start
 from lapsewise.jobs.load import STRICT, LoadRules, load_exports
 from lapsewise.schema import CUSTOMER, SALE_FIELDS, ddl
-from lapsewise.sources.export_files import empty_export_files, stream_export_files
+from lapsewise.sources.export_files import (
+    SMALL_FILE_SETTINGS,
+    empty_export_files,
+    stream_export_files,
+)
 from lapsewise.sources.filesystem import SharedPath
 from lapsewise.sources.tables import save_table
 from lapsewise.streaming.job import InboxJob
@@ -22,6 +26,8 @@ class ExportIngest(InboxJob):
     Each increment owns one partition of both, which a replay writes anew.
     """
 
+    settings = SMALL_FILE_SETTINGS
+
     def __init__(
         self, spark: SparkSession, inbox: str, home: str, rules: LoadRules = STRICT
     ) -> None:

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a source folder, saved progress, and idempotent micro-batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from lapsewise.execution import tuned
 from lapsewise.schema import SALES, ddl
 from lapsewise.sources.scratch import scratch_space
 
@@ -20,6 +22,8 @@ class InboxJob(ABC):
     lifetime totals never expire, so no row is too late.
     """
 
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, inbox: str, home: str) -> None:
         self.spark = spark
         self.inbox = inbox
@@ -44,9 +48,10 @@ class InboxJob(ABC):
             .start()
         )
 
-    def catch_up(self) -> None:
-        """Process every file that has arrived, and return."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> None:
+        """``start`` with the job's performance settings, and wait until the stream ends."""
+        with tuned(self.spark, self.settings):
+            self.start(every).awaitTermination()
 
     def _process_tidily(self, rows: DataFrame, increment: int) -> None:
         with scratch_space(self.spark):

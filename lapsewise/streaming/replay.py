@@ -32,4 +32,4 @@ def _replay(
     """The job stops after each increment and resumes from its saved progress for the next."""
     for rows in increments:
         deliver(rows, job.inbox)
-        job.catch_up()
+        job.run()

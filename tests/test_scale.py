@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from lapsewise.execution import collect_at_most, run_together
+from lapsewise.execution import collect_at_most, run_together, tuned
 from lapsewise.operators.gaps import number_purchases
 from lapsewise.operators.joins import look_up
 from lapsewise.operators.sampling import assign_split
@@ -94,6 +94,15 @@ def test_nothing_is_collected_beyond_its_bound(spark):
         collect_at_most(spark.range(4), 3, "rows")
 
 
+def test_tuning_respects_the_session_and_leaves_no_trace(spark):
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"]
+
+    with tuned(spark, dict.fromkeys(keys, "3")):
+        assert [spark.conf.get(key) for key in keys] == ["8", "3"]
+
+    assert [spark.conf.get(key, None) for key in keys] == ["8", None]
+
+
 def test_scratch_space_removes_only_its_own_tables(spark):
     outside = materialize(spark.range(3), "kept")
 

@@ -28,7 +28,7 @@ def stop_before_saving_progress(job):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(job, "process", process_and_fail)
         with pytest.raises(StreamingQueryException, match="stopped"):
-            job.catch_up()
+            job.run()
 
 
 def deliver(spark, folder, table, job):
@@ -47,7 +47,7 @@ def test_profiles_survive_a_replayed_increment(spark, odd_dir, folders):
 
     restarted = ProfileStream(spark, *folders)
     deliver(spark, odd_dir, "card_sales", restarted)
-    restarted.catch_up()
+    restarted.run()
 
     expected = duckdb_over(odd_dir).sql(STREAM_PROFILES).to_arrow_table()
     assert_same_rows(restarted.profile(), expected)
@@ -58,13 +58,13 @@ def test_risk_scores_keep_their_initial_band_over_a_restart(spark, odd_dir, fold
     job = RiskScoreStream(spark, *folders, model)
     deliver(spark, odd_dir, "new_card_sales", job)
     with pytest.raises(StreamingQueryException, match="Load the sales history"):
-        job.catch_up()
+        job.run()
     job.start_from(history)
     stop_before_saving_progress(job)
 
     restarted = RiskScoreStream(spark, *folders, model)
     restarted.start_from(history)
-    restarted.catch_up()
+    restarted.run()
 
     expected = duckdb_over(odd_dir).sql(STREAM_RISK_SCORES).to_arrow_table()
     assert_same_rows(restarted.predictions(), expected)
@@ -77,7 +77,7 @@ def test_exports_are_appended_once_and_faulty_ones_do_not_stop_the_stream(spark,
     stop_before_saving_progress(job)
 
     write_export_files(frame(spark, files[:12], TABLES["export_files"]), job.inbox)
-    job.catch_up()
+    job.run()
 
     reports, sales = zip(*map(brute_force.load_export, files))
     assert_same_rows(job.sales(), [row for rows in sales for row in rows])
