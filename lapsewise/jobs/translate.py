@@ -8,38 +8,10 @@ from pyspark.sql import functions as F
 from lapsewise.execution import run_together
 from lapsewise.jobs.export import IMPORTANCE_FILES, PREDICTION_FILES, SHAP_FILES
 from lapsewise.jobs.prepare import DATASET_FILES, PROFILE_FILES
-from lapsewise.operators.encoding import Feature
 from lapsewise.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from lapsewise.sources.csv_tables import read_csv, read_header, write_csv
 from lapsewise.sources.filesystem import SharedPath
-
-# Each result column with its Spanish header: the profile's columns, then the two of a prediction.
-SPANISH_HEADERS = {
-    "customer_id": "COD_NRO_TARJETA",
-    "first_purchase_ts": "FECHA_PRIMERA_COMPRA",
-    "last_purchase_ts": "FECHA_ULTIMA_COMPRA",
-    "purchase_days": "DIAS_CON_COMPRA",
-    "total_units": "TOTAL_UNIDADES",
-    "gross_mean": "MNT_BRUTO_PROM",
-    "gross_total": "MNT_BRUTO_TOT",
-    "net_mean": "MNT_NETO_PROM",
-    "net_total": "MNT_NETO_TOT",
-    "total_tickets": "TOTAL_TICKETS",
-    "distinct_stores": "FARMACIAS_DISTINTAS",
-    "top_region": "REGION_MAS_FRECUENTE",
-    "age": "EDAD",
-    "sex": "SEXO",
-    "recency_days": "DIAS_DESDE_ULTIMA",
-    "tenure_days": "ANTIGUEDAD_CLIENTE",
-    "monthly_frequency": "FRECUENCIA_MENSUAL",
-    "avg_ticket": "TICKET_PROMEDIO",
-    "top_month": "MES_FRECUENTE",
-    "top_weekday": "DOW_FRECUENTE",
-    "spend_change": "VAR_GASTO_90",
-    "churned": "ABANDONO",
-    "churn_probability": "p_abandono",
-    "risk": "riesgo",
-}
+from lapsewise.sources.spanish_headers import to_spanish
 
 _TABLES = (PROFILE_FILES, DATASET_FILES, PREDICTION_FILES, IMPORTANCE_FILES, SHAP_FILES)
 
@@ -60,15 +32,10 @@ def _copy(spark: SparkSession, source: str, target: str) -> None:
     rows = read_csv(spark, source, {f"column_{at}": "string" for at in range(len(header))})
     if header[0] == "feature":
         rows = rows.withColumn("column_0", _spanish_feature(F.col("column_0")))
-    write_csv(rows, target, [_spanish_header(name) for name in header])
-
-
-def _spanish_header(name: str) -> str:
-    column = Feature.named(name).source_column
-    return SPANISH_HEADERS.get(column, column) + name.removeprefix(column)
+    write_csv(rows, target, [to_spanish(name) for name in header])
 
 
 def _spanish_feature(name: Column) -> Column:
     for column in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES):
-        name = F.regexp_replace(name, rf"\A{column}", SPANISH_HEADERS[column])
+        name = F.regexp_replace(name, rf"\A{column}", to_spanish(column))
     return name

@@ -24,28 +24,16 @@ def estimate_ranking_metrics(
     positives. That bounds the error of ROC AUC by about ``1 / max_ranges`` for any distribution.
     Both passes over the rows shuffle nothing but these summaries.
     """
-    cut_count = (max_ranges - 1) // 2
-    shares = F.lit(np.arange(1, cut_count + 1) / cut_count)
-    score = F.col("score")
-    quantiles = F.percentile_approx(F.when(F.col(LABEL) == 1, score), shares)
-    cuts = scored.groupBy(*by).agg(F.coalesce(F.array_distinct(quantiles), F.array()).alias("cuts"))
-
     higher = (
         Window.partitionBy(*by)
         .orderBy(F.desc("cuts_below"), F.desc("on_cut"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranges = (
-        look_up(scored, cuts, list(by))
-        .withColumn("cuts_below", count_below(F.col("cuts"), score))
-        .groupBy(*by, "cuts_below", F.get("cuts", "cuts_below").eqNullSafe(score).alias("on_cut"))
-        .agg(F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives"))
-        .withColumns(
-            {
-                f"{count}_before": F.coalesce(F.sum(count).over(higher), F.lit(0))
-                for count in ("positives", "negatives")
-            }
-        )
+    ranges = _score_ranges(scored, by, cut_count=(max_ranges - 1) // 2).withColumns(
+        {
+            f"{count}_before": F.coalesce(F.sum(count).over(higher), F.lit(0))
+            for count in ("positives", "negatives")
+        }
     )
     return ranges.groupBy(*by).agg(
         F.sum("positives").alias("positives"),
@@ -56,6 +44,20 @@ def estimate_ranking_metrics(
     )
 
 
+def _score_ranges(scored: DataFrame, by: Sequence[str], cut_count: int) -> DataFrame:
+    """Positive and negative rows on each cut and in each stretch between cuts."""
+    score, label = F.col("score"), F.col(LABEL)
+    shares = F.lit(np.arange(1, cut_count + 1) / cut_count)
+    quantiles = F.percentile_approx(F.when(label == 1, score), shares)
+    cuts = scored.groupBy(*by).agg(F.coalesce(F.array_distinct(quantiles), F.array()).alias("cuts"))
+    return (
+        look_up(scored, cuts, list(by))
+        .withColumn("cuts_below", count_below(F.col("cuts"), score))
+        .groupBy(*by, "cuts_below", F.get("cuts", "cuts_below").eqNullSafe(score).alias("on_cut"))
+        .agg(F.sum(label).alias("positives"), F.sum(1 - label).alias("negatives"))
+    )
+
+
 def _precision() -> Column:
     """Precision at a range's positives: at its end if they tie, else at the middle one of them."""
     positives, negatives, tied = F.col("positives"), F.col("negatives"), F.col("on_cut")

@@ -89,47 +89,22 @@ def compare_cuts(scored: DataFrame, settings: Sequence[str]) -> DataFrame:
 
 
 def decile_lift(scored: DataFrame) -> DataFrame:
-    """For each tenth of a run, from the highest scores down, how many churners it reaches.
-
-    Copies of a row are ranked as one counted row, which is then shared out among the deciles that
-    its positions cover. So even a row with millions of copies costs no more than any other.
-    """
-    ranked = with_running(
-        scored.groupBy("run_id", CUSTOMER, "score", LABEL).agg(F.count("*").alias("copies")),
-        by=["run_id"],
-        order=[F.desc("score"), CUSTOMER],
-        rows=running_sum(F.col("copies")),
-    )
-    run_size, decile = F.col("rows_overall"), F.col("decile")
-    first, end = F.col("rows_before"), F.col("rows_before") + F.col("copies")
-
-    def decile_at(position: Column) -> Column:
-        return F.call_function("div", DECILES * position, run_size).cast("int") + 1
-
-    def end_of(tenth: Column) -> Column:
-        return F.call_function("div", tenth * run_size + DECILES - 1, F.lit(DECILES))
-
-    share = F.least(end, end_of(decile)) - F.greatest(first, end_of(decile - 1))
+    """For each tenth of a run, from the highest scores down, how many churners it reaches."""
     whole_run = Window.partitionBy("run_id")
     run_churners = F.sum("churned_rows").over(whole_run)
     run_rate = run_churners / F.sum("scored_rows").over(whole_run)
     captured = F.sum("churned_rows").over(whole_run.orderBy("decile"))
     return (
-        ranked.withColumn("decile", F.explode(F.sequence(decile_at(first), decile_at(end - 1))))
-        .where(share > 0)
-        .groupBy("run_id", decile)
+        _counted_by_decile(scored)
+        .groupBy("run_id", "decile")
         .agg(
-            F.sum(share).alias("scored_rows"),
-            F.sum(share * F.col(LABEL)).alias("churned_rows"),
+            F.sum("copies").alias("scored_rows"),
+            F.sum(F.col("copies") * F.col(LABEL)).alias("churned_rows"),
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
         )
-        .withColumns(
-            {
-                "lift": F.try_divide(F.col("churned_rows") / F.col("scored_rows"), run_rate),
-                "cumulative_capture": F.try_divide(captured, run_churners),
-            }
-        )
+        .withColumn("lift", F.try_divide(F.col("churned_rows") / F.col("scored_rows"), run_rate))
+        .withColumn("cumulative_capture", F.try_divide(captured, run_churners))
     )
 
 
@@ -179,6 +154,34 @@ def band_migration(scores: DataFrame, cuts: RiskCuts = RISK_CUTS) -> DataFrame:
     )
 
 
+def _counted_by_decile(scored: DataFrame) -> DataFrame:
+    """The distinct rows, each with a ``decile`` and the number of its ``copies`` that fall in it.
+
+    Copies are ranked as one counted row, which is then shared out among the deciles that its
+    positions cover. So even a row with millions of copies costs no more than any other.
+    """
+    ranked = with_running(
+        scored.groupBy("run_id", CUSTOMER, "score", LABEL).agg(F.count("*").alias("copies")),
+        by=["run_id"],
+        order=[F.desc("score"), CUSTOMER],
+        rows=running_sum(F.col("copies")),
+    )
+    run_size, decile = F.col("rows_overall"), F.col("decile")
+    first, end = F.col("rows_before"), F.col("rows_before") + F.col("copies")
+
+    def decile_at(position: Column) -> Column:
+        return F.call_function("div", DECILES * position, run_size).cast("int") + 1
+
+    def end_of(tenth: Column) -> Column:
+        return F.call_function("div", tenth * run_size + DECILES - 1, F.lit(DECILES))
+
+    return (
+        ranked.withColumn("decile", F.explode(F.sequence(decile_at(first), decile_at(end - 1))))
+        .withColumn("copies", F.least(end, end_of(decile)) - F.greatest(first, end_of(decile - 1)))
+        .where(F.col("copies") > 0)
+    )
+
+
 def _move(pair: Column, from_risk: Column, to_risk: Column) -> Column:
     return F.struct(pair.alias("pair"), from_risk.alias("from_risk"), to_risk.alias("to_risk"))
 

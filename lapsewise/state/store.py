@@ -2,11 +2,11 @@
 
 A batch writes only its own partial rows, to new folders, and then publishes a small manifest that
 names them. Until then nothing refers to those folders, so a stop leaves no half-applied batch.
-Readers merge a table's parts, and every few batches the merged rows replace the parts. A batch
-thus costs in proportion to its own size, not to that of the state.
+Readers merge a table's parts, and now and then the merged rows replace the parts. Apart from that
+compaction, a batch costs in proportion to its own size, not to that of the state.
 
-Nothing is overwritten or removed. Parts that the latest manifest no longer names can be left to
-the storage's retention rules. There must be one writer at a time.
+Nothing is overwritten or removed here. A part that the latest manifest no longer names is safe to
+delete once its readers are done. There must be one writer at a time.
 """
 
 import json
