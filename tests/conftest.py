@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from lapsewise.sources.scratch import scratch_space
 from lapsewise.sources.tables import table_path
 from tests import brute_force, odd_tables
-from tests.support import data_dir
+from tests.support import LIKE_A_CLUSTER, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -38,19 +38,22 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     earlier = {}
 
     def change(key: str, value: object) -> None:
-        earlier.setdefault(key, spark.conf.get(key))
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in earlier.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
 def like_a_cluster(set_conf: Callable[[str, object], None]) -> None:
-    """Plans as for large data: small partitions are not merged, and no join is a broadcast."""
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    """Makes small data take the plans of large data."""
+    for key, value in LIKE_A_CLUSTER.items():
+        set_conf(key, value)
 
 
 @pytest.fixture(scope="session")

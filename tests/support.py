@@ -20,6 +20,12 @@ Rows = DataFrame | pa.Table | list[dict]
 
 NOW = datetime(2024, 6, 30)
 
+# Plans as for large data: small partitions are not merged, and no join is a broadcast by size.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def data_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""

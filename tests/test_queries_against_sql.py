@@ -2,12 +2,14 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lapsewise import plans
+from lapsewise.execution import tuned
 from lapsewise.plans.datasets import prepare_in_batches
-from tests.support import assert_same_rows, data_dir, duckdb_over
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, data_dir, duckdb_over
 
 
 def queries_with_sql():
@@ -18,29 +20,54 @@ def queries_with_sql():
             for name, query in vars(module).items():
                 defined_here = getattr(query, "__module__", None) == module.__name__
                 if defined_here and not name.startswith("_") and name.upper() in statements:
-                    yield pytest.param(query, statements[name.upper()], id=name)
+                    yield query, statements[name.upper()]
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+SQL = dict(queries_with_sql())
 
+pytestmark = pytest.mark.parametrize("query", SQL)
 
-def check(spark, query, sql, folder):
-    result, expected = query(spark, folder), duckdb_over(folder).sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
+
+def run_all(spark, folder):
+    """Each query's future result. On small data they mostly wait, so they run side by side."""
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda q: q(spark, folder).toArrow(), query) for query in SQL}
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark):
+    return run_all(spark, data_dir("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir):
+    with tuned(spark, LIKE_A_CLUSTER):
+        return run_all(spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def unusable_results(spark, unusable_dir):
+    return run_all(spark, unusable_dir)
+
+
+def check(results, query, folder):
+    result, expected = results[query].result(), duckdb_over(folder).sql(SQL[query]).to_arrow_table()
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
 
 
-def test_on_the_sample_tables(spark, query, sql):
-    check(spark, query, sql, data_dir("sf0.001"))
+def test_on_the_sample_tables(sample_results, query):
+    check(sample_results, query, data_dir("sf0.001"))
 
 
-def test_on_odd_rows_spread_over_partitions(spark, like_a_cluster, odd_dir, query, sql):
-    check(spark, query, sql, odd_dir)
+def test_on_odd_rows_spread_over_partitions(odd_results, odd_dir, query):
+    check(odd_results, query, odd_dir)
 
 
-def test_without_any_usable_row(spark, unusable_dir, query, sql):
+def test_without_any_usable_row(unusable_results, unusable_dir, query):
     if query is prepare_in_batches:
         with pytest.raises(ValueError, match="No sale has both a date and a card"):
-            query(spark, unusable_dir)
+            unusable_results[query].result()
     else:
-        check(spark, query, sql, unusable_dir)
+        check(unusable_results, query, unusable_dir)
