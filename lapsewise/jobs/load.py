@@ -116,6 +116,8 @@ def load_leniently(
 
 def _pieces_of_rows(files: DataFrame, whole_file_bytes: int) -> DataFrame:
     is_large = F.octet_length("content") > whole_file_bytes
+    if not files.where(is_large).count():
+        return export_records.pieces_of_files(files)
     small, large = (export_records.pieces_of_files(files.where(c)) for c in (~is_large, is_large))
     return small.union(export_records.spread_pieces(large))
 
