@@ -30,8 +30,13 @@ class IsolationForest(NamedTuple):
         return 2.0 ** -self.path_lengths[trees, nodes - leaves].mean(axis=1)
 
 
-def grow_forest(points: np.ndarray, trees: int, subsample: int, seed: int) -> IsolationForest:
-    """Grow each tree on ``subsample`` of the points. With fewer than two, all scores are equal."""
+def grow_forest(
+    points: np.ndarray, feature_weights: np.ndarray, trees: int, subsample: int, seed: int
+) -> IsolationForest:
+    """Grow each tree on ``subsample`` of the points. With fewer than two, all scores are equal.
+
+    A split draws its feature in proportion to the positive ``feature_weights``.
+    """
     random = np.random.default_rng(seed)
     subsample = min(subsample, len(points))
     height = max(subsample - 1, 0).bit_length()
@@ -47,7 +52,8 @@ def grow_forest(points: np.ndarray, trees: int, subsample: int, seed: int) -> Is
                 length = depth + _expected_path(len(held))
                 forest.path_lengths[tree, leaf] = length / _expected_path(subsample)
                 continue
-            feature = forest.features[tree, node] = random.choice(varying)
+            odds = feature_weights[varying] / feature_weights[varying].sum()
+            feature = forest.features[tree, node] = random.choice(varying, p=odds)
             values = held[:, feature]
             cut = forest.thresholds[tree, node] = random.uniform(values.min(), values.max())
             pending.append((2 * node, depth + 1, held[values <= cut]))

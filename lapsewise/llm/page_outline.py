@@ -38,12 +38,13 @@ _FURNITURE_WORDS = set(
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[a-z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none")
+_TAG_START = re.compile(r"</?[A-Za-z]")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass
 class Element:
-    """A layout element. ``style`` lists the tags in it that no element further down claims."""
+    """A layout element. ``style`` lists its tag and those in it, down to the next elements."""
 
     parent: int
     signature: str
@@ -70,6 +71,8 @@ class _Open(NamedTuple):
 
 def outline(html: str) -> tuple[list[Element], list[Block]]:
     """The page's elements, parents first and the page itself at 0, and its blocks in order."""
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
     parser = _Outliner()
     parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
@@ -144,6 +147,6 @@ class _Outliner(HTMLParser):
         is_article = is_main or (tag == "article" and not in_furniture)
         in_article = is_article or outer.in_article
         self.elements.append(
-            Element(parent, " ".join([tag, *words]), is_article, in_article, in_furniture)
+            Element(parent, " ".join([tag, *words]), is_article, in_article, in_furniture, [tag])
         )
         return len(self.elements) - 1

@@ -1,8 +1,8 @@
 """Reject junk documents by fixed rules and by an isolation forest over the rules' statistics.
 
 The forest learns what usual proportions of symbols, capitals, repeats and word lengths look like.
-Labelled documents then say how unusual a document must be to count as junk. Judging needs no
-shuffle, and the model's size depends on its settings alone.
+Labelled documents say which of these deserve the most splits, and how unusual a document must be
+to count as junk. Judging needs no shuffle, and the model's size depends on its settings alone.
 """
 
 from collections.abc import Mapping
@@ -30,6 +30,8 @@ RATIOS = (
     ("n_punctuation", "word_chars"),
 )
 
+_USUAL_RANGE = (0.005, 0.995)
+_LEAST_WEIGHT = 0.02
 _SCORE_STEPS = 1000
 
 
@@ -80,8 +82,8 @@ def fit_quality_model(
         examples = counted.where(~rules.failed(counts)).join(verdicts, "doc_id")
         examples = materialize(examples, "examples")
         draw = F.xxhash64("doc_id", counts, F.lit(rules.seed))
-        sample = examples.orderBy(draw).limit(rules.max_fit_rows).select("counts.*").toArrow()
-        forest = grow_forest(_ratios(sample), rules.trees, rules.rows_per_tree, rules.seed)
+        sample = examples.orderBy(draw, "good").limit(rules.max_fit_rows)
+        forest = _grow(sample.select("good", "counts.*").toArrow(), rules)
         scored = examples.select("good", _anomaly(forest, counts).alias("anomaly"))
         return QualityModel(rules, forest, _cheapest_threshold(scored, rules.false_rejection_cost))
 
@@ -110,6 +112,19 @@ def keep_good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     return unwrap(judged.where(_is_kept(F.col("judged"), model)))
 
 
+def _grow(sample: pa.Table, rules: QualityRules) -> IsolationForest:
+    """Weigh each ratio by the share of bad examples outside the usual range of the good ones.
+
+    A harmless rarity, such as a repeated line, then does not look as odd as junk does.
+    """
+    points, good = _ratios(sample), np.asarray(sample["good"], bool)
+    weights = np.full(len(RATIOS), _LEAST_WEIGHT)
+    if good.any() and not good.all():
+        low, high = np.quantile(points[good], _USUAL_RANGE, axis=0)
+        weights += ((points[~good] < low) | (points[~good] > high)).mean(axis=0)
+    return grow_forest(points, weights, rules.trees, rules.rows_per_tree, rules.seed)
+
+
 def _is_kept(judged: Column, model: QualityModel) -> Column:
     return ~model.rules.failed(judged) & (judged["anomaly"] <= model.threshold)
 

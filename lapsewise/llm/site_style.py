@@ -2,14 +2,16 @@
 
 After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (KDD 2003). The
 pages of a host are merged into a site style tree, in which elements at the same place share a
-node. A node matters to the degree that its presentation and content vary from page to page, as
-measured by entropy. Menus, footers and notices hardly vary, and are cut from each page.
+node. Entropy measures how much a node's presentation and content vary from page to page, and its
+importance is that entropy times the text it holds on an average page. Importance adds up along the
+branches. Each page keeps the one branch that has nearly all of it, less any nodes in there that
+hardly vary; menus, adverts and footers lie on other branches.
 
 The tree is a table with a row per node, built by aggregation, so a host may be of any size.
 """
 
 from collections import Counter
-from collections.abc import Collection
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lapsewise.llm.frames import or_empty, unwrap, workspace, wrap, wrapped_column
-from lapsewise.llm.page_outline import Element, outline
+from lapsewise.llm.page_outline import Block, Element, outline
 from lapsewise.llm.urls import url_host
 from lapsewise.operators.joins import look_up
 from lapsewise.sources.scratch import materialize
@@ -30,67 +32,79 @@ _CONTENT = pa.struct({"block": pa.int64(), "chars": pa.int64()})
 _NODE = pa.struct({"node": pa.int64(), "style": pa.int64(), "content": pa.list_(_CONTENT)})
 
 
+class _Node(NamedTuple):
+    entropy: float
+    importance: float
+
+
 def extract_main_text(
-    pages: DataFrame, min_importance: float = 0.35, trust_markup: bool = True
+    pages: DataFrame, main_share: float = 0.8, min_entropy: float = 0.35, trust_markup: bool = True
 ) -> DataFrame:
     """Add ``text``, the main text of each ``html``, learning each site from the host of ``url``.
 
-    Text under nodes below ``min_importance`` goes, as do scripts, styles and markup. The blocks
+    The text comes from the deepest branch with ``main_share`` of the page's importance and with
+    its headline, less the nodes under ``min_entropy``. Scripts, styles and markup go. The blocks
     that remain have their character references decoded and their white space collapsed, and are
     joined by line breaks.
 
-    Entropy cannot expose reader comments or changing adverts, nor anything on a site of one page.
-    With ``trust_markup``, what a page itself marks as such goes too, as do lists of links and
-    whatever lies outside a marked article; the article's own text always stays.
+    Reader comments vary as much as articles do, and a site of one page shows nothing. So with
+    ``trust_markup`` there is no importance in what a page marks as comments, adverts or the like,
+    in lists of links, or outside a marked article; and such an article's own text always stays.
 
     A null or empty page gives an empty text, and a long or broken one is read whole. A page without
     a host is a site of its own. Copies of a page count once in the tree, and each gets its text.
     A column ``text`` is replaced and others pass through; no rows give no rows.
     """
+    if not 0.5 < main_share <= 1:
+        raise ValueError("main_share must lie in (0.5, 1]")
     key = F.unhex(F.md5(F.concat_ws("/", url_host("url"), or_empty("html"))))
-    with workspace(pages.sparkSession, "noise") as keep:
+    with workspace(pages.sparkSession, "page-nodes") as keep:
         hosted = pages.select(key.alias("page"), url_host("url").alias("host"), "html")
         hosted = hosted.where("host != ''")
-        mapped = materialize(hosted.select("page", _page_nodes().alias("nodes")), "page-nodes")
-        noise = _node_importance(mapped).where(F.col("importance") < min_importance)
+        mapped = materialize(hosted.select("page", _page_nodes().alias("nodes")), "outlines")
         places = mapped.select("page", F.posexplode("nodes.node").alias("element", "node"))
-        noisy = look_up(places, noise.select("node"), "node").groupBy("page")
-        noisy = keep(noisy.agg(F.collect_set("element").alias("noisy")))
+        rated = look_up(places, _style_tree(mapped), "node").groupBy("page")
+        rated = keep(rated.agg(F.collect_set(F.struct("element", *_Node._fields)).alias("nodes")))
+
+    def main_text(html: str | None, nodes: list[dict] | None) -> str:
+        elements, blocks = outline(html or "")
+        shared = {node.pop("element"): _Node(**node) for node in nodes or ()}
+        rating = _rate(elements, blocks, shared, min_entropy, trust_markup)
+        kept = _main_branch(elements, rating, main_share, trust_markup) & rating.keys()
+        return "\n".join(text for element, text in blocks if element in kept)
 
     @F.arrow_udf("string")
-    def prune(htmls: pa.Array, noise: pa.Array) -> pa.Array:
-        texts = [
-            _main_text(html.as_py() or "", set(own.as_py() or ()), trust_markup)
-            for html, own in zip(htmls, noise)
-        ]
+    def prune(htmls: pa.Array, nodes: pa.Array) -> pa.Array:
+        texts = [main_text(html.as_py(), own.as_py()) for html, own in zip(htmls, nodes)]
         return pa.array(texts, pa.string())
 
-    marked = wrap(pages, page=key).join(noisy, "page", "left")
-    return unwrap(marked, text=prune(wrapped_column("html"), "noisy"))
+    marked = wrap(pages, page=key).join(rated, "page", "left")
+    return unwrap(marked, text=prune(wrapped_column("html"), "nodes"))
 
 
-def _node_importance(mapped: DataFrame) -> DataFrame:
-    """The ``importance``, from 0 to 1, of each node with text that several pages share.
+def _style_tree(mapped: DataFrame) -> DataFrame:
+    """The ``entropy``, from 0 to 1, and ``importance`` of each node with text on several pages.
 
     Entropies are taken to the base of the node's pages. Presentation counts by the entropy of the
     node's styles. Content counts by one minus the entropy of each block's spread over the pages,
-    averaged by length. A branch goes when all its nodes are unimportant.
+    averaged by length.
     """
     distinct = mapped.select("nodes").distinct()
     nodes = materialize(distinct.select(F.inline("nodes")), "nodes")
-    uses = F.col("count")
+    uses, chars = F.col("count"), F.col("count") * F.col("chars")
     styles = nodes.groupBy("node", "style").count().groupBy("node")
     presentation = styles.agg(
         F.sum(uses).alias("pages"), _weighted_mean(F.log(uses), uses).alias("style_spread")
     )
     blocks = nodes.select("node", F.inline("content")).groupBy("node", "block", "chars").count()
     content = blocks.groupBy("node").agg(
-        _weighted_mean(F.log(uses), uses * F.col("chars")).alias("block_spread")
+        F.sum(chars).alias("text_chars"), _weighted_mean(F.log(uses), chars).alias("block_spread")
     )
     spread = CONTENT_WEIGHT * F.col("block_spread") + (1 - CONTENT_WEIGHT) * F.col("style_spread")
-    importance = 1 - F.try_divide(spread, F.log("pages"))
+    entropy = F.round(1 - F.try_divide(spread, F.log("pages")), 6)
+    importance = entropy * F.col("text_chars") / F.col("pages")
     merged = presentation.where("pages > 1").join(content, "node")
-    return merged.select("node", importance.alias("importance"))
+    return merged.select("node", entropy.alias("entropy"), importance.alias("importance"))
 
 
 def _weighted_mean(value: Column, weight: Column) -> Column:
@@ -129,22 +143,48 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
-def _main_text(html: str, noisy: Collection[int], trust_markup: bool) -> str:
-    elements, blocks = outline(html)
+def _rate(
+    elements: list[Element],
+    blocks: list[Block],
+    shared: dict[int, _Node],
+    min_entropy: float,
+    trust_markup: bool,
+) -> dict[int, float]:
+    """The importance of each element whose text may belong to the article."""
     chars = Counter()
     for element, text in blocks:
         chars[element] += len(text)
-    eligible = _not_marked_as_noise(elements, chars) if trust_markup else set(chars)
-    kept = {at for at in eligible if at not in noisy or (trust_markup and elements[at].is_article)}
-    if not kept:
-        # Among near copies even the article looks constant, but it is the bulk of the page.
-        half = chars.total() / 2
-        kept = {at for at in eligible if chars[at] > half}
-    return "\n".join(text for element, text in blocks if element in kept)
-
-
-def _not_marked_as_noise(elements: list[Element], chars: Counter[int]) -> set[int]:
-    plain = {at for at in chars if not elements[at].in_furniture}
-    if any(element.is_article for element in elements):
-        return {at for at in plain if elements[at].in_article}
-    return {at for at in plain if elements[at].link_chars <= MAX_LINK_SHARE * chars[at]}
+    nodes = {at: _Node(1.0, length) for at, length in chars.items()} | shared
+    if trust_markup:
+        has_article = any(element.is_article for element in elements)
+        for at, element in enumerate(elements):
+            is_links = element.link_chars > MAX_LINK_SHARE * chars[at]
+            if element.in_furniture or (not element.in_article and (has_article or is_links)):
+                nodes.pop(at, None)
+    varying = {
+        at: node.importance
+        for at, node in nodes.items()
+        if node.entropy >= min_entropy or (trust_markup and elements[at].is_article)
+    }
+    # Among near copies even the article looks constant, but it is the bulk of the page.
+    half = chars.total() / 2
+    return varying or {at: chars[at] for at in nodes if chars[at] > half}
+
+
+def _main_branch(
+    elements: list[Element], rating: dict[int, float], main_share: float, trust_markup: bool
+) -> set[int]:
+    """The elements of the deepest branch that has the main share and every headline."""
+    importance = [rating.get(at, 0.0) for at in range(len(elements))]
+    headlines = [at in rating and "h1" in element.style for at, element in enumerate(elements)]
+    for at in range(len(elements) - 1, 0, -1):
+        importance[elements[at].parent] += importance[at]
+        headlines[elements[at].parent] += headlines[at]
+    main, branch = 0, {0}
+    for at, element in enumerate(elements):
+        is_main = importance[at] >= main_share * importance[0] > 0 and headlines[at] == headlines[0]
+        if is_main and not (trust_markup and elements[main].signature.startswith("article")):
+            main, branch = at, {at}
+        elif element.parent in branch:
+            branch.add(at)
+    return branch

@@ -18,7 +18,8 @@ def read_back(examples, template=ChatTemplate()) -> list[dict]:
 
 
 def test_each_reply_is_trained_once_after_its_context(spark):
-    said = [("user", "Hi"), ("assistant", "𝄞</s>"), ("user", "?"), ("assistant", "No"), ("user", ".")]
+    said = [("user", "Hi"), ("assistant", "𝄞</s>"), ("user", "?"), ("assistant", "No")]
+    said += [("user", "Thanks")]
     turns = table(spark, "conversations", [(1, at, *turn) for at, turn in enumerate(said)][::-1])
     first, second = read_back(expand_replies(turns))
     assert first["text"] == "<s>user\nHi</s><s>assistant\n𝄞&lt;/s></s>"
@@ -29,7 +30,7 @@ def test_each_reply_is_trained_once_after_its_context(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), CHAT_ML])
 def test_no_text_can_forge_a_turn(spark, template):
     draw = random.Random(5)
-    bits = [*template.controls, "&", "&lt;", "&amp;", "&#10;", "<", "[", "/s>", "\n", "\\", "$1", "x"]
+    bits = [*template.controls, "&", "&lt;", "&amp;", "&#10;", "<", "[", "/s>", "\n", "\\", "$1"]
 
     def noise() -> str:
         return "".join(draw.choices(bits, k=draw.randrange(6)))

@@ -44,7 +44,8 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
 
 def test_odd_rows_are_fingerprinted_whole(spark):
     long_text = "a" * 500_000
-    rows = [(1, "é𝄞"), (1, "é𝄞"), (2, None), (None, ""), (3, long_text), (4, long_text + prose(1, 999))]
+    rows = [(1, "é𝄞"), (1, "é𝄞"), (2, None), (None, "")]
+    rows += [(3, long_text), (4, long_text + prose(1, 999))]
     printed = add_fingerprints(with_clashes(table(spark, "documents", rows), "fingerprint"))
     shown = [row["hex"] for row in as_dicts(printed.select(as_hex("fingerprint").alias("hex")))]
     assert shown[0] == shown[1] and len(shown[0]) == 6 * 8

@@ -70,7 +70,8 @@ def test_the_sample_corpus_equals_all_pairs(spark):
 @pytest.mark.parametrize("boundary, width, percent", [(0, 1, 75), (14, 2, 80), (999, 2, 60)])
 def test_no_link_is_lost_at_any_boundary(spark, boundary, width, percent):
     texts = drifting_copies(boundary, 120, 4, range(1, 30))
-    classes = similarity_classes(documents(spark, texts), Similarity(width, percent / 100), boundary)
+    similarity = Similarity(width, percent / 100)
+    classes = similarity_classes(documents(spark, texts), similarity, boundary)
     assert_same_rows(classes, all_pairs_classes(dict(enumerate(texts)), width, percent))
 
 

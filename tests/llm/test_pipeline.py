@@ -14,8 +14,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     folder = data_dir("sf0.001")
     original, passage, other = prose(1, 400), prose(2, 60), prose(3, 400)
     planted = [(-9, f"{original}\n{passage}"), (-8, f"{original}\n{passage}"), (-3, None), (-2, "")]
-    planted += [(-7, f"{original} changed\n{passage}"), (-6, f"{passage}\n{other}"), (-5, "ha " * 99)]
-    planted += [(-4, prose(4, 50_000))] * 2 + [(None, prose(5, 300))]
+    planted += [(-7, f"{original} changed\n{passage}"), (-6, f"{passage}\n{other}")]
+    planted += [(-4, prose(4, 50_000))] * 2 + [(None, prose(5, 300)), (-5, "ha " * 99)]
     docs = read_corpus(spark, folder, "documents").union(table(spark, "documents", planted))
     docs = with_clashes(docs, "kept", "key", "variant")
     columns, outputs = docs.columns, []

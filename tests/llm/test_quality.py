@@ -42,7 +42,8 @@ def test_statistics_equal_a_plain_count(texts):
 
 def test_outliers_have_the_shortest_paths():
     points = np.random.default_rng(0).normal(size=(2000, 3))
-    scores = grow_forest(points, 100, 256, seed=0).score(np.array([[0, 0, 0], [2, 2, 0], [9, 9, 9]]))
+    forest = grow_forest(points, np.ones(3), trees=100, subsample=256, seed=0)
+    scores = forest.score(np.array([[0, 0, 0], [2, 2, 0], [9, 9, 9]]))
     assert scores[0] < 0.45 < scores[1] < 0.65 < scores[2]
 
 

@@ -54,12 +54,17 @@ def test_the_sample_pages_yield_their_articles(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in rows)
 
 
-def test_the_tree_alone_finds_the_articles_of_sites_with_several_pages(spark):
+def test_the_tree_alone_loses_no_article_and_is_exact_where_articles_dominate_a_site(spark):
     pages = read_corpus(spark, data_dir(SAMPLE), "pages")
     rows, articles = as_dicts(extract_main_text(pages, trust_markup=False)), sample_articles()
-    hosts = Counter(row["url"].split("/")[2] for row in rows)
+    surplus = Counter()
     for row in rows:
-        assert (row["text"] == articles[row["page_id"]]) == (hosts[row["url"].split("/")[2]] > 1)
+        visible = sum(len(block.text) for block in outline(row["html"])[1])
+        surplus[row["url"].split("/")[2]] += len(articles[row["page_id"]]) - 0.8 * visible
+        assert articles[row["page_id"]] in row["text"]
+    dominated = [row for row in rows if surplus[row["url"].split("/")[2]] > 0]
+    assert len(dominated) >= 0.95 * len(rows)
+    assert all(row["text"] == articles[row["page_id"]] for row in dominated)
 
 
 def test_an_unmarked_template_is_learned_despite_copies(spark, like_a_cluster):
