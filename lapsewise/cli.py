@@ -7,7 +7,8 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.jobs.load import STRICT, LoadRules, load_exports
+from lapsewise.functions.parsing import TIME_FORMATS
+from lapsewise.jobs.load import STRICT, LoadRules, UnusableInput, load_exports
 from lapsewise.jobs.prepare import prepare_sales
 from lapsewise.jobs.rescore import score_with_saved, train_and_save
 from lapsewise.jobs.settings import DEFAULT_SETTINGS, RunSettings
@@ -22,7 +23,10 @@ from lapsewise.streaming.exports import ExportIngest
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Check the arguments, run the command, and remove the scratch tables that it made."""
+    """Check the arguments, run the command, and remove the scratch tables that it made.
+
+    Input without a usable sale ends the command with status 1 before any result is replaced.
+    """
     parser = build_parser()
     args = parser.parse_args(argv)
     given = {f.name: getattr(args, f.name) for f in fields(RunSettings) if hasattr(args, f.name)}
@@ -33,8 +37,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate()
-    with scratch_space(spark):
-        args.command(spark, args, settings)
+    try:
+        with scratch_space(spark):
+            args.command(spark, args, settings)
+    except UnusableInput as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -104,13 +111,17 @@ def _translate(spark: SparkSession, args: argparse.Namespace, _: RunSettings) ->
 
 
 def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.sales:
-        return spark.read.parquet(args.sales)
-    return load_exports(spark, args.exports, f"{args.out}/quarantine", _load_rules(args)).sales
+    if args.exports:
+        rules = _load_rules(args, require_sales=True)
+        return load_exports(spark, args.exports, f"{args.out}/quarantine", rules).sales
+    sales = spark.read.parquet(args.sales)
+    if valid_sales(sales).isEmpty():
+        raise UnusableInput()
+    return sales
 
 
-def _load_rules(args: argparse.Namespace) -> LoadRules:
-    return LoadRules(args.date_formats, args.lenient)
+def _load_rules(args: argparse.Namespace, require_sales: bool = False) -> LoadRules:
+    return LoadRules(args.date_formats, args.lenient, args.time_formats, require_sales)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> DataFrame:
@@ -134,6 +145,13 @@ def _load_options(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--date-formats", nargs="+", default=STRICT.date_formats, help="how the exports write dates"
     )
+    options.add_argument(
+        "--time-formats",
+        nargs="+",
+        default=STRICT.time_formats,
+        choices=list(TIME_FORMATS),
+        help="how they write a time of day after the date",
+    )
     options.add_argument("--lenient", action="store_true", help="null bad values, keep their files")
 
 

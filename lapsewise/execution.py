@@ -14,12 +14,16 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession,
+    actions: Iterable[Callable[[], Result]],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
+) -> list[Result]:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 
     They inherit the caller's job group and scratch space. Results come back in the order given.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
@@ -40,6 +44,11 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out small rows that each stand for much work, which Spark would merge into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a small table whole, and fail rather than fetch more than ``limit`` rows."""
     collected = rows.limit(limit + 1).collect()

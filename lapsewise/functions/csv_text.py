@@ -18,7 +18,6 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _OPENING_QUOTE = r'(?<![^,\n])"'
 _PLAIN_QUOTE = r'(?<=[^,\n])"'
 _RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"?+|{_PLAIN_QUOTE}|\r(?!\n))++'
-_CLOSED_FIELDS = rf'\A(?:[^"]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"|{_PLAIN_QUOTE})*+\z'
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
@@ -44,11 +43,6 @@ def decode_file(content: Column) -> Column:
     return F.when(has_bom(content) & utf8, after_bom).otherwise(decode(content, utf8))
 
 
-def ends_inside_quotes(lines: Column) -> Column:
-    """Whether the last line break of the text lies in a quoted field that is still open."""
-    return ~lines.rlike(_CLOSED_FIELDS)
-
-
 def split_records(text: Column) -> Column:
     """The text's records. Empty lines are skipped, and a quoted line break ends no record."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

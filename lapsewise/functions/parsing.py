@@ -35,13 +35,21 @@ MISSING_TOKENS = (
 ISO_DATES = ("yyyy-MM-dd",)
 STORE_DATES = ("yyyy-MM-dd", "dd/MM/yyyy", "yyyyMMdd")
 
+# The forms that a time of day may be declared in. The last takes one to six fraction digits.
+_MINUTES = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+TIME_FORMATS = {
+    "HH:mm": _MINUTES,
+    "HH:mm:ss": _MINUTES + ":[0-5][0-9]",
+    "HH:mm:ss.SSSSSS": _MINUTES + r":[0-5][0-9]\.[0-9]{1,6}",
+}
+WHOLE_SECONDS = ("HH:mm:ss",)
+
 _DATE_PARTS = {
     "yyyy": "(?<year>(?!0000)[0-9]{4})",
     "MM": "(?<month>[0-9]{2})",
     "dd": "(?<day>[0-9]{2})",
 }
 _DATE_PART = re.compile("|".join(_DATE_PARTS))
-_OPTIONAL_TIME = "(?<time>(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?)"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 # Amounts outside this range round to zero or overflow. Settling them as doubles keeps exponents
@@ -73,25 +81,31 @@ def parse_amount(text: Column) -> Column:
 
 def matching_date_format(text: Column, formats: Sequence[str]) -> Column:
     """The first format whose shape the text has, whether or not the calendar has that day."""
-    return F.coalesce(*(F.when(text.rlike(_date_pattern(name)), name) for name in formats))
+    return F.coalesce(*(F.when(text.rlike(timestamp_pattern(name)), name) for name in formats))
 
 
-def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
-    """A zoneless timestamp from a date in one of the formats, with an optional ``HH:mm:ss``."""
+def parse_timestamp(
+    text: Column, formats: Sequence[str], time_formats: Sequence[str] = WHOLE_SECONDS
+) -> Column:
+    """A zoneless timestamp from a date in one of the formats, with an optional time of day."""
     iso_text = F.coalesce(
         *(
             F.when(
                 text.rlike(pattern),
                 F.regexp_replace(text, pattern, "${year}-${month}-${day}${time}"),
             )
-            for pattern in map(_date_pattern, formats)
+            for pattern in (timestamp_pattern(name, time_formats) for name in formats)
         )
     )
     return iso_text.try_cast("timestamp_ntz")
 
 
-def _date_pattern(date_format: str) -> str:
+def timestamp_pattern(date_format: str, time_formats: Sequence[str] = WHOLE_SECONDS) -> str:
+    """The regular expression of these formats. Raises ``ValueError`` if one is not understood."""
+    if not time_formats or not set(time_formats) <= set(TIME_FORMATS):
+        raise ValueError(f"Time formats are {', '.join(TIME_FORMATS)}; got {time_formats!r}")
     if sorted(_DATE_PART.findall(date_format)) != sorted(_DATE_PARTS):
         raise ValueError(f"A date format needs yyyy, MM and dd once each; got {date_format!r}")
     date = _DATE_PART.sub(lambda part: _DATE_PARTS[part[0]], re.escape(date_format))
-    return rf"\A *{date}{_OPTIONAL_TIME} *\z"
+    time = "|".join(TIME_FORMATS[name] for name in time_formats)
+    return rf"\A *{date}(?<time>(?:[ T](?:{time}))?) *\z"

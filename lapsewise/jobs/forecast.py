@@ -24,6 +24,15 @@ def leak_free_dataset(sales: DataFrame, days_back: int = CHURN_DAYS) -> Dataset:
     return encode(rows, learn_features(rows))
 
 
+def consecutive_cutoffs(sales: DataFrame) -> tuple[Dataset, DataFrame]:
+    """The dataset two horizons before the latest sale, and the labelled rows one before it."""
+    training, later = run_together(
+        sales.sparkSession,
+        [partial(leak_free_dataset, sales, 2 * CHURN_DAYS), partial(_rows_at, sales, CHURN_DAYS)],
+    )
+    return training, later
+
+
 def validate_over_time(
     sales: DataFrame, output_dir: str, learner: Learner = FORECASTER, seed: int = SEED
 ) -> DataFrame:
@@ -31,10 +40,7 @@ def validate_over_time(
 
     The training labels end where the forecast begins, so no later sale reaches the model.
     """
-    training, later = run_together(
-        sales.sparkSession,
-        [partial(leak_free_dataset, sales, 2 * CHURN_DAYS), partial(_rows_at, sales, CHURN_DAYS)],
-    )
+    training, later = consecutive_cutoffs(sales)
     model = learner.fit(training, seed)
     scored = model.score(model.encode(later), "score")
     forecasts = materialize(scored.select(CUSTOMER, "recency_days", LABEL, "score"), "forecasts")

@@ -9,18 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.execution import run_together, tuned
-from lapsewise.functions.parsing import ISO_DATES, STORE_DATES
+from lapsewise.execution import run_together
+from lapsewise.functions.parsing import ISO_DATES, STORE_DATES, WHOLE_SECONDS, timestamp_pattern
 from lapsewise.operators import export_records
 from lapsewise.operators.cleaning import has_date_and_card
 from lapsewise.operators.sale_fields import malformed_values, name_by_header, type_sale_fields
 from lapsewise.schema import SALE_COLUMNS
-from lapsewise.sources.export_files import (
-    SMALL_FILE_SETTINGS,
-    has_large_files,
-    read_export_chunks,
-    read_export_files,
-)
+from lapsewise.sources.export_files import list_export_files, spool_exports
+from lapsewise.sources.export_pieces import OVERSIZED_RECORD, UNCLOSED_QUOTE, read_pieces
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import save_table
 
@@ -29,27 +25,49 @@ log = logging.getLogger(__name__)
 ACCEPTED = "accepted"
 BAD_VALUES = "bad_values"
 MISSING_COLUMNS = "missing_columns"
+NO_VALID_ROWS = "no_valid_rows"
 
 Exports = str | DataFrame
-"""A path to a CSV file or a folder of them, or rows of ``file_id``, ``file_name``, ``content``."""
+"""A path to a CSV file, a folder or a glob; rows of ``file_id`` and ``content``, which are whole
+files or, with ``block_no``, their blocks; or a listing from ``sources.export_files``."""
 
 
 @dataclass(frozen=True)
 class LoadRules:
     """How exports are read.
 
-    A bad value rejects its whole file, unless the load is ``lenient`` and nulls it. Files larger
-    than ``whole_file_bytes`` are shared among many tasks.
+    A bad value rejects its whole file, unless the load is ``lenient`` and nulls it. So does a
+    record longer than ``max_record_bytes``. With ``require_sales``, a load fails if it finds no
+    usable sale. A task reads about ``range_bytes`` at a time, which never changes a result.
     """
 
     date_formats: Sequence[str] = ISO_DATES
     lenient: bool = False
-    whole_file_bytes: int = 16 * 2**20
+    time_formats: Sequence[str] = WHOLE_SECONDS
+    require_sales: bool = False
+    range_bytes: int = 2 * 2**20
+    max_record_bytes: int = 128 * 2**20
+
+    def __post_init__(self) -> None:
+        if not 0 < self.range_bytes <= self.max_record_bytes:
+            raise ValueError("range_bytes must be positive and at most max_record_bytes")
+        for date_format in self.date_formats:
+            timestamp_pattern(date_format, self.time_formats)
 
 
 STRICT = LoadRules()
 
 
+class UnusableInput(ValueError):
+    """The input holds no sale to work with. ``status`` says why in one word."""
+
+    def __init__(
+        self, status: str = NO_VALID_ROWS, reason: str = "No sale has both a date and a card"
+    ) -> None:
+        super().__init__(f"Unusable input ({status}). {reason}")
+        self.status = status
+
+
 class ExportLoad(NamedTuple):
     """The sales of the accepted files, and a report with one row for every file."""
 
@@ -70,11 +88,14 @@ def load_exports(
     """Parse every export once, and load the rows with date and card of those that are accepted.
 
     ``quarantine_dir`` receives the tables ``rejected_files``, with the reason for each, and
-    ``bad_values``, with each one's file, record, column and raw text.
+    ``bad_values``, with each one's file, record, column and raw text. A load that raises
+    ``UnusableInput`` leaves these alone, and writes its own under ``failed_load`` in there.
     """
-    with tuned(spark, SMALL_FILE_SETTINGS):
-        records = materialize(_checked_records(spark, exports, rules), "export-records")
+    records = materialize(_checked_records(spark, exports, rules), "export-records")
     report = _report(records, rules)
+    fails = rules.require_sales and report.where("loaded_records > 0").isEmpty()
+    if fails:
+        quarantine_dir += "/failed_load"
     bad_values = malformed_values(records.where("is_bad"), ["file_id", "file_name", "record"])
     rejected, _ = run_together(
         spark,
@@ -84,7 +105,12 @@ def load_exports(
         ],
     )
     if example := rejected.first():
-        log.warning("Rejected %s: %s. See %s", example.file_name, example.reason, quarantine_dir)
+        complaint = f"Rejected {example.file_name}: {example.reason}. See {quarantine_dir}"
+        if fails:
+            raise UnusableInput(example.status, complaint)
+        log.warning(complaint)
+    elif fails:
+        raise UnusableInput()
     sales = records.where(has_date_and_card()).join(rejected, "file_id", "left_anti")
     return ExportLoad(sales.select("file_id", *SALE_COLUMNS), report.drop("missing_columns"))
 
@@ -114,31 +140,16 @@ def load_leniently(
     return LenientLoad(sales, dropped_rows)
 
 
-def _pieces_of_rows(files: DataFrame, whole_file_bytes: int) -> DataFrame:
-    is_large = F.octet_length("content") > whole_file_bytes
-    if not files.where(is_large).count():
-        return export_records.pieces_of_files(files)
-    small, large = (export_records.pieces_of_files(files.where(c)) for c in (~is_large, is_large))
-    return small.union(export_records.spread_pieces(large))
-
-
-def _pieces_at(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
-    pieces = export_records.pieces_of_files(read_export_files(spark, path, whole_file_bytes))
-    if has_large_files(spark, path, whole_file_bytes):
-        chunks = read_export_chunks(spark, path, whole_file_bytes)
-        pieces = pieces.union(export_records.pieces_of_chunks(chunks))
-    return pieces
-
-
 def _checked_records(spark: SparkSession, exports: Exports, rules: LoadRules) -> DataFrame:
     """Typed records. Only those with a bad value keep their text, for the quarantine."""
-    if isinstance(exports, DataFrame):
-        pieces = _pieces_of_rows(exports, rules.whole_file_bytes)
-    else:
-        pieces = _pieces_at(spark, exports, rules.whole_file_bytes)
+    if isinstance(exports, str):
+        exports = list_export_files(spark, exports)
+    elif "content" in exports.columns:
+        exports = spool_exports(exports)
+    pieces = read_pieces(exports, rules.range_bytes, rules.max_record_bytes)
     raw = export_records.raw_records(pieces)
     record, is_bad = F.col("record"), F.size("malformed") > 0
-    return type_sale_fields(raw, rules.date_formats).withColumns(
+    return type_sale_fields(raw, rules.date_formats, rules.time_formats).withColumns(
         {"is_record": record.isNotNull(), "is_bad": is_bad, "record": F.when(is_bad, record)}
     )
 
@@ -153,15 +164,19 @@ def _report(records: DataFrame, rules: LoadRules) -> DataFrame:
     accepted = readable if rules.lenient else readable & (counts["bad_records"] == 0)
     status = F.when(accepted, ACCEPTED).when(readable, BAD_VALUES).otherwise(MISSING_COLUMNS)
     return records.groupBy("file_id", "file_name", "missing_columns").agg(
-        status.alias("status"),
+        F.coalesce(F.max("fault"), status).alias("status"),
         *(F.when(readable, count).alias(name) for name, count in counts.items()),
         F.when(accepted, F.count_if(has_date_and_card())).otherwise(0).alias("loaded_records"),
     )
 
 
 def _rejections(report: DataFrame) -> DataFrame:
-    reason = F.when(
-        F.col("status") == BAD_VALUES, F.format_string("Bad records: %d", "bad_records")
-    ).otherwise(F.format_string("Missing columns: %s", "missing_columns"))
-    rejected = report.where(F.col("status") != ACCEPTED)
+    status = F.col("status")
+    reason = (
+        F.when(status == UNCLOSED_QUOTE, "A quoted field is never closed")
+        .when(status == OVERSIZED_RECORD, "A record is too long")
+        .when(status == BAD_VALUES, F.format_string("Bad records: %d", "bad_records"))
+        .otherwise(F.format_string("Missing columns: %s", "missing_columns"))
+    )
+    rejected = report.where(status != ACCEPTED)
     return rejected.select("file_id", "file_name", "status", reason.alias("reason"))

@@ -16,7 +16,6 @@ from lapsewise.operators.campaigns import with_risk
 from lapsewise.operators.evaluation import evaluate
 from lapsewise.schema import CUSTOMER, LABEL, MODEL_COLUMNS, PROBABILITY
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import read_table, save_table, table_path
 
 
 def train_and_save(
@@ -26,8 +25,7 @@ def train_and_save(
     profile = materialize(profile.select(*MODEL_COLUMNS), "profile")
     dataset = encoding.encode(profile, encoding.learn_features(profile))
     model, holdout = fit_with_holdout(dataset.without(settings.ignore_features), settings)
-    save_model(model, encoding.count_levels(profile), model_dir)
-    save_table(profile.select(CUSTOMER), table_path(model_dir, "known_customers"))
+    save_model(model, encoding.count_levels(profile), profile, model_dir)
     save_metrics(evaluate(holdout_scores(model, holdout)), model_dir)
     return model
 
@@ -39,9 +37,8 @@ def score_with_saved(
 
     They flag the customers who are new since training, or whose sex or region is.
     """
-    spark = profile.sparkSession
-    model, levels = load_model(spark, model_dir)
-    known = read_table(spark, model_dir, "known_customers").withColumn("known", F.lit(True))
+    model, levels, customers = load_model(profile.sparkSession, model_dir)
+    known = customers.withColumn("known", F.lit(True))
     scored = with_risk(model.score(model.encode(profile.join(known, CUSTOMER, "left"))), cuts)
     return save_predictions(
         scored.select(

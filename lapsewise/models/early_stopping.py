@@ -72,6 +72,8 @@ class EarlyStoppedTrees(Learner):
     depth: int = 6
     bins: int = 64
     min_leaf_rows: int = 10
+    min_gain: float = 0.0
+    partitions: int | None = None
     test_fraction: float = TEST_FRACTION
 
     def fit(self, training: Dataset, seed: int = SEED) -> TreeModel:
@@ -87,7 +89,7 @@ class EarlyStoppedTrees(Learner):
         """Split off the holdout and add trees up to the stopping point, and not one beyond it."""
         customers = sum(require_classes(dataset.rows).values())
         split = assign_split(dataset.rows.select(CUSTOMER, LABEL, INPUTS), self.test_fraction, seed)
-        rows = mllib.lay_out(split, customers).drop(CUSTOMER)
+        rows = mllib.lay_out(split, customers, self.partitions).drop(CUSTOMER)
         sizes = require_classes(rows.where(F.col("split") == TRAIN))
         train_rows = sum(sizes.values())
         growth = Growth(train_rows, customers - train_rows, math.log(sizes[1] / sizes[0]))
@@ -123,7 +125,7 @@ class EarlyStoppedTrees(Learner):
             maxDepth=self.depth,
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=mllib.MIN_GAIN,
+            minInfoGain=self.min_gain,
             seed=seed,
         ).fit(steps)
 

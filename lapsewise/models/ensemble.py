@@ -6,15 +6,16 @@ for all of them. Customers never move: the trees are broadcast to where the cust
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lapsewise.execution import collect_at_most
 from lapsewise.functions.numeric import sigmoid
 from lapsewise.models import kernels
 from lapsewise.operators.encoding import INPUTS, Feature, encode
@@ -27,8 +28,9 @@ FOREST = "forest"
 ATTRIBUTIONS = "attributions"
 """The array column that holds a row's Shapley values, in the order of the feature list."""
 
-# About 100 MB. A larger model is applied in several passes, each with a share of its trees.
-MAX_BROADCAST_NODES = 2_000_000
+# About 50 MB. A larger model is applied in passes, with one share of its trees in memory at a time.
+MAX_BROADCAST_NODES = 1_000_000
+MAX_TREES = 1_000_000
 
 Shipment = Broadcast[kernels.Trees]
 
@@ -74,17 +76,17 @@ class TreeModel:
     @property
     def base_value(self) -> float:
         """The model's output when no feature is known."""
-        return sum(s.value["expected"].sum().item() for s in self._shipments) / self._divisor
+        return sum(tree.expected for tree in self._trees) / self._divisor
 
     def staged_losses(self, rows: DataFrame) -> DataFrame:
         """Mean ``log_loss`` and ``mean_probability`` of labelled rows after each boosted tree."""
         rows = rows.select(INPUTS, LABEL, F.lit(0.0).alias("margin"))
-        sums = rows.mapInArrow(_loss_sums(self._shipments[0]), _LOSS_SUMS)
-        for earlier, shipment in zip(self._shipments, self._shipments[1:]):
-            advanced = rows.withColumn("margin", F.col("margin") + _leaf_sum(earlier))
-            rows = materialize(advanced, "margins")
-            sums = sums.union(rows.mapInArrow(_loss_sums(shipment), _LOSS_SUMS))
-        return sums.groupBy("tree_no").agg(
+        sums = []
+        for shipment in self._shipments():
+            sums.append(self._settled(rows.mapInArrow(_loss_sums(shipment), _LOSS_SUMS)))
+            rows = self._settled(rows.withColumn("margin", F.col("margin") + _leaf_sum(shipment)))
+        by_tree = reduce(DataFrame.union, sums).groupBy("tree_no")
+        return by_tree.agg(
             F.sum("customers").alias("customers"),
             (F.sum("loss") / F.sum("customers")).alias("log_loss"),
             (F.sum("probability") / F.sum("customers")).alias("mean_probability"),
@@ -92,26 +94,58 @@ class TreeModel:
 
     @property
     def _divisor(self) -> int:
-        return 1 if self.kind == BOOSTED else sum(s.value["roots"].size for s in self._shipments)
+        return 1 if self.kind == BOOSTED else len(self._trees)
 
     @cached_property
-    def _shipments(self) -> list[Shipment]:
-        return list(self._ship(self.nodes.drop("model", "gain")))
-
-    def _ship(self, nodes: DataFrame) -> Iterator[Shipment]:
-        """Broadcast the trees in their order, halving them until each share is within the bound."""
-        table = nodes.limit(self.max_broadcast_nodes + 1).toArrow()
-        if not table:
+    def _trees(self) -> list[Row]:
+        """Each tree's number, its count of ``nodes`` and its ``expected`` output, in order."""
+        leaf_mass = F.sum(F.when(F.col("left_no") < 0, F.col("leaf_value") * F.col("cover")))
+        root_cover = F.max(F.when(F.col("node_no") == 0, F.col("cover")))
+        trees = self.nodes.groupBy("tree_no").agg(
+            F.count("*").alias("nodes"), (leaf_mass / root_cover).alias("expected")
+        )
+        if not (found := sorted(collect_at_most(trees, MAX_TREES, "trees"))):
             raise ValueError(f"The {self.kind} model has no trees")
-        if len(table) <= self.max_broadcast_nodes:
-            yield nodes.sparkSession.sparkContext.broadcast(_as_arrays(table, self.features))
+        return found
+
+    @cached_property
+    def _shares(self) -> list[list[int]]:
+        """The tree numbers, in runs that each stay within the bound on a broadcast."""
+        shares, room, bound = [], 0, self.max_broadcast_nodes
+        for tree in self._trees:
+            if tree.nodes > bound:
+                raise ValueError(f"Tree {tree.tree_no} alone has over {bound} nodes")
+            if tree.nodes > room:
+                shares.append([])
+                room = bound
+            shares[-1].append(tree.tree_no)
+            room -= tree.nodes
+        return shares
+
+    @cached_property
+    def _only_shipment(self) -> Shipment:
+        return self._ship(*self._shares)
+
+    def _shipments(self) -> Iterator[Shipment]:
+        """Each share's broadcast in turn. Of several, each is destroyed before the next is made."""
+        if len(self._shares) == 1:
+            yield self._only_shipment
             return
-        first, last = nodes.agg(F.min("tree_no"), F.max("tree_no")).first()
-        if first == last:
-            raise ValueError(f"Tree {first} alone has over {self.max_broadcast_nodes} nodes")
-        in_first_half = F.col("tree_no") <= (first + last) // 2
-        yield from self._ship(nodes.where(in_first_half))
-        yield from self._ship(nodes.where(~in_first_half))
+        for share in self._shares:
+            shipment = self._ship(share)
+            try:
+                yield shipment
+            finally:
+                shipment.destroy()
+
+    def _ship(self, share: list[int]) -> Shipment:
+        nodes = self.nodes.where(F.col("tree_no").between(share[0], share[-1]))
+        trees = _as_arrays(nodes.drop("model", "gain").toArrow(), self.features)
+        return nodes.sparkSession.sparkContext.broadcast(trees)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """Rows that depend on the current shipment, computed now if that is to be destroyed."""
+        return rows if len(self._shares) == 1 else materialize(rows, "tree-sums")
 
     def _sum_over_trees(
         self,
@@ -120,10 +154,9 @@ class TreeModel:
         term: Callable[[Shipment], Column],
         add: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        first, *others = self._shipments
-        rows = rows.withColumn(name, term(first))
-        for shipment in others:
-            rows = materialize(rows, "tree-sums").withColumn(name, add(F.col(name), term(shipment)))
+        for share_no, shipment in enumerate(self._shipments()):
+            total = add(F.col(name), term(shipment)) if share_no else term(shipment)
+            rows = self._settled(rows.withColumn(name, total))
         return rows
 
 
@@ -154,7 +187,6 @@ def _as_arrays(nodes: pa.Table, features: Sequence[Feature]) -> kernels.Trees:
         "cover": cover,
         "roots": roots,
         "tree_no": tree_no[roots],
-        "expected": np.add.reduceat(value * cover * is_leaf, roots) / cover[roots],
     }
 
 

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from lapsewise.execution import collect_at_most, run_together
 from lapsewise.models.ensemble import TreeModel
 from lapsewise.operators.encoding import MAX_FEATURES, Feature, Levels, collect_levels
-from lapsewise.schema import CATEGORICAL_FEATURES
+from lapsewise.schema import CATEGORICAL_FEATURES, CUSTOMER
 from lapsewise.sources.tables import read_table, save_table, table_path
+from lapsewise.sources.versions import Published
 
 
 class SavedModel(NamedTuple):
-    """A model with all the category levels of its training customers, baselines included."""
+    """A model with its training customers and all their category levels, baselines included."""
 
     model: TreeModel
     levels: Levels
+    customers: DataFrame
 
 
 def read_features(spark: SparkSession, folder: str) -> list[Feature]:
@@ -48,22 +50,29 @@ def feature_table(spark: SparkSession, features: Sequence[Feature]) -> DataFrame
     return spark.createDataFrame(pa.table(columns))
 
 
-def save_model(model: TreeModel, level_counts: DataFrame, folder: str) -> None:
-    """Write a model with the levels that it was trained on, replacing an earlier one."""
-    spark = level_counts.sparkSession
+def save_model(model: TreeModel, levels: DataFrame, customers: DataFrame, folder: str) -> None:
+    """Publish a model with the levels and customers that it was trained on.
+
+    An earlier model stays current, and whole, until all of the new one is written.
+    """
+    spark = levels.sparkSession
     tables = {
         "tree_nodes": model.nodes,
         "model_features": feature_table(spark, model.features).coalesce(1),
-        "category_levels": level_counts,
+        "category_levels": levels,
+        "known_customers": customers.select(CUSTOMER),
     }
-    run_together(
-        spark,
-        (partial(save_table, rows, table_path(folder, name)) for name, rows in tables.items()),
-    )
+    with Published(spark, folder).next_version() as version:
+        run_together(
+            spark,
+            (partial(save_table, rows, table_path(version, name)) for name, rows in tables.items()),
+        )
 
 
 def load_model(spark: SparkSession, folder: str) -> SavedModel:
-    """Read what ``save_model`` wrote."""
-    kind = read_table(spark, folder, "tree_nodes").first().model
-    levels = collect_levels(read_table(spark, folder, "category_levels"))
-    return SavedModel(read_model(spark, folder, kind), levels)
+    """Read the model that ``save_model`` published last."""
+    version = Published(spark, folder).current()
+    kind = read_table(spark, version, "tree_nodes").first().model
+    levels = collect_levels(read_table(spark, version, "category_levels"))
+    customers = read_table(spark, version, "known_customers")
+    return SavedModel(read_model(spark, version, kind), levels, customers)

@@ -28,16 +28,21 @@ def calibration_bins(scored: DataFrame, by: Sequence[str], bins: int = SCORE_BIN
     """Mean score, churn rate, Brier score and log-loss in score bins of equal width."""
     score, label = F.col("score"), F.col(LABEL)
     cuts_reached = sum((score >= cut / bins).cast("int") for cut in range(1, bins))
-    likelihood = F.when(label == 1, score).otherwise(1 - score)
     return scored.groupBy(*by, F.lit(cuts_reached).alias("bin")).agg(
         F.count("*").alias("scored_rows"),
         F.avg(score).alias("mean_score"),
         F.avg(label).alias("churn_rate"),
         F.avg((score - label) ** 2).alias("brier"),
-        F.avg(-F.log(F.greatest(likelihood, F.lit(LOWEST_LIKELIHOOD)))).alias("log_loss"),
+        mean_log_loss(score).alias("log_loss"),
     )
 
 
+def mean_log_loss(score: Column) -> Column:
+    """Aggregate over labelled rows. A sure but wrong forecast costs much, though not infinitely."""
+    likelihood = F.when(F.col(LABEL) == 1, score).otherwise(1 - score)
+    return F.avg(-F.log(F.greatest(likelihood, F.lit(LOWEST_LIKELIHOOD))))
+
+
 def recalibrate(scored: DataFrame) -> DataFrame:
     """For each ``run_id``, the line in the scores' log-odds that minimises the log-loss.
 

@@ -1,11 +1,10 @@
 """From the bytes of CSV exports to records whose fields are found by header name.
 
-Exports pass through here as *pieces*: rows of ``file_id``, ``file_name``, the file's ``header``
-record and an array of data ``records``. An ordinary file is one piece. A large one is many, so
-that no task has to hold it whole.
+Exports arrive here as the *pieces* of ``sources.export_pieces``. An ordinary file is one piece. A
+large one is many, so that no task has to hold it whole.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions import csv_text
@@ -14,7 +13,6 @@ from lapsewise.schema import SALE_FIELDS
 from lapsewise.sources.scratch import materialize
 
 REQUIRED_HEADERS = sorted(field.header for field in SALE_FIELDS)
-RECORDS_PER_PIECE = 1000
 
 
 def detect_encodings(files: DataFrame) -> DataFrame:
@@ -72,81 +70,24 @@ def find_resent(files: DataFrame) -> DataFrame:
     return copies.where(F.col("file_id") != F.col("first_file_id"))
 
 
-def pieces_of_files(files: DataFrame) -> DataFrame:
-    """One piece for each file that is given whole as ``content``."""
-    records = csv_text.split_records(csv_text.decode_file(F.col("content")))
-    return files.withColumn("all_records", records).select(
-        "file_id",
-        "file_name",
-        F.get("all_records", 0).alias("header"),
-        F.slice("all_records", 2, F.size("all_records")).alias("records"),
-    )
-
-
-def spread_pieces(pieces: DataFrame) -> DataFrame:
-    """Cut long pieces into short ones and deal them out, so that many tasks type their records."""
-    last_start = F.greatest(F.size("records"), F.lit(1))
-    starts = F.sequence(F.lit(1), last_start, F.lit(RECORDS_PER_PIECE))
-    cut = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_PIECE))
-    return (
-        pieces.select("file_id", "file_name", "header", F.posexplode(cut).alias("part", "records"))
-        .repartition("file_id", "part")
-        .drop("part")
-    )
-
-
-def pieces_of_chunks(chunks: DataFrame) -> DataFrame:
-    """The pieces of files that are given as runs of lines, placed by ``block`` and ``chunk_no``.
-
-    A run that starts inside a quoted field is joined to the run before it. Only such runs are
-    regrouped; what a file's runs need to know of each other is worked out on one small row each.
-    """
-    place = F.struct("block", "chunk_no").alias("place")
-    chunks = materialize(chunks.select("file_id", "file_name", place, "content"), "export-chunks")
-    planned = look_up(chunks, _plan_pieces(chunks), ["file_id", "place"])
-
-    keys = ["file_id", "file_name", "utf8", "piece"]
-    in_order = F.sort_array(F.collect_list(F.struct("place", "content")))["content"]
-    rejoined = (
-        planned.where("shares_piece")
-        .groupBy(*keys)
-        .agg(F.array_join(in_order.cast("array<string>"), "").cast("binary").alias("content"))
-    )
-    pieces = planned.where(~F.col("shares_piece")).select(*keys, "content").unionByName(rejoined)
-    pieces = pieces.withColumn("text", csv_text.decode(F.col("content"), F.col("utf8")))
-
-    record = csv_text.first_record(F.col("text"))
-    opening = F.min(F.when(record.isNotNull(), F.struct("piece", record.alias("record"))))
-    openings = pieces.groupBy("file_id").agg(opening.alias("opening"))
-    first_data_record = F.when(F.col("piece") == F.col("opening.piece"), 2).otherwise(1)
-    return (
-        look_up(pieces, openings, "file_id")
-        .withColumn("all_records", csv_text.split_records(F.col("text")))
-        .select(
-            "file_id",
-            "file_name",
-            F.col("opening.record").alias("header"),
-            F.slice("all_records", first_data_record, F.size("all_records")).alias("records"),
-        )
-    )
-
-
 def raw_records(pieces: DataFrame) -> DataFrame:
     """One row for each ``record``, with the text of the ten sale fields under their column names.
 
-    A piece without records, or whose file has ``missing_columns``, gives one row with a null
-    ``record``, so that every file can still be accounted for.
+    A piece without records, or whose file has a ``fault`` or ``missing_columns``, gives one row
+    with a null ``record``, so that every file can still be accounted for.
     """
     names = F.col("names")
     positions = {
         f"{field.name}_at": (F.array_position(names, field.header) - 1).cast("int")
         for field in SALE_FIELDS
     }
-    laid_out = pieces.withColumn(
-        "names", F.transform(_header_fields(F.col("header")), csv_text.tidy_header)
-    ).withColumns({"missing_columns": F.array_join(_missing_headers(names), ","), **positions})
+    laid_out = (
+        _split_pieces(pieces)
+        .withColumn("names", F.transform(_header_fields(F.col("header")), csv_text.tidy_header))
+        .withColumns({"missing_columns": F.array_join(_missing_headers(names), ","), **positions})
+    )
 
-    file_columns = ["file_id", "file_name", "missing_columns"]
+    file_columns = ["file_id", "file_name", "fault", "missing_columns"]
     readable = F.when(F.col("missing_columns") == "", F.col("records"))
     return (
         laid_out.select(*file_columns, *positions, F.explode_outer(readable).alias("record"))
@@ -159,43 +100,22 @@ def raw_records(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _split_pieces(pieces: DataFrame) -> DataFrame:
+    """Decode each piece into its file's ``header`` and its own data ``records``."""
+    header, utf8 = F.col("header"), F.col("utf8")
+    lines = csv_text.split_records(csv_text.decode(F.col("content"), utf8))
+    given_header = csv_text.first_record(csv_text.decode(header, utf8))
+    return pieces.withColumn("lines", lines).withColumns(
+        {
+            "header": F.coalesce(given_header, F.get("lines", 0)),
+            "records": F.slice("lines", F.when(header.isNull(), 2).otherwise(1), F.size("lines")),
+        }
+    )
+
+
 def _header_fields(header: Column) -> Column:
     return F.coalesce(csv_text.split_fields(header), F.array())
 
 
 def _missing_headers(names: Column) -> Column:
     return F.array_except(F.lit(REQUIRED_HEADERS), names)
-
-
-def _plan_pieces(chunks: DataFrame) -> DataFrame:
-    """For each run of lines: its file's encoding, and the place of the run that starts its piece.
-
-    Each run is tried both as if it began outside and inside quotes. If both tries end alike, the
-    run settles the state. Otherwise it keeps or flips it. So the state after any run is that of
-    the last settling run, flipped as often as the runs since have flipped it.
-    """
-    text = F.decode("content", csv_text.LATIN_1)
-    probed = chunks.select(
-        "file_id",
-        "place",
-        csv_text.is_utf8(F.col("content")).alias("utf8"),
-        csv_text.ends_inside_quotes(text).alias("opens"),
-        csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)).alias("stays_open"),
-    )
-    in_file = Window.partitionBy("file_id")
-    so_far = in_file.orderBy("place")
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-    settled = F.when(opens == stays_open, opens.cast("int") - flips)
-    state = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0)) + flips
-    return (
-        probed.withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
-        .withColumn("ends_open", state.bitwiseAND(1) == 1)
-        .withColumn("starts_open", F.lag("ends_open", default=False).over(so_far))
-        .select(
-            "file_id",
-            "place",
-            F.bool_and("utf8").over(in_file).alias("utf8"),
-            F.max(F.when(~F.col("starts_open"), F.col("place"))).over(so_far).alias("piece"),
-            (F.col("starts_open") | F.col("ends_open")).alias("shares_piece"),
-        )
-    )

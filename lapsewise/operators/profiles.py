@@ -42,15 +42,10 @@ def features_as_of(
 
 
 def finish_last_seen_profile(
-    summaries: DataFrame,
-    spend: DataFrame,
-    reference_ts: Column,
-    churn_days: int = CHURN_DAYS,
-    recent_days: int = RECENT_DAYS,
+    summaries: DataFrame, reference_ts: Column, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
-    """The last-seen profile from merged summaries and the spend in the recent window."""
-    recent = _recent_spend_by_customer(spend, reference_ts, recent_days)
-    customers = summaries.join(recent, CUSTOMER, "left").withColumns(
+    """The last-seen profile from one merged summary per customer, with its ``recent_spend``."""
+    customers = summaries.withColumns(
         {f"top_{habit}": value for habit, value in _last_habits().items()}
     )
     profile = _labelled(_derive_features(customers, reference_ts), churn_days)

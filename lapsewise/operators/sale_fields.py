@@ -26,15 +26,18 @@ def name_by_header(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return numbered.select(*(numbered[at] for at in positions)).toDF(*keep, *SALE_COLUMNS)
 
 
-def type_sale_fields(raw: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+def type_sale_fields(
+    raw: DataFrame, date_formats: Sequence[str], time_formats: Sequence[str] = parsing.WHOLE_SECONDS
+) -> DataFrame:
     """Give the ten text fields their types. Missing and malformed values both become null.
 
     The added array ``malformed`` lists the latter, each as its ``column_name`` and ``raw_value``.
     """
+    parsed = {field.name: _parse(field, date_formats, time_formats) for field in _PARSED_FIELDS}
     typed = (
         raw.withColumns({name: parsing.null_if_missing(F.col(name)) for name in SALE_COLUMNS})
         .withColumns({f"raw_{field.name}": F.col(field.name) for field in _PARSED_FIELDS})
-        .withColumns({field.name: _parse(field, date_formats) for field in _PARSED_FIELDS})
+        .withColumns(parsed)
     )
     faults = [
         F.when(
@@ -70,8 +73,8 @@ def classify_dates(raw: DataFrame, keys: Sequence[str], date_formats: Sequence[s
     )
 
 
-def _parse(field: SaleField, date_formats: Sequence[str]) -> Column:
+def _parse(field: SaleField, date_formats: Sequence[str], time_formats: Sequence[str]) -> Column:
     text = F.col(field.name)
     if field.type == "timestamp_ntz":
-        return parsing.parse_timestamp(text, date_formats)
+        return parsing.parse_timestamp(text, date_formats, time_formats)
     return parsing.parse_amount(text) if field.type == MONEY else parsing.parse_number(text)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.defaults import RECENT_DAYS
 from lapsewise.functions.aggregates import latest_sighting, total, total_if
 from lapsewise.functions.churn import is_recent
+from lapsewise.functions.dates import days
 from lapsewise.operators.cleaning import reference_time
 from lapsewise.schema import CUSTOMER, MONEY_TOTAL
 
@@ -94,13 +95,35 @@ def visits(sales: DataFrame) -> DataFrame:
     )
 
 
-def spend_in_window(sales: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
-    """The dated amounts that may still count as recent spend. This is also their merge.
+def dated_spend(sales: DataFrame, reference_ts: Column) -> DataFrame:
+    """The net spend inside the recent window, summed by customer and time and sorted by day.
 
     The reference time only moves forward, so what has left the window never comes back into it.
     """
-    in_window = is_recent(F.col("sale_ts"), reference_time(sales), recent_days)
-    return sales.where(in_window).select(CUSTOMER, "sale_ts", "net_amount")
+    return (
+        sales.where(is_recent(F.col("sale_ts"), reference_ts, RECENT_DAYS))
+        .groupBy(CUSTOMER, "sale_ts")
+        .agg(total("net_amount").cast(MONEY_TOTAL).alias("net_amount"))
+        .withColumn("sale_day", F.col("sale_ts").cast("date"))
+        .sortWithinPartitions("sale_day")
+    )
+
+
+def expired_spend(spend: DataFrame, earlier_ts: Column, reference_ts: Column) -> DataFrame:
+    """The ``dated_spend`` that leaves the window when the reference time moves on, negated.
+
+    With constant times, the filter on the day lets the scan skip all other days.
+    """
+    was, now = (time - days(RECENT_DAYS) for time in (earlier_ts, reference_ts))
+    on_those_days = spend.where(F.col("sale_day").between(was.cast("date"), now.cast("date")))
+    leaving = on_those_days.where((F.col("sale_ts") > was) & (F.col("sale_ts") <= now))
+    return leaving.select(CUSTOMER, (-F.col("net_amount")).alias("recent_spend"))
+
+
+def merge_recent_spend(changes: DataFrame) -> DataFrame:
+    """Add up changes of ``recent_spend``. A customer left without any has no row."""
+    recent = F.sum("recent_spend").cast(MONEY_TOTAL).alias("recent_spend")
+    return changes.groupBy(CUSTOMER).agg(recent).where("recent_spend != 0")
 
 
 def region_counts(sales: DataFrame) -> DataFrame:

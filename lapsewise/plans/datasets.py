@@ -3,20 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.functions.parsing import TIME_FORMATS
 from lapsewise.jobs import prepare
+from lapsewise.jobs.load import LoadRules, UnusableInput
 from lapsewise.models.storage import read_features
 from lapsewise.operators import encoding, sampling
-from lapsewise.operators.batching import number_batches
+from lapsewise.operators.batching import batch_numbers, filed_by, number_batches
 from lapsewise.operators.feature_checks import audit_label_leak, estimate_quantiles
 from lapsewise.operators.labels import label_customers
 from lapsewise.operators.point_in_time import rows_at_cutoffs
 from lapsewise.plans.inputs import history_profile, output_folder, valid_history
-from lapsewise.schema import CUSTOMER, LABEL, MODEL_COLUMNS
-from lapsewise.sources.scratch import materialize
+from lapsewise.schema import CUSTOMER, LABEL, MODEL_COLUMNS, MONEY_TOTAL
+from lapsewise.sources.scratch import materialize, scratch_space
 from lapsewise.sources.tables import read_table, save_table, table_path
 
 BATCHES = 4
 ROUND_TRIP_CHURN_DAYS = 180
+GUARDED = LoadRules(time_formats=tuple(TIME_FORMATS), require_sales=True)
+
+_GUARDED_RUNS = (
+    "file_id bigint, status string, source_file_id bigint, customers bigint, "
+    "churned_customers bigint, purchase_days bigint, net_total double, reference_ts timestamp_ntz"
+)
 
 
 def prepare_datasets(
@@ -27,6 +35,30 @@ def prepare_datasets(
     return prepare.prepare_exports(spark, files, output_folder(spark, output_dir))
 
 
+def prepare_guarded_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Prepares from each uploaded export in turn, into one folder, with all time formats declared.
+
+    Each run's row says whether it published or why it failed, and sums up the profile that the
+    folder holds afterwards. A failed run leaves that of the run before.
+    """
+    output_dir = output_folder(spark, output_dir)
+    blocks = filed_by(read_table(spark, data_dir, "large_export_blocks"), "file_id")
+    runs, source = [], None
+    for file_id in batch_numbers(blocks, "file_id"):
+        export = blocks.where(F.col("file_id") == file_id)
+        try:
+            with scratch_space(spark):
+                prepare.prepare_exports(spark, export, output_dir, rules=GUARDED)
+            status, source = "published", file_id
+        except UnusableInput as failure:
+            status = failure.status
+        figures = {} if source is None else _saved_profile_figures(spark, output_dir)
+        runs.append({"file_id": file_id, "status": status, "source_file_id": source, **figures})
+    return spark.createDataFrame(runs, _GUARDED_RUNS)
+
+
 def prepare_in_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -110,5 +142,16 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_quantiles(history_profile(spark, data_dir))
 
 
+def _saved_profile_figures(spark: SparkSession, output_dir: str) -> dict:
+    totals = prepare.read_profile(spark, f"{output_dir}/{prepare.PROFILE_FILES}").agg(
+        F.count("*").alias("customers"),
+        F.sum(LABEL).alias("churned_customers"),
+        F.sum("purchase_days").alias("purchase_days"),
+        F.sum(F.col("net_total").cast(MONEY_TOTAL)).cast("double").alias("net_total"),
+        F.max("last_purchase_ts").alias("reference_ts"),
+    )
+    return totals.first().asDict()
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(label_customers(valid_history(spark, data_dir)), "labels")

@@ -52,6 +52,16 @@ def load_clean_exports(
     return save_table(load.sales, f"{output_dir}/sales")
 
 
+def load_large_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Loads the exports that were uploaded in blocks into a typed sales table, with many tasks."""
+    output_dir = output_folder(spark, output_dir)
+    blocks = read_table(spark, data_dir, "large_export_blocks")
+    load = load_exports(spark, blocks, f"{output_dir}/quarantine")
+    return save_table(load.sales, f"{output_dir}/sales")
+
+
 def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's date, parsed in whichever format its store uses, or why it was not."""
     raw = name_by_header(read_table(spark, data_dir, "raw_sale_rows"), keep=["line_no"])

@@ -1,84 +1,107 @@
-"""Folders of CSV exports, as rows of ``file_id``, ``file_name`` and ``content``.
+"""Where the bytes of CSV exports lie, whether they come as a folder, a stream or a table.
+
+Every source gives rows of ``file_id``, ``file_name`` and an extent (``uri``, ``start``,
+``length``). An export is its extents in the order of ``place``.
 
 A file named ``file-id-<number>.csv`` has that number as its id. Any other file is identified by a
-hash of its whole path, since a glob may match files of one name in several folders.
+hash of its whole path, since a folder may hold files of one name in several subfolders.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
+from lapsewise.execution import spread
 from lapsewise.sources.filesystem import SharedPath
+from lapsewise.sources.raw_files import RawFiles
+from lapsewise.sources.scratch import scratch_path
 
-# Exports are mostly a few kB. By default Spark would give a task only 32 of them, and would list
-# a micro-batch with one task for each file.
-SMALL_FILE_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "8k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
-}
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_CHUNKS = "file_path string, block bigint, chunk_no bigint, content binary"
 _NUMBERED_NAME = r"\Afile-id-(0|-?[1-9][0-9]*)\.csv\z"
+# Markers, checksums and unfinished uploads. A hidden file that ends in .csv is an export.
+_NOT_AN_EXPORT = r"(?is)\A[._](?!.*\.csv\z)|\._COPYING_\z"
+_FROM_FIRST_WILDCARD = re.compile(r"[^/]*[*?[].*|\Z")
+_LISTING = pa.schema({"uri": pa.string(), "length": pa.int64(), "depth": pa.int32()})
+_LISTING_BATCH_ROWS = 10_000
 
 
-def read_export_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
-    """One row for each file of at most ``max_bytes``."""
-    files = _binary_files(spark, path).where(F.col("length") <= max_bytes)
-    return files.select(*_identity(), "content").union(empty_export_files(spark, path))
-
-
-def empty_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files without a single byte. Spark lists them, but none of its readers returns them."""
-    files = _binary_files(spark, path)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = uris.select(*_identity("uri")).join(files.select(*_identity()), "file_id", "left_anti")
-    return empty.withColumn("content", F.lit(b""))
+def list_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The exports at or under a path, which may hold the wildcards ``*``, ``?`` and ``[]``.
 
+    Empty, hidden and nested files are included. Tasks do the listing and share out the subfolders.
+    """
+    wildcards = _FROM_FIRST_WILDCARD.search(path)
+    top = SharedPath(spark, path[: wildcards.start()] or ".")
+    if not top.exists():
+        raise FileNotFoundError(f"There are no exports at {path}")
+    patterns = [pattern for pattern in wildcards[0].split("/") if pattern]
+    listing = spark.range(0, 1, numPartitions=1).select(
+        F.lit(top.uri()).alias("uri"),
+        F.lit(None).cast("bigint").alias("length"),
+        F.lit(0).alias("depth"),
+    )
+    listing = spread(_open_folders(listing, patterns, max_depth=1), "uri")
+    return _as_exports(_open_folders(listing, patterns))
 
-def has_large_files(spark: SparkSession, path: str, above_bytes: int) -> bool:
-    """Whether any file is larger than ``above_bytes``. No file is opened to find out."""
-    files = _binary_files(spark, path)
-    return not files.where(F.col("_metadata.file_size") > above_bytes).isEmpty()
 
+def stream_export_files(reader: DataStreamReader, inbox: str) -> DataFrame:
+    """A stream of the exports that arrive under the folder. It opens none of them."""
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.load(inbox, "binaryFile", layout, recursiveFileLookup=True)
+    return _as_exports(files.select(F.col("_metadata.file_path").alias("uri"), "length"))
 
-def read_export_chunks(spark: SparkSession, path: str, above_bytes: int) -> DataFrame:
-    """The files larger than ``above_bytes``, read by many tasks as runs of whole lines.
 
-    Each row holds one run as ``content``. ``block`` and ``chunk_no`` give its place in the file.
-    """
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_size") > above_bytes)
-        .select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.concat("value", F.lit("\n")).cast("binary").alias("line"),
-        )
-    )
-    keys = ["file_path", "block"]
+def list_unstreamed_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The exports that Spark's file stream passes over: empty ones, and those it holds hidden."""
+    below_inbox = F.substr("uri", F.lit(len(SharedPath(spark, inbox).uri())))
+    passed_over = (F.col("length") == 0) | below_inbox.rlike("/[._]")
+    return list_export_files(spark, inbox).where(passed_over)
 
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk_no, batch in enumerate(batches):
-            runs = pa.table(batch).group_by(keys, use_threads=False).aggregate([("line", "list")])
-            chunks = runs.select(keys).append_column("chunk_no", pa.repeat(chunk_no, len(runs)))
-            content = pc.binary_join(runs["line_list"], b"")
-            yield from chunks.append_column("content", content).to_batches()
 
-    chunks = lines.mapInArrow(join_lines, _CHUNKS)
-    return chunks.select(*_identity("file_path"), "block", "chunk_no", "content")
+def spool_exports(rows: DataFrame) -> DataFrame:
+    """Copy the ``content`` of archived exports to scratch files, where any range can be read.
 
+    A row is a whole export, or with ``block_no`` and ``block_id`` one block of it.
+    """
+    folder = SharedPath(rows.sparkSession, scratch_path(rows.sparkSession, "spool"))
+    folder.make_folder()
+    folder_uri = folder.uri()
 
-def stream_export_files(reader: DataStreamReader, inbox: str) -> DataFrame:
-    """A stream with one row for each non-empty file that arrives in the folder."""
-    files = reader.format("binaryFile").schema(_BINARY_FILES).load(inbox)
-    return files.select(*_identity(), "content")
+    def spool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = RawFiles()
+        for batch in batches:
+            uri = f"{folder_uri}/{uuid.uuid4().hex}"
+            filesystem, path = files.locate(uri)
+            with filesystem.open_output_stream(path, buffer_size=1 << 20) as stream:
+                for content in batch["content"]:
+                    stream.write(content.as_buffer())
+            lengths = pc.binary_length(batch["content"]).to_numpy().astype(np.int64)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in ("file_id", "file_name", "place")},
+                    "uri": pa.repeat(uri, len(batch)),
+                    "start": lengths.cumsum() - lengths,
+                    "length": lengths,
+                }
+            )
+
+    if "file_name" not in rows.columns:
+        rows = rows.withColumn("file_name", F.format_string("file-id-%d.csv", "file_id"))
+    place = _place(F.lit(""), *(name for name in ("block_no", "block_id") if name in rows.columns))
+    return rows.select("file_id", "file_name", place, "content").mapInArrow(
+        spool,
+        "file_id bigint, file_name string, place struct<origin: string, block: array<bigint>>, "
+        "uri string, start bigint, length bigint",
+    )
 
 
 def write_export_files(files: DataFrame, folder: str) -> None:
@@ -88,10 +111,10 @@ def write_export_files(files: DataFrame, folder: str) -> None:
     """
     target = SharedPath(files.sparkSession, folder)
     target.make_folder()
-    uri = target.uri().replace("s3a://", "s3://", 1)
+    uri = target.uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(uri)
+        filesystem, root = RawFiles().locate(uri)
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
                 draft = f"{root}/.{uuid.uuid4().hex}"
@@ -104,13 +127,44 @@ def write_export_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _binary_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path)
+def _open_folders(
+    listing: DataFrame, patterns: list[str], max_depth: int | None = None
+) -> DataFrame:
+    """Replace each folder by what is in it. Names at depth n must match the n-th pattern."""
+
+    def walk(files: RawFiles, uri: str, length: int | None, depth: int) -> Iterator[dict]:
+        if length is None and depth != max_depth:
+            for inner, name, size in files.entries(uri):
+                if depth >= len(patterns) or fnmatchcase(name, patterns[depth]):
+                    yield from walk(files, inner, size, depth + 1)
+        elif length is None or depth >= len(patterns):
+            yield {"uri": uri, "length": length, "depth": depth}
 
+    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, rows = RawFiles(), (row for batch in batches for row in batch.to_pylist())
+        found = (entry for row in rows for entry in walk(files, **row))
+        while some := list(islice(found, _LISTING_BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, _LISTING)
 
-def _identity(uri: str = "_metadata.file_path") -> list[Column]:
-    escaped_path = F.regexp_replace(uri, r"\A[^:]*:/+", "")
+    return listing.mapInArrow(open_all, from_arrow_schema(_LISTING))
+
+
+def _as_exports(files: DataFrame) -> DataFrame:
+    escaped_path = F.regexp_replace("uri", r"\A[^:]*:/+", "")
     path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
     name = F.substring_index(path, "/", -1)
     number = F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint")
-    return [F.coalesce(number, F.xxhash64(path)).alias("file_id"), name.alias("file_name")]
+    return files.where(~name.rlike(_NOT_AN_EXPORT)).select(
+        F.coalesce(number, F.xxhash64(path)).alias("file_id"),
+        name.alias("file_name"),
+        _place(path),
+        "uri",
+        F.lit(0).cast("bigint").alias("start"),
+        "length",
+    )
+
+
+def _place(origin: Column, *block: str) -> Column:
+    """``origin`` keeps two files apart even if their names give them the same id."""
+    numbers = F.array(*block).cast("array<bigint>")
+    return F.struct(origin.alias("origin"), numbers.alias("block")).alias("place")

@@ -21,10 +21,9 @@ class SharedPath:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
-    def last_match(self) -> "SharedPath | None":
-        """Take the path as a glob and return the match whose name sorts last."""
-        matches = self._files.globStatus(self._path)
-        return SharedPath(self._spark, matches[-1].getPath().toString()) if matches else None
+    def size(self) -> int:
+        """The bytes of the file, or of everything in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         """The file's content."""

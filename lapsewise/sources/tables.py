@@ -10,6 +10,12 @@ TABLES: dict[str, Layout] = {
     "card_sales": SALES,
     "new_card_sales": {**SALES, "batch_no": "int"},
     "export_files": {"file_id": "bigint", "file_name": "string", "content": "binary"},
+    "large_export_blocks": {
+        "block_id": "bigint",
+        "file_id": "bigint",
+        "block_no": "bigint",
+        "content": "binary",
+    },
     "raw_sale_rows": {
         "line_no": "bigint",
         **{field.header.lower(): "string" for field in SALE_FIELDS},

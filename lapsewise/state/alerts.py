@@ -32,13 +32,13 @@ class LapseAlerts:
 
     def apply(self, batch_id: str, sales: DataFrame) -> bool:
         """Take in a batch of uncleaned sales of any age. False if it was applied before."""
-        applied = self.store.applied_batches()
-        if batch_id in applied:
+        if self.store.has_applied(batch_id):
             return False
+        applied = self.store.batch_count()
         arrived = materialize(active_periods(valid_sales(sales), self._churn_days), "periods")
         changes = self._changes(arrived) if applied else self._alerts_in(arrived, arrived)
         return self.store.commit(
-            batch_id, periods=arrived, alerts=changes.withColumn("revision", F.lit(len(applied)))
+            batch_id, periods=arrived, alerts=changes.withColumn("revision", F.lit(applied))
         )
 
     def alerts(self) -> DataFrame:

@@ -11,12 +11,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.defaults import CHURN_DAYS
+from lapsewise.defaults import CHURN_DAYS, RECENT_DAYS
+from lapsewise.functions.churn import is_recent
 from lapsewise.operators import summaries
 from lapsewise.operators.batching import batch_numbers, filed_by
 from lapsewise.operators.cleaning import reference_time, valid_sales
 from lapsewise.operators.profiles import finish_last_seen_profile, finish_profile
 from lapsewise.schema import CUSTOMER
+from lapsewise.sources.scratch import materialize, scratch_space
 from lapsewise.state.store import Merge, StateStore
 
 HISTORY = "history"
@@ -37,26 +39,32 @@ class SalesState(ABC):
 
     def apply(self, batch_id: str, sales: DataFrame) -> bool:
         """Update known customers and insert new ones. False if the batch was applied before."""
-        return self.store.commit(batch_id, **self.reduce(valid_sales(sales)))
+        if self.store.has_applied(batch_id):
+            return False
+        self._commit([batch_id], valid_sales(sales))
+        return True
 
     def apply_deliveries(self, deliveries: DataFrame, one_by_one: bool = False) -> list[int]:
         """Apply every ``batch_no`` that has not been applied yet, and return those numbers.
 
         They are applied in one pass, or in ascending order with a commit after each.
         """
-        applied = set(self.store.applied_batches())
         batch_ids = {no: f"delivery-{no}" for no in batch_numbers(deliveries, "batch_no")}
-        pending = [no for no, batch_id in batch_ids.items() if batch_id not in applied]
+        pending = [no for no, batch_id in batch_ids.items() if not self.store.has_applied(batch_id)]
         if not pending:
             return []
         valid, commits = valid_sales(deliveries).where(F.col("batch_no").isin(pending)), [pending]
         if one_by_one and len(pending) > 1:
             valid, commits = filed_by(valid, "batch_no"), [[no] for no in pending]
         for numbers in commits:
-            partial_rows = self.reduce(valid.where(F.col("batch_no").isin(numbers)))
-            self.store.commit(*(batch_ids[no] for no in numbers), **partial_rows)
+            sales = valid.where(F.col("batch_no").isin(numbers))
+            self._commit([batch_ids[no] for no in numbers], sales)
         return pending
 
+    def _commit(self, batch_ids: list[str], sales: DataFrame) -> None:
+        with scratch_space(sales.sparkSession):
+            self.store.commit(*batch_ids, **self.reduce(sales))
+
     def _latest_sale(self) -> Column:
         return reference_time(self.store.read_unmerged("summaries"), "last_purchase_ts")
 
@@ -79,24 +87,47 @@ class CustomerTotals(SalesState):
 
 
 class LastSeenProfiles(SalesState):
-    """The state behind the last-seen profile: summaries, and the spend of the recent window."""
+    """The state behind the last-seen profile: a summary and a running recent spend per customer.
 
-    merges = {"summaries": summaries.merge_summaries, "spend": summaries.spend_in_window}
+    A batch adds its spend inside the window, and takes off what it pushes out. Only for that is the
+    window's spend also kept by date, of which a batch reads just the days that leave.
+    """
+
+    merges = {
+        "summaries": summaries.merge_summaries,
+        "recent": summaries.merge_recent_spend,
+        "spend": lambda spend: summaries.dated_spend(spend, reference_time(spend)),
+    }
 
     def reduce(self, sales: DataFrame) -> dict[str, DataFrame]:
-        return {"summaries": summaries.summarise(sales), "spend": summaries.spend_in_window(sales)}
+        is_first = self.store.batch_count() == 0
+        known = F.lit(None) if is_first else self._latest_sale()
+        times = sales.agg(F.max("sale_ts").alias("arrived")).withColumn("known", known)
+        bounds = F.array("known", F.greatest("known", "arrived")).cast("array<string>")
+        was, now = (F.lit(time).cast("timestamp_ntz") for time in times.select(bounds).first()[0])
+
+        entering = sales.where(is_recent(F.col("sale_ts"), now, RECENT_DAYS))
+        changes = entering.select(CUSTOMER, F.col("net_amount").alias("recent_spend"))
+        if not is_first:
+            stored = self.store.read_unmerged("spend")
+            changes = changes.union(summaries.expired_spend(stored, was, now))
+        return {
+            "summaries": summaries.summarise(sales),
+            "recent": summaries.merge_recent_spend(changes),
+            "spend": summaries.dated_spend(sales, now),
+        }
 
     def profile(self, churn_days: int = CHURN_DAYS) -> DataFrame:
         """The last-seen profile over everything applied so far."""
-        merged, spend = self.store.read("summaries"), self.store.read_unmerged("spend")
-        return finish_last_seen_profile(merged, spend, self._latest_sale(), churn_days)
+        merged = self.store.read("summaries").join(self.store.read("recent"), CUSTOMER, "left")
+        return finish_last_seen_profile(merged, self._latest_sale(), churn_days)
 
 
 class FullProfiles(SalesState):
     """The state behind the full profile, with true modes and exact distinct counts.
 
-    Only the visits grow with the sales, and they are never regrouped or rewritten. They are stored
-    in time order, so a refresh skips all that precede both its batch and the recent window.
+    Only the visits grow with the sales, and they are never regrouped. They are stored in time
+    order, so a refresh skips all that precede both its batch and the recent window.
     """
 
     merges = {
@@ -106,8 +137,8 @@ class FullProfiles(SalesState):
     }
 
     def reduce(self, sales: DataFrame) -> dict[str, DataFrame]:
-        visits = summaries.visits(sales)
-        known_visits = self.store.read("visits") if self.store.applied_batches() else None
+        visits = materialize(summaries.visits(sales), "visits")
+        known_visits = self.store.read("visits") if self.store.batch_count() else None
         return {
             "summaries": summaries.summarise(sales),
             "visits": visits.sortWithinPartitions("sale_ts"),

@@ -31,7 +31,7 @@ class CurrentScores:
     def scores(self, cuts: RiskCuts = RISK_CUTS) -> DataFrame:
         """Each card's current score and band, and the number of runs that scored it."""
         risk = risk_band(F.col("score"), cuts).alias("risk")
-        if self.store.applied_batches():
+        if self.store.batch_count():
             stored = self.store.read("scores")
         else:
             stored = self._spark.createDataFrame([], _STORED_COLUMNS)

@@ -3,12 +3,13 @@
 A batch writes only its own partial rows, to new folders, and then publishes a small manifest that
 names them. Until then nothing refers to those folders, so a stop leaves no half-applied batch.
 Readers merge a table's parts, and now and then the merged rows replace the parts. Apart from that
-compaction, a batch costs in proportion to its own size, not to that of the state.
+compaction, a batch costs in proportion to its own size, not to the state's size or age.
 
-Nothing is overwritten or removed here. A part that the latest manifest no longer names is safe to
-delete once its readers are done. There must be one writer at a time.
+A store removes a part that it wrote itself one compaction after replacing it. Any other part that
+the latest manifest does not name is safe to delete. There must be one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Mapping
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from lapsewise.execution import run_together
 from lapsewise.sources.filesystem import SharedPath
+from lapsewise.sources.versions import Journal
 
 MAX_PARTS = 16
 
@@ -29,9 +31,12 @@ Merge = Callable[[DataFrame], DataFrame]
 
 @dataclass
 class _Manifest:
+    """``newest_batches`` came with this version. All earlier ones have a receipt file each."""
+
     settings: dict[str, int]
     version: int = 0
-    batches: list[str] = field(default_factory=list)
+    batch_count: int = 0
+    newest_batches: list[str] = field(default_factory=list)
     parts: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
 
@@ -55,10 +60,17 @@ class StateStore:
         self._merges = merges
         self._settings = dict(settings or {})
         self._max_parts = max_parts
+        self._manifests = Journal(spark, f"{folder}/manifests")
+        self._own_parts: set[str] = set()
+
+    def batch_count(self) -> int:
+        """The number of batches that the tables hold."""
+        return self._latest_manifest().batch_count
 
-    def applied_batches(self) -> list[str]:
-        """The batches that the tables hold, in the order in which they were applied."""
-        return self._latest_manifest().batches
+    def has_applied(self, batch_id: str) -> bool:
+        """Whether the tables hold this batch."""
+        newest = self._latest_manifest().newest_batches
+        return batch_id in newest or self._receipt(batch_id).exists()
 
     def commit(self, *batch_ids: str, **partial_rows: DataFrame) -> bool:
         """Add the rows of one or more batches to the named tables, all or none.
@@ -66,62 +78,82 @@ class StateStore:
         The rows must be in merged form among themselves. Does nothing and returns False if one of
         the batches was applied before.
         """
-        manifest = self._latest_manifest()
-        if not set(batch_ids).isdisjoint(manifest.batches):
+        if any(map(self.has_applied, batch_ids)):
             return False
-        manifest.batches += batch_ids
-        self._publish(manifest, partial_rows)
-        if any(len(manifest.parts.get(table, ())) > self._max_parts for table in self._merges):
+        manifest = self._latest_manifest()
+        self._publish(manifest, partial_rows, list(batch_ids))
+        if any(len(parts) > self._max_parts for parts in manifest.parts.values()):
             self.compact()
         return True
 
     def read(self, table: str) -> DataFrame:
         """The table as of the latest applied batch."""
-        return self._merged(self._latest_manifest(), table)
+        manifest = self._latest_manifest()
+        rows = self._stored(manifest, table)
+        needs_merge = table in self._merges and len(manifest.parts[table]) > 1
+        return self._merges[table](rows) if needs_merge else rows
 
     def read_unmerged(self, table: str) -> DataFrame:
         """The table's partial rows as stored, for a reader that filters or aggregates first."""
         return self._stored(self._latest_manifest(), table)
 
     def compact(self) -> None:
-        """Store each table in merged form, so that reading it takes no more merging."""
-        manifest = self._latest_manifest()
-        split = [table for table in self._merges if len(manifest.parts.get(table, ())) > 1]
-        if split:
-            merged = {table: self._merged(manifest, table) for table in split}
-            manifest.parts.update({table: [] for table in split})
-            self._publish(manifest, merged)
-
-    def _merged(self, manifest: _Manifest, table: str) -> DataFrame:
-        rows = self._stored(manifest, table)
-        needs_merge = table in self._merges and len(manifest.parts[table]) > 1
-        return self._merges[table](rows) if needs_merge else rows
-
-    def _stored(self, manifest: _Manifest, table: str) -> DataFrame:
+        """Store each table with a merge in merged form, and join the others' smaller parts."""
+        manifest, joined = self._latest_manifest(), {}
+        for part in self._own_parts.difference(*manifest.parts.values()):
+            self._path(part).remove()
+            self._own_parts.remove(part)
+        for table, parts in manifest.parts.items():
+            if len(parts) > (1 if table in self._merges else self._max_parts):
+                kept = 0 if table in self._merges else self._large_old_parts(parts)
+                rows = self._stored(manifest, table, kept)
+                joined[table] = self._merges[table](rows) if table in self._merges else rows
+                del parts[kept:]
+        if joined:
+            self._publish(manifest, joined, [])
+
+    def _large_old_parts(self, parts: list[str]) -> int:
+        """How many of the oldest parts each outweigh all later ones, and are not worth copying."""
+        sizes, kept = [self._path(part).size() for part in parts], 0
+        while kept < len(parts) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return kept
+
+    def _stored(self, manifest: _Manifest, table: str, first_part: int = 0) -> DataFrame:
         if table not in manifest.parts:
             raise LookupError(f"No batch has written {table!r} under {self._folder} yet")
-        reader = self._spark.read.schema(StructType.fromJson(manifest.schemas[table]))
-        return reader.parquet(*(f"{self._folder}/{part}" for part in manifest.parts[table]))
+        paths = (f"{self._folder}/{part}" for part in manifest.parts[table][first_part:])
+        return self._spark.read.schema(StructType.fromJson(manifest.schemas[table])).parquet(*paths)
 
-    def _publish(self, manifest: _Manifest, additions: Mapping[str, DataFrame]) -> None:
+    def _publish(
+        self, manifest: _Manifest, additions: Mapping[str, DataFrame], batch_ids: list[str]
+    ) -> None:
+        for earlier in manifest.newest_batches:
+            if not (receipt := self._receipt(earlier)).exists():
+                receipt.publish_text(earlier)
         manifest.version += 1
+        manifest.batch_count += len(batch_ids)
+        manifest.newest_batches = batch_ids
         writes = []
         for table, rows in additions.items():
             part = f"{table}/{manifest.version:010d}-{uuid.uuid4().hex}"
+            self._own_parts.add(part)
             manifest.parts.setdefault(table, []).append(part)
             manifest.schemas[table] = rows.schema.jsonValue()
             writes.append(partial(rows.write.parquet, f"{self._folder}/{part}"))
         run_together(self._spark, writes)
-        self._manifest_path(f"{manifest.version:010d}").publish_text(json.dumps(asdict(manifest)))
+        self._manifests.entry(manifest.version).publish_text(json.dumps(asdict(manifest)))
 
     def _latest_manifest(self) -> _Manifest:
-        latest = self._manifest_path("*").last_match()
-        if latest is None:
+        if not (version := self._manifests.last()):
             return _Manifest(self._settings)
-        manifest = _Manifest(**json.loads(latest.read_text()))
+        manifest = _Manifest(**json.loads(self._manifests.entry(version).read_text()))
         if manifest.settings != self._settings:
             raise ValueError(f"The state under {self._folder} was built with {manifest.settings}")
         return manifest
 
-    def _manifest_path(self, version: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._folder}/manifests/{version}.json")
+    def _receipt(self, batch_id: str) -> SharedPath:
+        return self._path(f"receipts/{hashlib.sha256(batch_id.encode()).hexdigest()}")
+
+    def _path(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._folder}/{name}")

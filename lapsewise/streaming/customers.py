@@ -8,14 +8,14 @@ from lapsewise.functions.risk import RiskCuts, parse_risk_cuts
 from lapsewise.models.ensemble import TreeModel
 from lapsewise.operators.campaigns import with_risk
 from lapsewise.schema import CUSTOMER, LABEL, PROBABILITY
-from lapsewise.sources.tables import save_table
+from lapsewise.sources.versions import Published
 from lapsewise.state.alerts import LapseAlerts
 from lapsewise.state.customers import HISTORY, LastSeenProfiles
 from lapsewise.streaming.job import InboxJob
 
 
 class ProfileStream(InboxJob):
-    """Publishes the last-seen profile as the table ``profile`` after every increment."""
+    """Publishes the last-seen profile as a new version of ``profile`` after every increment."""
 
     def __init__(
         self, spark: SparkSession, inbox: str, home: str, churn_days: int = CHURN_DAYS
@@ -23,18 +23,19 @@ class ProfileStream(InboxJob):
         super().__init__(spark, inbox, home)
         self._churn_days = churn_days
         self._state = LastSeenProfiles(spark, f"{home}/state")
+        self._profile = Published(spark, f"{home}/profile")
 
     def process(self, rows: DataFrame, increment: int) -> None:
         self._state.apply(_batch_id(increment), rows)
-        save_table(self._state.profile(self._churn_days), f"{self.home}/profile")
+        self._profile.write_table(self._state.profile(self._churn_days))
 
     def profile(self) -> DataFrame:
         """The published profile."""
-        return self.spark.read.parquet(f"{self.home}/profile")
+        return self._profile.read_table()
 
 
 class RiskScoreStream(InboxJob):
-    """Publishes every customer's score and band as the table ``predictions``.
+    """Publishes every customer's score and band as a new version of ``predictions``.
 
     Everyone is rescored after each increment, since recency moves for silent customers too.
     Call ``start_from`` before the first increment.
@@ -54,25 +55,27 @@ class RiskScoreStream(InboxJob):
         self._cuts = parse_risk_cuts(cuts)
         self._churn_days = churn_days
         self._state = LastSeenProfiles(spark, f"{home}/state")
+        self._initial = Published(spark, f"{home}/initial_predictions")
+        self._predictions = Published(spark, f"{home}/predictions")
 
     def start_from(self, history: DataFrame) -> None:
         """Load the sales history and score it. Has no effect once an increment has followed."""
-        if self._state.store.applied_batches() in ([], [HISTORY]):
+        if self._state.store.batch_count() <= 1:
             self._state.apply(HISTORY, history)
-            initial = save_table(self._score_everyone(), f"{self.home}/initial_predictions")
-            save_table(initial, f"{self.home}/predictions")
+            self._initial.write_table(self._score_everyone())
+            self._predictions.write_table(self._initial.read_table())
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        if HISTORY not in self._state.store.applied_batches():
+        if not self._state.store.has_applied(HISTORY):
             raise RuntimeError("Load the sales history with start_from before following the inbox")
         self._state.apply(_batch_id(increment), rows)
-        save_table(self._score_everyone(), f"{self.home}/predictions")
+        self._predictions.write_table(self._score_everyone())
 
     def predictions(self) -> DataFrame:
         """The published predictions, each beside the band that the history alone gave."""
-        initial = self.spark.read.parquet(f"{self.home}/initial_predictions")
+        initial = self._initial.read_table()
         return (
-            self.spark.read.parquet(f"{self.home}/predictions")
+            self._predictions.read_table()
             .join(initial.select(CUSTOMER, F.col("risk").alias("initial_risk")), CUSTOMER, "left")
             .select(CUSTOMER, PROBABILITY, "risk", "initial_risk", "recency_days", LABEL)
         )

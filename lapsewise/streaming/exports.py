@@ -1,61 +1,70 @@
 """A streaming job that loads CSV exports as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lapsewise.execution import run_together
 from lapsewise.functions.aggregates import total
 from lapsewise.functions.dates import month_start
 from lapsewise.jobs.load import STRICT, LoadRules, load_exports
-from lapsewise.schema import CUSTOMER, SALE_FIELDS, ddl
-from lapsewise.sources.export_files import (
-    SMALL_FILE_SETTINGS,
-    empty_export_files,
-    stream_export_files,
-)
+from lapsewise.schema import CUSTOMER, SALE_FIELDS, Layout, ddl
+from lapsewise.sources.export_files import list_unstreamed_files, stream_export_files
 from lapsewise.sources.filesystem import SharedPath
 from lapsewise.sources.tables import save_table
 from lapsewise.streaming.job import InboxJob
 
 _LOADED_SALES = {"file_id": "bigint"} | {field.name: field.type for field in SALE_FIELDS}
+_REJECTED = {"file_id": "bigint", "file_name": "string", "status": "string", "reason": "string"}
 
 
 class ExportIngest(InboxJob):
     """Appends the clean rows of accepted files to ``sales``; the others go to ``quarantine``.
 
-    Each increment owns one partition of both, which a replay writes anew.
+    ``report`` has a row for every file. Each increment owns one partition of all three, which a
+    replay writes anew. The stream carries only paths, so files may be of any size. Empty and hidden
+    ones, which it passes over, are taken in with the next increment.
     """
 
-    settings = SMALL_FILE_SETTINGS
-
     def __init__(
         self, spark: SparkSession, inbox: str, home: str, rules: LoadRules = STRICT
     ) -> None:
         super().__init__(spark, inbox, home)
         self._rules = rules
+        # By default Spark would look up each new file in a task of its own, and scan 32 per task.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        self.settings = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+            "spark.sql.files.openCostInBytes": "8k",
+        }
 
     def source(self, reader: DataStreamReader) -> DataFrame:
         return stream_export_files(reader, self.inbox)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        quarantine = f"{self.home}/quarantine/increment={increment}"
-        try:
-            load = load_exports(self.spark, rows.persist(), quarantine, self._rules)
-        finally:
-            rows.unpersist()
-        save_table(load.sales, f"{self.home}/sales/increment={increment}")
+        reported = self._increments("report", {"file_id": "bigint", "increment": "bigint"})
+        earlier = reported.where(F.col("increment") < increment)
+        arrived = list_unstreamed_files(self.spark, self.inbox).union(rows)
+        new = arrived.dropDuplicates(["file_id"]).join(earlier, "file_id", "left_anti")
+        partition = f"increment={increment}"
+        load = load_exports(self.spark, new, f"{self.home}/quarantine/{partition}", self._rules)
+        run_together(
+            self.spark,
+            [
+                partial(save_table, load.sales, f"{self.home}/sales/{partition}"),
+                partial(save_table, load.report, f"{self.home}/report/{partition}"),
+            ],
+        )
 
     def sales(self) -> DataFrame:
         """All sales loaded so far."""
-        path = f"{self.home}/sales"
-        SharedPath(self.spark, path).make_folder()
-        return self.spark.read.schema(ddl(_LOADED_SALES)).parquet(path).select(*_LOADED_SALES)
+        return self._increments("sales", _LOADED_SALES)
 
     def rejected_files(self) -> DataFrame:
-        """The quarantined files with their reasons, and the empty ones that no increment holds."""
-        empty = empty_export_files(self.spark, self.inbox)
-        load_exports(self.spark, empty, f"{self.home}/quarantine/empty")
-        return self.spark.read.parquet(f"{self.home}/quarantine/*/rejected_files")
+        """The quarantined files with their reasons."""
+        return self._increments("quarantine", _REJECTED, "/*/rejected_files")
 
     def summary(self) -> DataFrame:
         """The loaded sales by month and region, to reconcile with the stores' own figures."""
@@ -69,3 +78,9 @@ class ExportIngest(InboxJob):
                 total("net_amount").cast("double").alias("net_total"),
             )
         )
+
+    def _increments(self, name: str, layout: Layout, below: str = "") -> DataFrame:
+        if not SharedPath(self.spark, f"{self.home}/{name}").exists():
+            return self.spark.createDataFrame([], ddl(layout)).limit(0)
+        rows = self.spark.read.schema(ddl(layout)).parquet(f"{self.home}/{name}{below}")
+        return rows.select(*layout)

@@ -29,9 +29,11 @@ def decode(content: bytes) -> tuple[str, bool, str]:
 
 
 def csv_records(content: bytes) -> list[list[str]]:
-    """The non-empty records of a file."""
+    """The non-empty records of a file. A CR without LF is text, so it is hidden from ``csv``."""
     csv.field_size_limit(2**30)
-    return [record for record in csv.reader(io.StringIO(decode(content)[2], newline="")) if record]
+    text = re.sub("\r(?!\n)", "\ue000", decode(content)[2])
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    return [[field.replace("\ue000", "\r") for field in record] for record in records]
 
 
 def parse_date(text: str, formats: Sequence[str]) -> tuple[datetime, str] | None:
@@ -86,9 +88,11 @@ def load_export(file: Mapping) -> tuple[dict, list[dict]]:
     header, *records = csv_records(file["content"]) or [[]]
     names = [name.strip().upper() for name in header]
     report = {"file_id": file["file_id"], "file_name": file["file_name"]}
-    if any(field.header not in names for field in SALE_FIELDS):
+    unclosed = csv_records(file["content"] + b"\nend")[-1] != ["end"]
+    if unclosed or any(field.header not in names for field in SALE_FIELDS):
         counts = dict.fromkeys(["records", "bad_records", "dropped_records"])
-        return {**report, "status": "missing_columns", **counts, "loaded_records": 0}, []
+        status = "unclosed_quote" if unclosed else "missing_columns"
+        return {**report, "status": status, **counts, "loaded_records": 0}, []
 
     positions = [names.index(field.header) for field in SALE_FIELDS]
     padded = [record + [None] * len(names) for record in records]

@@ -1,5 +1,6 @@
 """CSV exports that are made up for the tests, many of them corrupted on purpose."""
 
+import gzip
 import random
 
 from lapsewise.schema import SALE_FIELDS
@@ -32,6 +33,10 @@ FIXED_CONTENTS = [
     f"{HEADER}\n{RECORD}\n{HEADER}\n{RECORD}\n".encode(),
     f'{HEADER}\n{RECORD},5" tape\n{RECORD},"a\nb"\n{RECORD},"never\nclosed\n{RECORD}\n'.encode(),
     f"{HEADER}\n{RECORD},".encode() + b'"' + b'long, ""quoted""\n' * 20_000 + b'"\n',
+    f"{HEADER}\n{RECORD},".encode("utf-8-sig") + b"\xe9\n",
+    f"{HEADER}\r\n{RECORD}\r".encode(),
+    gzip.compress(f"{HEADER}\n{RECORD}\n".encode(), mtime=0),
+    f'"a\n""b",{HEADER}\n"x"y"z,{RECORD},😀\n"""",{RECORD},""'.encode("utf-8-sig"),
 ]
 
 

@@ -152,6 +152,7 @@ def unusable_rows() -> dict[str, list[dict]]:
         "card_sales": [sale(None, 1, seq=1), sale("7", None, seq=2)],
         "new_card_sales": [sale(None, 0, seq=3, batch_no=1)],
         "export_files": [],
+        "large_export_blocks": [],
         "outside_scores": [],
     }
 

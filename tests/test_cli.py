@@ -84,6 +84,20 @@ def test_following_an_inbox_loads_each_file_once_however_old_it_is(spark, inbox,
     assert spark.read.parquet(str(tmp_path / "home" / "sales")).count() == 3
 
 
+def test_unusable_input_fails_and_leaves_earlier_results_alone(inbox, tmp_path, capsys):
+    out = tmp_path / "out"
+    (inbox / "sales.csv").write_text(f"{HEADER}\n{RECORD.replace('-15', '-15 10:30')}", "utf-8")
+    run("prepare", "--exports", inbox, "--out", out, "--time-formats", "HH:mm")
+    earlier = {path: path.read_bytes() for path in out.rglob("part-*")}
+
+    with pytest.raises(SystemExit) as stopped:
+        run("prepare", "--exports", inbox, "--out", out)
+
+    assert stopped.value.code == 1 and "bad_values" in capsys.readouterr().err
+    assert earlier == {path: path.read_bytes() for path in earlier}
+    assert len(csv_rows(out / "profile")) == 1
+
+
 def test_wrong_cuts_are_a_usage_error(inbox, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("run", "--exports", inbox, "--out", tmp_path / "out", "--risk-cuts", "0.2,0.4")

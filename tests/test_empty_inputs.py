@@ -12,6 +12,8 @@ from lapsewise.plans import datasets, ingest, reports, saved_models, scores, str
         ingest.export_header_check,
         ingest.export_load_report,
         ingest.load_clean_exports,
+        ingest.load_large_export,
+        datasets.prepare_guarded_runs,
         datasets.prepare_datasets,
         datasets.stratified_split,
         datasets.approx_feature_quantiles,
@@ -41,6 +43,7 @@ def test_there_are_no_rows(spark, unusable_dir, query):
         training.cross_validated_tuning,
         training.boosting_early_stop,
         training.save_model_score_later,
+        training.retrain_and_promote,
     ],
 )
 def test_training_says_what_it_lacks(spark, unusable_dir, query):

@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from lapsewise.models.ensemble import BOOSTED, FOREST
@@ -141,6 +142,18 @@ def test_a_model_too_large_for_one_broadcast_gives_the_same_results(spark, odd_d
         assert_same_rows(in_shares.staged_losses(rows), whole.staged_losses(rows))
 
 
+def test_only_one_share_of_a_large_model_is_held_at_a_time(spark, odd_dir, monkeypatch):
+    events, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *a: events.append("+") or broadcast(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: events.append("-") or destroy(*a))
+    largest = max(map(len, trees_in(odd_dir, FOREST)))
+    model = replace(read_model(spark, odd_dir, FOREST), max_broadcast_nodes=largest)
+
+    assert model.score(model.encode(history_profile(spark, odd_dir))).collect()
+
+    assert len(events) > 4 and events == ["+", "-"] * (len(events) // 2)
+
+
 def test_unusable_models_are_rejected(spark, odd_dir):
     model = read_model(spark, odd_dir, BOOSTED)
     rows = model.encode(history_profile(spark, odd_dir))

@@ -1,22 +1,22 @@
 """CSV exports: encodings, headers, strict loading and the quarantine."""
 
 import random
+from collections import defaultdict
+from datetime import datetime
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewise.jobs.load import LoadRules, load_exports
 from lapsewise.jobs.prepare import read_profile
-from lapsewise.operators.export_records import (
-    REQUIRED_HEADERS,
-    detect_encodings,
-    pieces_of_chunks,
-    pieces_of_files,
-    raw_records,
-)
+from lapsewise.operators.export_records import REQUIRED_HEADERS, detect_encodings
 from lapsewise.plans import ingest
 from lapsewise.plans.customers_sql import CUSTOMER_PROFILE
-from lapsewise.plans.datasets import prepare_datasets
+from lapsewise.plans.datasets import prepare_datasets, prepare_guarded_runs
+from lapsewise.sources.export_files import spool_exports
+from lapsewise.sources.export_pieces import read_pieces
 from lapsewise.sources.tables import TABLES, table_path
 from tests import brute_force
 from tests.odd_exports import HEADER, RECORD, odd_exports, random_export
@@ -152,46 +152,100 @@ def test_a_single_file_with_its_own_date_format_loaded_leniently(spark, tmp_path
     assert pq.read_table(tmp_path / "bad_values")["raw_value"].to_pylist() == ["1x"]
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 3])
-def test_cutting_a_file_at_any_line_changes_no_record(spark, like_a_cluster, lines_per_chunk):
-    files = [
-        {**file, "content": file["content"].removeprefix(b"\xef\xbb\xbf") + b"\n"}
-        for file in odd_exports()
-        if b"\xef\xbb\xbf" not in file["content"][3:] and len(file["content"]) < 10_000
-    ]
-    chunks = []
-    for file in files:
-        lines = [line + b"\n" for line in file["content"].split(b"\n")[:-1]]
-        for start in range(0, len(lines), lines_per_chunk):
-            content = b"".join(lines[start : start + lines_per_chunk])
-            chunks.append({**file, "block": start // 7, "chunk_no": start % 7, "content": content})
-
-    cut = pieces_of_chunks(frame(spark, chunks, {**FILES, "block": "bigint", "chunk_no": "bigint"}))
-    whole = pieces_of_files(frame(spark, files, FILES))
-
-    assert_same_rows(*(raw_records(p).dropna(subset="record") for p in (cut, whole)))
-
-
-@pytest.mark.parametrize("from_folder", [True, False])
-def test_large_files_are_shared_among_many_tasks(spark, set_conf, tmp_path, from_folder):
-    set_conf("spark.sql.files.maxPartitionBytes", 20_000)
-    rng = random.Random(4)
-    contents = [random_export(rng, records) for records in (1500, 1500, 1500, 5)]
-    ascii_records = f"{RECORD.replace('Ñ', 'N')}\n" * 2000
-    contents.append(f"{HEADER}\n{ascii_records}{RECORD}".encode("latin-1"))
-    contents.append(f"{HEADER}\n{ascii_records}{RECORD}".encode("utf-8-sig"))
-    contents.append(f"{HEADER}\n{ascii_records}{RECORD}x".encode())
-    files = [
+def assert_loads_like_whole_files(load, files):
+    reports, sales = zip(*map(brute_force.load_export, files))
+    assert_same_rows(load.report, list(reports))
+    assert_same_rows(load.sales, [row for rows in sales for row in rows])
+
+
+def numbered(contents):
+    return [
         {"file_id": number, "file_name": f"file-id-{number}.csv", "content": content}
         for number, content in enumerate(contents)
     ]
+
+
+@pytest.mark.parametrize("range_bytes", [1, 2, 61])
+def test_the_size_of_a_byte_range_changes_no_result(spark, tmp_path, range_bytes):
+    contents = (file["content"] for file in odd_exports())
+    files = numbered(content for content in contents if len(content) < 10_000 * range_bytes)
     (tmp_path / "in").mkdir()
     for file in files:
         (tmp_path / "in" / file["file_name"]).write_bytes(file["content"])
-    exports = str(tmp_path / "in") if from_folder else frame(spark, files, FILES)
 
-    load = load_exports(spark, exports, str(tmp_path), LoadRules(whole_file_bytes=10_000))
+    load = load_exports(spark, f"{tmp_path}/in", str(tmp_path), LoadRules(range_bytes=range_bytes))
 
-    reports, sales = zip(*map(brute_force.load_export, files))
-    assert_same_rows(load.report, list(reports))
-    assert_same_rows(load.sales, [row for rows in sales for row in rows])
+    assert_loads_like_whole_files(load, files)
+
+
+def test_blocks_may_be_empty_unordered_and_cut_anywhere(spark, like_a_cluster, tmp_path):
+    rng, files, blocks = random.Random(6), numbered(f["content"] for f in odd_exports()), []
+    for file in files:
+        size = len(file["content"])
+        cuts = sorted([0, 0, 1, 2, size, *(rng.randint(0, size) for _ in range(40))])
+        for at, (start, end) in enumerate(pairwise(cuts)):
+            place = {"block_no": at // 2 * 7, "block_id": len(blocks)}
+            blocks.append({**file, **place, "content": file["content"][start:end]})
+    rows = frame(spark, rng.sample(blocks, len(blocks)), TABLES["large_export_blocks"])
+
+    load = load_exports(spark, rows, str(tmp_path), LoadRules(range_bytes=500))
+
+    assert_loads_like_whole_files(load, files)
+
+
+def test_the_sample_blocks_load_like_their_whole_files(spark):
+    blocks = pq.read_table(table_path(data_dir("sf0.01"), "large_export_blocks"))
+    contents = defaultdict(bytes)
+    for block in blocks.sort_by("block_no").to_pylist():
+        contents[block["file_id"]] += block["content"]
+    files = [{"file_id": at, "file_name": "", "content": data} for at, data in contents.items()]
+
+    expected = [row for file in files for row in brute_force.load_export(file)[1]]
+    assert_same_rows(ingest.load_large_export(spark, data_dir("sf0.01")), expected)
+
+
+def test_no_file_is_gathered_in_one_task(spark):
+    records = f"{RECORD}\n" * 3000
+    contents = [f'{HEADER}\n"{records}'.encode(), f'{HEADER}\n"{records}"\n'.encode()]
+    files = numbered([*contents, random_export(random.Random(4), 3000)])
+
+    pieces = read_pieces(spool_exports(frame(spark, files, FILES)), 5000, 100_000)
+
+    rows = as_dicts(pieces.withColumn("task", F.spark_partition_id()))
+    faults = {row["file_id"]: row["fault"] for row in rows}
+    assert faults == {0: "unclosed_quote", 1: "oversized_record", 2: None}
+    assert max(len(row["content"]) for row in rows) < 6000
+    assert len({row["task"] for row in rows if row["file_id"] == 2}) > 5
+
+
+def test_hidden_and_nested_exports_are_loaded(spark, tmp_path):
+    exports, others = ["_hidden.csv", "sub/deeper/nested.txt"], ["_SUCCESS", "sub/.nested.txt.crc"]
+    (tmp_path / "in" / "sub" / "deeper").mkdir(parents=True)
+    for name in exports + others:
+        (tmp_path / "in" / name).write_text(f"{HEADER}\n{RECORD}", "utf-8")
+
+    report = as_dicts(load_exports(spark, f"{tmp_path}/in", str(tmp_path)).report)
+
+    loaded = {row["file_name"]: row["loaded_records"] for row in report}
+    assert loaded == {"_hidden.csv": 1, "nested.txt": 1}
+    with pytest.raises(FileNotFoundError):
+        load_exports(spark, f"{tmp_path}/absent", str(tmp_path))
+
+
+def test_a_failed_run_leaves_the_profile_of_the_run_before(spark, tmp_path):
+    times = ["15 10:30", "15 10:30:00", "15T10:30:00.000", "16 10:30:00.000001"]
+    sound = "\n".join([HEADER, *(RECORD.replace("15,", f"{time},") for time in times)])
+    cardless = f"{HEADER}\n{RECORD.replace('007', '')}"
+    files = numbered(text.encode() for text in ["", sound, '"', f"{sound}x", cardless])
+    blocks = [{**file, "block_id": file["file_id"], "block_no": 0} for file in files]
+
+    runs = prepare_guarded_runs(spark, write_folder(tmp_path, {"large_export_blocks": blocks}))
+
+    published = (1, 1, 0, 2, 402.0, datetime(2024, 1, 16, 10, 30, 0, 1))
+    assert runs.collect() == [
+        (0, "missing_columns", *[None] * 6),
+        (1, "published", *published),
+        (2, "unclosed_quote", *published),
+        (3, "bad_values", *published),
+        (4, "no_valid_rows", *published),
+    ]

@@ -13,6 +13,7 @@ from lapsewise.plans.incremental_sql import (
 from lapsewise.plans.streams_sql import STREAM_LAPSE_ALERTS, STREAM_PROFILES
 from lapsewise.sources.filesystem import SharedPath
 from lapsewise.sources.tables import read_table
+from lapsewise.sources.versions import KEPT_VERSIONS, Published
 from lapsewise.state.alerts import LapseAlerts
 from lapsewise.state.customers import HISTORY, CustomerTotals, FullProfiles, LastSeenProfiles
 from lapsewise.state.scores import CurrentScores
@@ -54,11 +55,53 @@ def test_a_failed_batch_leaves_no_trace_and_can_be_applied_again(spark, tmp_path
         store.commit("second", total=add_up(spark.range(3)), log=failing)
 
     restarted = StateStore(spark, str(tmp_path), {"total": add_up})
-    assert (restarted.applied_batches(), restarted.read("total").first().id) == (["first"], 3)
+    assert restarted.has_applied("first") and not restarted.has_applied("second")
+    assert (restarted.batch_count(), restarted.read("total").first().id) == (1, 3)
     assert restarted.commit("second", total=add_up(spark.range(3)))
     assert restarted.read("total").first().id == 6
 
 
+def test_manifests_and_parts_stay_bounded_over_many_batches(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path), {"total": add_up}, max_parts=3)
+    store.commit("history", log=spark.range(100_000))
+    (history,) = (tmp_path / "log").iterdir()
+
+    for number in range(20):
+        store.commit(f"batch-{number}", total=add_up(spark.range(2)), log=spark.range(0, 1, 1, 1))
+
+    assert max(path.stat().st_size for path in (tmp_path / "manifests").iterdir()) < 900
+    assert all(len(list((tmp_path / table).iterdir())) <= 8 for table in ("total", "log"))
+    assert history.exists()
+    restarted = StateStore(spark, str(tmp_path), {"total": add_up})
+    assert not restarted.commit("batch-3", log=spark.range(1))
+    assert (restarted.read("total").first().id, restarted.read("log").count()) == (20, 100_020)
+
+
+def test_a_failed_publication_leaves_the_previous_version_readable(spark, tmp_path):
+    published = Published(spark, str(tmp_path))
+    for size in range(1, 7):
+        published.write_table(spark.range(size))
+    assert len(list((tmp_path / "versions").iterdir())) == KEPT_VERSIONS
+
+    with pytest.raises(Exception, match="executor lost"):
+        published.write_table(spark.range(1).select(F.raise_error("executor lost").cast("int")))
+
+    assert Published(spark, str(tmp_path)).read_table().count() == 6
+
+
+def test_recent_spend_is_a_running_total_and_old_days_are_not_read(spark, tmp_path, capsys):
+    state = LastSeenProfiles(spark, str(tmp_path))
+    state.apply("1", sales_frame(spark, [sale("a", 90, 1)] * 3 + [sale("a", 89, 20)]))
+    state.apply("2", sales_frame(spark, [sale("b", 0, 300), sale("a", 91, 4000)]))
+
+    recent = {row.customer_id: row.recent_spend for row in state.store.read("recent").collect()}
+    assert recent == {"a": 20, "b": 300}
+    assert state.store.read_unmerged("spend").count() == 3
+    state.reduce(sales_frame(spark, [sale("b", -1)]))["recent"].explain(mode="formatted")
+    days = "GreaterThanOrEqual(sale_day,2024-04-01), LessThanOrEqual(sale_day,2024-04-02)"
+    assert days in capsys.readouterr().out
+
+
 def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):
     path = SharedPath(spark, str(tmp_path / "1.json"))
     path.publish_text("first")

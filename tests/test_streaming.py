@@ -1,7 +1,9 @@
 """Streaming jobs must count every file once, also when they stop at the worst moment."""
 
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,8 +15,8 @@ from lapsewise.sources.tables import TABLES, read_table
 from lapsewise.streaming.customers import ProfileStream, RiskScoreStream
 from lapsewise.streaming.exports import ExportIngest
 from tests import brute_force
-from tests.odd_exports import odd_exports
-from tests.support import assert_same_rows, data_dir, duckdb_over, frame, keyed
+from tests.odd_exports import HEADER, RECORD, odd_exports
+from tests.support import as_dicts, assert_same_rows, data_dir, duckdb_over, frame, keyed
 
 
 def stop_before_saving_progress(job):
@@ -85,6 +87,28 @@ def test_exports_are_appended_once_and_faulty_ones_do_not_stop_the_stream(spark,
     assert set(keyed(job.rejected_files(), "file_id")) == rejected
 
 
+def test_the_run_itself_quarantines_each_rejected_file_once(spark, folders):
+    def quarantined():
+        tables = map(pq.read_table, Path(job.home).glob("quarantine/*/rejected_files"))
+        return sorted(file_id for table in tables for file_id in table["file_id"].to_pylist())
+
+    job = ExportIngest(spark, *folders)
+    files = read_table(spark, data_dir("sf0.01"), "export_files")
+    reports = [brute_force.load_export(file)[0] for file in as_dicts(files)]
+    rejected = sorted(row["file_id"] for row in reports if row["status"] != "accepted")
+    write_export_files(files, job.inbox)
+    job.run()
+    assert quarantined() == rejected and len(rejected) == 13
+
+    Path(job.inbox, "late").mkdir()
+    for name in ("late/nested.csv", "_hidden.csv"):
+        Path(job.inbox, name).write_text(f"{HEADER}\n{RECORD}", "utf-8")
+    ExportIngest(spark, *folders).run()
+
+    assert quarantined() == rejected
+    assert job.sales().count() == sum(row["loaded_records"] for row in reports) + 2
+
+
 def test_the_ingested_sales_are_summed_up_by_month_and_region(spark, exported_sales):
     groups = defaultdict(list)
     for row in exported_sales:

@@ -2,8 +2,10 @@
 
 import json
 import math
-from dataclasses import asdict
+import weakref
+from dataclasses import asdict, replace
 from statistics import fmean
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from lapsewise.jobs.export import export_profile
 from lapsewise.jobs.forecast import leak_free_dataset
 from lapsewise.jobs.prepare import prepare_sales
+from lapsewise.jobs.promote import challenge_model
 from lapsewise.jobs.rescore import score_with_saved, train_and_save
 from lapsewise.jobs.settings import RunSettings
 from lapsewise.jobs.train import run_on_prepared, run_on_sales
@@ -19,9 +22,9 @@ from lapsewise.models import mllib
 from lapsewise.models.early_stopping import EarlyStoppedTrees
 from lapsewise.models.importance import importances
 from lapsewise.models.learners import LEARNERS, BalancedForest, BoostedTrees
-from lapsewise.models.storage import read_model
+from lapsewise.models.storage import load_model, read_model, save_model
 from lapsewise.models.validation import compare_learners, cross_validate, split_dataset
-from lapsewise.operators.encoding import encode, learn_features
+from lapsewise.operators.encoding import count_levels, encode, learn_features
 from lapsewise.plans import training
 from lapsewise.plans.inputs import history_profile, valid_history
 from lapsewise.sources.scratch import materialize
@@ -75,6 +78,7 @@ def test_the_default_learners_have_their_full_size():
     boosted = {"trees": 400, "learning_rate": 0.05, "depth": 6, "sampling": 0.9}
     assert boosted.items() <= asdict(LEARNERS["boosted"]).items()
     assert {"trees": 500, "depth": 30}.items() <= asdict(LEARNERS["forest"]).items()
+    assert {learner.min_gain for learner in (*LEARNERS.values(), EarlyStoppedTrees())} == {0}
 
 
 @pytest.mark.parametrize("kind", SMALL)
@@ -112,13 +116,50 @@ def test_a_forest_grown_in_parts_has_all_its_trees_and_no_two_alike(leak_free):
     assert len({root["gain"] for root in roots.values()}) == 7
 
 
-def test_the_default_run_from_exports(spark, tmp_path):
-    predictions = training.churn_run_boosted(spark, data_dir("sf0.01"), str(tmp_path))
+def test_a_growing_forest_holds_a_fixed_number_of_its_parts(leak_free, monkeypatch):
+    alive, counts, saved_nodes = weakref.WeakSet(), [], mllib.saved_nodes
 
-    assert_sound_predictions(predictions)
-    tables = {"profile", "dataset", "predictions", "importances", "metrics", "quarantine"}
-    assert names_in(tmp_path) == tables
-    assert min(metrics_in(tmp_path)[area] for area in ("roc_auc", "pr_auc")) > 0.98
+    def count_alive(spark, fitted, first_tree_no):
+        alive.add(fitted)
+        counts.append(len(alive))
+        return saved_nodes(spark, fitted, first_tree_no)
+
+    learner = BalancedForest(trees=8, depth=2, trees_per_fit=1, concurrent_fits=2)
+    all_at_once = replace(learner, concurrent_fits=8).fit(leak_free)
+    monkeypatch.setattr(mllib, "saved_nodes", count_alive)
+
+    assert_same_rows(learner.fit(leak_free).nodes, all_at_once.nodes)
+    assert len(counts) == 8 and max(counts) <= 2
+
+
+def test_the_training_partitions_can_be_set(leak_free):
+    laid_out = mllib.lay_out(leak_free.rows, row_count=1, partitions=5)
+    assert laid_out.select(F.spark_partition_id()).distinct().count() == 5
+
+
+def test_a_stop_while_saving_leaves_the_previous_model_whole(spark, odd_dir, profile, tmp_path):
+    boosted, forest = (read_model(spark, odd_dir, kind) for kind in ("boosted", "forest"))
+    save_model(boosted, count_levels(profile), profile, str(tmp_path))
+    failing = profile.withColumn("customer_id", F.raise_error("stopped").cast("string"))
+
+    with pytest.raises(Exception, match="stopped"):
+        save_model(forest, count_levels(profile), failing, str(tmp_path))
+
+    current = load_model(spark, str(tmp_path))
+    assert_same_rows(current.model.nodes, boosted.nodes)
+    assert current.customers.count() == profile.count()
+
+
+def test_a_candidate_that_only_ties_leaves_the_saved_model_current(spark, tmp_path):
+    saved = read_model(spark, data_dir("sf0.001"), "boosted")
+    sales = valid_history(spark, data_dir("sf0.001"))
+    no_better = SimpleNamespace(fit=lambda training, seed: saved)
+
+    assert not challenge_model(saved, sales, str(tmp_path), no_better).promoted
+
+    current = load_model(spark, f"{tmp_path}/model").model
+    assert_same_rows(current.nodes, saved.nodes)
+    assert current.features == saved.features
 
 
 @pytest.mark.parametrize("kind", SMALL)
