@@ -76,20 +76,20 @@ def similarity_classes(
     """
     texts = docs.select("doc_id", text_variant().alias("variant"), "text")
     with workspace(docs.sparkSession, "classes") as keep:
-        screened = materialize(_screen(texts, similarity), "screened")
-        suspects = texts.join(_suspects(screened), ["doc_id", "variant"], "left_semi")
+        screened = materialize(_numbered(_screen(texts, similarity)), "screened")
+        suspects = texts.join(_hashed(_suspects(screened)), ["doc_id", "variant"], "left_semi")
         members = materialize(_full_sets(suspects, similarity), "members")
         sets = members.groupBy("digest").agg(
             F.min("doc_id").alias("id"), F.first("shingles").alias("shingles")
         )
-        sets = materialize(sets, "sets")
+        sets = materialize(_numbered(sets).withColumn("size", F.size("shingles")), "sets")
         copies = members.join(sets.select("digest", "id"), "digest").select("doc_id", "id")
+        copies = materialize(copies.where("doc_id != id"), "copies")
 
         prefixes = materialize(_rare_prefixes(sets, similarity), "prefixes")
         boundary = cheapest_boundary(prefixes) if boundary is None else boundary
         entries = materialize(_list_entries(prefixes, boundary, similarity), "entries")
-        copies = materialize(copies.where("doc_id != id"), "copies")
-        roots = _connect(copies, entries, sets, similarity)
+        roots = _connect(copies, entries, prefixes, similarity)
 
         classed = screened.join(roots, F.col("doc_id") == F.col("node"), "left")
         component = F.coalesce("root", "doc_id").alias("component_id")
@@ -130,6 +130,16 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     return min(costs, key=costs.get)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a short unique ``number`` to stand for each row. The rows must be written before use."""
+    return rows.withColumn("number", F.monotonically_increasing_id())
+
+
+def _hashed(keys: DataFrame) -> DataFrame:
+    """Join on narrow rows that grow with the corpus: no broadcast, and no sort of the wide side."""
+    return keys.hint("shuffle_hash")
+
+
 def _describe_sets(
     texts: DataFrame, width: int, describe: Callable[[np.ndarray], tuple], columns: Layout
 ) -> DataFrame:
@@ -163,12 +173,11 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _suspects(screened: DataFrame) -> DataFrame:
     """The documents that have few enough sampled shingles to themselves to have a partner."""
-    key = ["doc_id", "variant"]
-    holders = screened.select(*key, F.explode("sample").alias("shingle")).groupBy("shingle")
-    lone = holders.agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in key))
-    counted = screened.join(lone.where("holders = 1").groupBy(*key).count(), key, "left")
-    suspects = counted.where(F.zeroifnull("count") <= F.col("max_lone")).select(*key)
-    return materialize(suspects, "suspects")
+    holders = screened.select("number", F.explode("sample").alias("shingle")).groupBy("shingle")
+    lone = holders.agg(F.count("*").alias("holders"), F.min("number").alias("number"))
+    counted = screened.join(lone.where("holders = 1").groupBy("number").count(), "number", "left")
+    suspects = counted.where(F.zeroifnull("count") <= F.col("max_lone"))
+    return materialize(suspects.select("doc_id", "variant").distinct(), "suspects")
 
 
 def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,24 +189,24 @@ def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's ``size``, how many of its shingles are ``shared``, and those in its prefix.
+    """Each set's ``prefix``, and its ``shingles`` that others have too, counted as ``shared``.
 
     Shingles of one set alone come first in the order, and take up room without being listed.
     """
-    sized = sets.withColumn("size", F.size("shingles").cast("long"))
-    postings = sized.select("id", "size", F.explode("shingles").alias("shingle"))
+    postings = sets.select("number", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
     ranked = (
         look_up(postings, frequencies.where("frequency > 1"), "shingle")
-        .groupBy("id", "size")
+        .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ranked"))
-        .withColumn("shared", F.size("ranked").cast("long"))
+        .join(sets.select("number", "id", "size"), "number")
+        .withColumns({"shared": F.size("ranked"), "shingles": F.col("ranked.shingle")})
     )
     above, below = similarity.ratio
-    overlap = F.expr(f"(size * {above} + {below - 1}) div {below}")
+    overlap = F.expr(f"(size * {above}L + {below - 1}) div {below}")
     length = (F.col("shared") - overlap + SUBSET_SIZE).cast("int")
     prefix = F.slice("ranked", 1, length).alias("prefix")
-    return ranked.where(length >= SUBSET_SIZE).select("id", "size", "shared", prefix)
+    return ranked.where(length >= SUBSET_SIZE).select("id", "size", "shared", "shingles", prefix)
 
 
 def _list_entries(prefixes: DataFrame, boundary: int, similarity: Similarity) -> DataFrame:
@@ -295,9 +304,10 @@ def _scan(probes: DataFrame, entries: DataFrame, similarity: Similarity) -> Data
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
+    """The pairs whose whole sets reach the threshold; only shared shingles can be in both."""
     for side in ("left", "right"):
-        pairs = pairs.join(sets.select("id", "shingles").toDF(side, f"{side}_set"), side)
+        one_side = sets.select("id", "size", "shingles").toDF(side, f"{side}_size", f"{side}_set")
+        pairs = pairs.join(one_side.hint("merge"), side)
     overlap = F.size(F.array_intersect("left_set", "right_set"))
-    linked = similarity.is_met(overlap, F.size("left_set"), F.size("right_set"))
+    linked = similarity.is_met(overlap, F.col("left_size"), F.col("right_size"))
     return pairs.where(linked).select("left", "right")

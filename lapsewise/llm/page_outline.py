@@ -2,10 +2,13 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+MAX_LINK_SHARE = 0.7
+
 # HTML elements by the part they play.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INVISIBLE = set("button iframe noscript script select style svg template textarea title".split())
@@ -44,14 +47,19 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass
 class Element:
-    """A layout element. ``style`` lists its tag and those in it, down to the next elements."""
+    """A layout element, with the words of its id, class and role as ``names``.
+
+    ``style`` lists its tag and those in it, down to the next elements.
+    """
 
     parent: int
-    signature: str
+    tag: str
+    names: tuple[str, ...] = ()
     is_article: bool = False
     in_article: bool = False
-    in_furniture: bool = False
+    is_furniture: bool = False
     style: list[str] = field(default_factory=list)
+    chars: int = 0
     link_chars: int = 0
 
 
@@ -80,6 +88,35 @@ def outline(html: str) -> tuple[list[Element], list[Block]]:
     return parser.elements, parser.blocks
 
 
+def branch_totals(elements: list[Element], values: Iterable[float]) -> list[float]:
+    """Each element's value plus those of all elements inside it."""
+    totals = list(values)
+    for at in range(len(elements) - 1, 0, -1):
+        totals[elements[at].parent] += totals[at]
+    return totals
+
+
+def marked_as_noise(elements: list[Element]) -> set[int]:
+    """The elements that the page itself shows to be furniture, links or outside its article.
+
+    A mark on a branch with the headline and most of the text is ignored: that is a wrapper, such
+    as a form around the whole page.
+    """
+    chars = branch_totals(elements, (element.chars for element in elements))
+    headlines = branch_totals(elements, ("h1" in element.style for element in elements))
+    noise = set()
+    for at, element in enumerate(elements):
+        is_wrapper = headlines[at] and 2 * chars[at] > chars[0] and element.tag != "header"
+        if element.parent in noise or (element.is_furniture and not is_wrapper):
+            noise.add(at)
+    has_article = any(element.is_article and at not in noise for at, element in enumerate(elements))
+    for at, element in enumerate(elements):
+        is_links = element.link_chars > MAX_LINK_SHARE * element.chars
+        if not element.in_article and (has_article or is_links):
+            noise.add(at)
+    return noise
+
+
 class _Outliner(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -128,7 +165,9 @@ class _Outliner(HTMLParser):
     def end_block(self) -> None:
         # Splitting bytes leaves non-breaking and other non-ASCII spaces alone, as browsers do.
         if self._text and (words := "".join(self._text).encode().split()):
-            self.blocks.append(Block(self._stack[-1].element, b" ".join(words).decode()))
+            block = Block(self._stack[-1].element, b" ".join(words).decode())
+            self.blocks.append(block)
+            self.elements[block.element].chars += len(block.text)
         self._text.clear()
 
     def _enter(self, parent: int, tag: str, given: dict[str, str]) -> int:
@@ -138,15 +177,13 @@ class _Outliner(HTMLParser):
         is_layout = tag in _SECTIONS or (tag in _LISTS_AND_TABLES and not outer.in_article)
         if not is_layout and not names:
             return parent
-        words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))
+        words = tuple(_NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)))
         marks = (_FURNITURE_TAGS & {tag}) | _FURNITURE_WORDS.intersection(words)
-        is_main = tag == "main" or given.get("role") == "main"
         if outer.in_article:
             marks.discard("header")
-        in_furniture = not is_main and (outer.in_furniture or bool(marks))
-        is_article = is_main or (tag == "article" and not in_furniture)
+        is_article = tag in ("article", "main") or given.get("role") == "main"
         in_article = is_article or outer.in_article
         self.elements.append(
-            Element(parent, " ".join([tag, *words]), is_article, in_article, in_furniture, [tag])
+            Element(parent, tag, words, is_article, in_article, bool(marks), style=[tag])
         )
         return len(self.elements) - 1

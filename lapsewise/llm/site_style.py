@@ -4,8 +4,8 @@ After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Minin
 pages of a host are merged into a site style tree, in which elements at the same place share a
 node. Entropy measures how much a node's presentation and content vary from page to page, and its
 importance is that entropy times the text it holds on an average page. Importance adds up along the
-branches. Each page keeps the one branch that has nearly all of it, less any nodes in there that
-hardly vary; menus, adverts and footers lie on other branches.
+branches. Each page keeps the one branch that has most of it, less any nodes in there that hardly
+vary; menus, adverts and footers lie on other branches.
 
 The tree is a table with a row per node, built by aggregation, so a host may be of any size.
 """
@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lapsewise.llm.frames import or_empty, unwrap, workspace, wrap, wrapped_column
-from lapsewise.llm.page_outline import Block, Element, outline
+from lapsewise.llm.page_outline import Element, branch_totals, marked_as_noise, outline
 from lapsewise.llm.urls import url_host
 from lapsewise.operators.joins import look_up
 from lapsewise.sources.scratch import materialize
 
 CONTENT_WEIGHT = 0.9
-MAX_LINK_SHARE = 0.7
 
 _CONTENT = pa.struct({"block": pa.int64(), "chars": pa.int64()})
 _NODE = pa.struct({"node": pa.int64(), "style": pa.int64(), "content": pa.list_(_CONTENT)})
@@ -38,14 +37,14 @@ class _Node(NamedTuple):
 
 
 def extract_main_text(
-    pages: DataFrame, main_share: float = 0.8, min_entropy: float = 0.35, trust_markup: bool = True
+    pages: DataFrame, main_share: float = 0.6, min_entropy: float = 0.35, trust_markup: bool = True
 ) -> DataFrame:
     """Add ``text``, the main text of each ``html``, learning each site from the host of ``url``.
 
-    The text comes from the deepest branch with ``main_share`` of the page's importance and with
-    its headline, less the nodes under ``min_entropy``. Scripts, styles and markup go. The blocks
-    that remain have their character references decoded and their white space collapsed, and are
-    joined by line breaks.
+    The text comes from the deepest branch that has ``main_share`` of the page's importance and
+    splits no article, less the nodes under ``min_entropy``. Scripts, styles and markup go. The
+    blocks that remain have their character references decoded and their white space collapsed,
+    and are joined by line breaks.
 
     Reader comments vary as much as articles do, and a site of one page shows nothing. So with
     ``trust_markup`` there is no importance in what a page marks as comments, adverts or the like,
@@ -69,7 +68,7 @@ def extract_main_text(
     def main_text(html: str | None, nodes: list[dict] | None) -> str:
         elements, blocks = outline(html or "")
         shared = {node.pop("element"): _Node(**node) for node in nodes or ()}
-        rating = _rate(elements, blocks, shared, min_entropy, trust_markup)
+        rating = _rate(elements, shared, min_entropy, trust_markup)
         kept = _main_branch(elements, rating, main_share, trust_markup) & rating.keys()
         return "\n".join(text for element, text in blocks if element in kept)
 
@@ -128,13 +127,13 @@ def _nodes_of(host: str, html: str) -> list[tuple[int, int, list[tuple[int, int]
     for element, text in blocks:
         contents[element].add((_hash(text), len(text)))
     # Siblings that look alike are told apart by their order, among pages with as many of them.
-    alike = Counter((element.parent, element.signature) for element in elements)
+    alike = Counter((element.parent, element.tag, element.names) for element in elements)
     seen, nodes = Counter(), []
     for element, content in zip(elements, contents):
-        kind = element.parent, element.signature
+        kind = element.parent, element.tag, element.names
         seen[kind] += 1
         above = nodes[element.parent][0] if nodes else host
-        node = _hash(f"{above}/{element.signature}/{seen[kind]}/{alike[kind]}")
+        node = _hash(f"{above}/{element.tag}{element.names}/{seen[kind]}/{alike[kind]}")
         nodes.append((node, _hash(" ".join(element.style)), sorted(content)))
     return nodes
 
@@ -144,46 +143,52 @@ def _hash(text: str) -> int:
 
 
 def _rate(
-    elements: list[Element],
-    blocks: list[Block],
-    shared: dict[int, _Node],
-    min_entropy: float,
-    trust_markup: bool,
+    elements: list[Element], shared: dict[int, _Node], min_entropy: float, trust_markup: bool
 ) -> dict[int, float]:
     """The importance of each element whose text may belong to the article."""
-    chars = Counter()
-    for element, text in blocks:
-        chars[element] += len(text)
-    nodes = {at: _Node(1.0, length) for at, length in chars.items()} | shared
-    if trust_markup:
-        has_article = any(element.is_article for element in elements)
-        for at, element in enumerate(elements):
-            is_links = element.link_chars > MAX_LINK_SHARE * chars[at]
-            if element.in_furniture or (not element.in_article and (has_article or is_links)):
-                nodes.pop(at, None)
+    noise = marked_as_noise(elements) if trust_markup else ()
+    nodes = {
+        at: shared.get(at, _Node(1.0, element.chars))
+        for at, element in enumerate(elements)
+        if element.chars and at not in noise
+    }
     varying = {
         at: node.importance
         for at, node in nodes.items()
         if node.entropy >= min_entropy or (trust_markup and elements[at].is_article)
     }
     # Among near copies even the article looks constant, but it is the bulk of the page.
-    half = chars.total() / 2
-    return varying or {at: chars[at] for at in nodes if chars[at] > half}
+    half = sum(element.chars for element in elements) / 2
+    return varying or {at: elements[at].chars for at in nodes if elements[at].chars > half}
 
 
 def _main_branch(
     elements: list[Element], rating: dict[int, float], main_share: float, trust_markup: bool
 ) -> set[int]:
-    """The elements of the deepest branch that has the main share and every headline."""
-    importance = [rating.get(at, 0.0) for at in range(len(elements))]
-    headlines = [at in rating and "h1" in element.style for at, element in enumerate(elements)]
-    for at in range(len(elements) - 1, 0, -1):
-        importance[elements[at].parent] += importance[at]
-        headlines[elements[at].parent] += headlines[at]
+    """Follow the main share down from the root, and return the branch where that ends.
+
+    It ends at an element that is an article as a whole: one that is marked as such, has paragraphs
+    or like sections of its own, or would leave a headline behind.
+    """
+    importance = branch_totals(elements, (rating.get(at, 0.0) for at in range(len(elements))))
+    headlines = branch_totals(
+        elements, (at in rating and "h1" in element.style for at, element in enumerate(elements))
+    )
+    sections = Counter(
+        (element.parent, element.tag, element.names)
+        for at, element in enumerate(elements)
+        if importance[at] and (element.names or element.tag == "section")
+    )
+    whole = {parent for (parent, _, _), count in sections.items() if count > 1}
+    whole |= {at for at in rating if "p" in elements[at].style}
+    if trust_markup:
+        whole |= {at for at, element in enumerate(elements) if element.tag == "article"}
+
     main, branch = 0, {0}
     for at, element in enumerate(elements):
-        is_main = importance[at] >= main_share * importance[0] > 0 and headlines[at] == headlines[0]
-        if is_main and not (trust_markup and elements[main].signature.startswith("article")):
+        has_share = importance[at] >= main_share * importance[0] > 0
+        may_enter = element.parent == main and main not in whole and headlines[at] == headlines[0]
+        if has_share and may_enter:
             main, branch = at, {at}
         elif element.parent in branch:
             branch.add(at)

@@ -29,9 +29,8 @@ from lapsewise.llm.minimizers import minimizer_runs
 from lapsewise.sources.scratch import materialize
 
 MIN_BYTES_RANGE = range(2, 1025)
-MAX_BUCKET_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
-_BLOCK_BYTES = 1 << 17
 _OWNER = ["doc", "variant"]
 _POSITION = [*_OWNER, "start"]
 _SEGMENTS = "key long, doc long, variant long, start long, size long, bytes binary"
@@ -39,7 +38,7 @@ _SPANS = "doc long, variant long, start long, end long"
 
 
 def cut_repeats(
-    docs: DataFrame, min_bytes: int = 100, max_bucket_bytes: int = MAX_BUCKET_BYTES
+    docs: DataFrame, min_bytes: int = 100, max_bucket_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add ``removed``, the repeated spans of each ``text``, and ``remainder``, the other bytes.
 
@@ -83,7 +82,7 @@ def drop_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     text, untouched = wrapped_column("text"), F.col("spans").isNull()
     # Declared nondeterministic so that the filter reads the column instead of computing it again.
     left = shorten.asNondeterministic()(F.when(~untouched, text), "spans")
-    marked = _with_spans(docs, min_bytes, MAX_BUCKET_BYTES).withColumn("left", left)
+    marked = _with_spans(docs, min_bytes, BLOCK_BYTES).withColumn("left", left)
     kept = marked.where(untouched | (F.col("left") != ""))
     return unwrap(kept, text=F.when(untouched, text).otherwise(F.col("left")))
 
@@ -92,8 +91,8 @@ def _with_spans(docs: DataFrame, min_bytes: int, max_bucket_bytes: int) -> DataF
     """The wrapped documents with their repeated ``spans``, which may overlap; null if none."""
     if min_bytes not in MIN_BYTES_RANGE:
         raise ValueError(f"min_bytes must lie in {MIN_BYTES_RANGE}")
-    if max_bucket_bytes > MAX_BUCKET_BYTES:
-        raise ValueError(f"A bucket may hold at most {MAX_BUCKET_BYTES} bytes")
+    if max_bucket_bytes > BLOCK_BYTES:
+        raise ValueError(f"A bucket may hold at most {BLOCK_BYTES} bytes")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
     wrapped = wrap(docs, doc=doc, variant=text_variant())
     data = or_empty(wrapped_column("text")).cast("binary")
@@ -183,7 +182,7 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
         buckets = np.flatnonzero(run_heads(held["key"].to_numpy()))
-        blocks = buckets[run_heads(as_bytes(held["bytes"])[1][buckets] // _BLOCK_BYTES)]
+        blocks = buckets[run_heads(as_bytes(held["bytes"])[1][buckets] // BLOCK_BYTES)]
         for first, end in pairwise(blocks):
             yield _block_repeats(held[first:end], length)
         held = held[blocks[-1] :]

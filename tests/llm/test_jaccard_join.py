@@ -90,6 +90,13 @@ def test_one_of_each_class_stays_among_odd_rows(spark):
     assert_same_rows(drop_near_duplicates(docs), as_dicts(docs)[: len(stays)])
 
 
+def test_a_repeated_id_links_through_each_of_its_texts(spark):
+    first, second = prose(1, 99), prose(2, 99)
+    rows = [(1, first), (1, second), (2, f"{first} x"), (3, f"{second} y"), (None, first)]
+    classes = similarity_classes(table(spark, "documents", rows)).orderBy("doc_id").collect()
+    assert classes == [(None, 95, None), (1, 95, 1), (1, 95, 1), (2, 96, 1), (3, 96, 1)]
+
+
 def test_no_documents_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
 

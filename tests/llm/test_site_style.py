@@ -60,10 +60,10 @@ def test_the_tree_alone_loses_no_article_and_is_exact_where_articles_dominate_a_
     surplus = Counter()
     for row in rows:
         visible = sum(len(block.text) for block in outline(row["html"])[1])
-        surplus[row["url"].split("/")[2]] += len(articles[row["page_id"]]) - 0.8 * visible
+        surplus[row["url"].split("/")[2]] += len(articles[row["page_id"]]) - 0.6 * visible
         assert articles[row["page_id"]] in row["text"]
     dominated = [row for row in rows if surplus[row["url"].split("/")[2]] > 0]
-    assert len(dominated) >= 0.95 * len(rows)
+    assert len(dominated) >= 0.99 * len(rows)
     assert all(row["text"] == articles[row["page_id"]] for row in dominated)
 
 
@@ -97,5 +97,21 @@ def test_marked_furniture_goes_and_odd_pages_are_defined(spark):
     assert extract(spark, pages) == expected
 
 
+def test_the_main_branch_splits_no_article_and_leaves_unmarked_comments(spark):
+    body, rest, comment = prose(1, 240), prose(2, 24), prose(3, 60)
+    long, short = paragraphs(body), paragraphs(rest)
+    layouts = [
+        f"<div><section>{long}</section><section>{short}</section></div>",
+        f"<div><div>{long}</div>{short}</div>",
+        f"<div><div class=a>{long}</div><div class=a>{short}</div></div>",
+    ]
+    pages = [f"{layout}<div><div>{paragraphs(comment)}</div></div>" for layout in layouts]
+    pages.append(f"<form><nav>Menu</nav><div><h1>Title</h1><div>{long}</div></div></form>")
+
+    texts = extract(spark, [(f"http://{at}.test/", page) for at, page in enumerate(pages)])
+
+    assert texts == [f"{body}\n{rest}"] * 3 + [f"Title\n{body}"]
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract(spark, []) == []

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from lapsewise.llm.bucket_pointers import sort_suffixes
 from lapsewise.llm.minimizers import minimizer_runs
 from lapsewise.llm.queries import repeated_spans
-from lapsewise.llm.suffix_dedup import cut_repeats, drop_repeats
+from lapsewise.llm.suffix_dedup import BLOCK_BYTES, cut_repeats, drop_repeats
 from tests.llm.support import SAMPLE, documents, prose, sample_rows, table, with_clashes
 from tests.support import as_dicts, assert_same_rows, data_dir
 
@@ -69,7 +69,7 @@ def test_the_sample_corpus_equals_a_set_of_all_substrings(spark):
     assert_same_rows(repeated_spans(spark, data_dir(SAMPLE)), expected)
 
 
-@pytest.mark.parametrize("length, bucket_bytes", [(2, 1 << 20), (40, 1 << 20), (40, 200)])
+@pytest.mark.parametrize("length, bucket_bytes", [(2, BLOCK_BYTES), (40, BLOCK_BYTES), (40, 200)])
 def test_common_passages_are_cut_exactly_at_any_bucket_size(spark, length, bucket_bytes):
     draw, common = random.Random(4), prose(0, 30)
     texts = ["a" * 41, "é𝄞" * 9000, None, "", "a" * 3000, prose(1, 9000), prose(1, 9000)]
