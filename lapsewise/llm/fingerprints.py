@@ -6,8 +6,6 @@ phrases, from which the Jaccard similarity of two dictionaries can be estimated
 "An Alternative to NCD for Large Sequences, Lempel-Ziv Jaccard Distance", KDD 2017).
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,19 +19,18 @@ from lapsewise.llm.frames import or_empty
 SIGNATURE_SIZE = 128
 
 
-def phrases(data: bytes) -> Iterator[bytes]:
+def phrases(data: bytes) -> list[bytes]:
     """The LZ78 dictionary of the bytes, in order of discovery."""
-    # A phrase is known by its end position; a key is a known phrase followed by one more byte.
-    dictionary: dict[int, int] = {}
-    phrase = start = 0
+    trie: dict[int, dict] = {}
+    found, node, start = [], trie, 0
     for end, byte in enumerate(data, 1):
-        extended = phrase + byte
-        if extended in dictionary:
-            phrase = dictionary[extended]
+        if byte in node:
+            node = node[byte]
         else:
-            dictionary[extended] = end << 8
-            yield data[start:end]
-            phrase, start = 0, end
+            node[byte] = {}
+            found.append(data[start:end])
+            node, start = trie, end
+    return found
 
 
 def phrase_fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
