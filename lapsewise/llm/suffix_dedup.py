@@ -6,6 +6,7 @@ built in independent blocks:
 1. Every suffix is dealt to a block by a q-gram of its first bytes. Taking the q-gram of least hash
    lets neighbouring suffixes travel together, as one segment of text.
 2. A q-gram that only one segment has cannot be part of a repeat, so that segment is not shipped.
+   Nor is a segment that equals an earlier one of its batch: it is a repeat from end to end.
 3. A q-gram with more text than a block may hold sheds its equal segments, and the others are dealt
    anew by longer q-grams. However common a passage is, no task gets all its occurrences.
 4. Each block is sorted by bucket-pointer refinement. All suffixes of a final bucket but the
@@ -107,8 +108,8 @@ def _repeated_spans(texts: DataFrame, length: int, max_bucket_bytes: int) -> Dat
     first_gram, *longer_grams = sorted({-(-length * 5 // 16), length * 5 // 6, length})
     distinct = texts.repartition("doc").dropDuplicates(_OWNER)
     marked = distinct.join(_lone_keys(texts, length, first_gram), "doc", "left")
-    segments = _segments(marked, length, first_gram)
-    sortable, spans = [], []
+    segments, copies = _segments(marked, length, first_gram)
+    sortable, spans = [], [copies]
     for gram in [*longer_grams, None]:
         sizes = segments.groupBy("key").agg(F.sum("size").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > max_bucket_bytes).select("key"), "keys")
@@ -119,7 +120,8 @@ def _repeated_spans(texts: DataFrame, length: int, max_bucket_bytes: int) -> Dat
         spans.append(copies)
         # Once the q-gram is the whole string, a key's distinct segments differ in length only.
         if gram:
-            segments = _segments(segments, length, gram)
+            segments, copies = _segments(segments, length, gram)
+            spans.append(copies)
     dealt = reduce(DataFrame.unionByName, sortable, segments).repartition("key")
     ordered = dealt.sortWithinPartitions("key", *_POSITION)
     found = ordered.mapInArrow(lambda batches: _sort_blocks(batches, length), _SPANS)
@@ -140,16 +142,21 @@ def _lone_keys(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return materialize(lone.groupBy("doc").agg(F.collect_list("key").alias("lone")), "lone-keys")
 
 
-def _segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """Cut stretches of text into segments of one key, leaving out the keys listed as ``lone``."""
+def _segments(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """Cut stretches of text into segments of one key, leaving out the keys listed as ``lone``.
+
+    Returns the distinct segments of each batch, and the spans of their later copies.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by([(name, "ascending") for name in _POSITION])
             data, offsets = as_bytes(batch["bytes"])
             runs = minimizer_runs(data, offsets, length, gram)
             if "lone" in batch.schema.names:
                 runs = runs.where(~np.asarray(pc.is_in(runs.keys, batch["lone"].flatten())))
             raw, bounds = data.tobytes(), zip(runs.starts.tolist(), runs.ends.tolist())
+            contents = pa.array([raw[start:end] for start, end in bounds], pa.binary())
             owners = batch.select(_POSITION).take(runs.rows)
             yield pa.record_batch(
                 {
@@ -157,11 +164,13 @@ def _segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
                     **{name: owners[name] for name in _OWNER},
                     "start": owners["start"].to_numpy() + runs.starts - offsets[runs.rows],
                     "size": runs.ends - runs.starts,
-                    "bytes": pa.array([raw[start:end] for start, end in bounds], pa.binary()),
+                    "bytes": pc.if_else(_is_first(contents.dictionary_encode()), contents, None),
                 }
             )
 
-    return materialize(texts.mapInArrow(cut, _SEGMENTS), "segments")
+    segments = materialize(texts.mapInArrow(cut, _SEGMENTS), "segments")
+    is_copy = F.col("bytes").isNull()
+    return segments.where(~is_copy), _whole_spans(segments.where(is_copy))
 
 
 def _shed_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -170,10 +179,16 @@ def _shed_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     earliest = segments.groupBy(*content).agg(F.min(position).alias("earliest"))
     earliest = materialize(earliest, "segments")
     later = segments.join(earliest, content).where(position > F.col("earliest"))
-    return (
-        earliest.select(*content, "earliest.*"),
-        later.select(*_POSITION, (F.col("start") + F.col("size")).alias("end")),
-    )
+    return earliest.select(*content, "earliest.*"), _whole_spans(later)
+
+
+def _whole_spans(segments: DataFrame) -> DataFrame:
+    return segments.select(*_POSITION, (F.col("start") + F.col("size")).alias("end"))
+
+
+def _is_first(coded: pa.DictionaryArray) -> np.ndarray:
+    """True where a value occurs for the first time, and so gets a higher code than any before."""
+    return run_heads(np.maximum.accumulate(coded.indices.to_numpy()))
 
 
 def _sort_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -193,7 +208,7 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 def _block_repeats(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Sort a block's distinct segments; a later copy of one is a repeat from end to end."""
     coded = block["bytes"].dictionary_encode()
-    is_first = run_heads(np.maximum.accumulate(coded.indices.to_numpy()))
+    is_first = _is_first(coded)
     data, offsets = as_bytes(coded.dictionary)
 
     repeats = repeated_starts(data, offsets, length)
