@@ -59,6 +59,11 @@ def chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The 64-bit hashes of unsigned 64-bit numbers."""
+    return chain_hashes(chain_hashes(values, values), values) * _ODD_MULTIPLIER
+
+
 class Words(NamedTuple):
     """The words of some texts in a row, each as its index in ``vocabulary``."""
 

@@ -8,29 +8,28 @@ phrases, from which the Jaccard similarity of two dictionaries can be estimated
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.arrays import run_heads
+from lapsewise.llm.arrays import run_heads, scramble
 from lapsewise.llm.frames import or_empty
 
 # Gives the likeness a standard error of at most 0.045.
 SIGNATURE_SIZE = 128
 
 
-def phrases(data: bytes) -> list[bytes]:
-    """The LZ78 dictionary of the bytes, in order of discovery."""
+def phrase_bounds(data: bytes) -> list[int]:
+    """The offsets, from 0, that cut the bytes into the phrases of their LZ78 dictionary."""
     trie: dict[int, dict] = {}
-    found, node, start = [], trie, 0
+    node, bounds = trie, [0]
     for end, byte in enumerate(data, 1):
         if byte in node:
             node = node[byte]
         else:
             node[byte] = {}
-            found.append(data[start:end])
-            node, start = trie, end
-    return found
+            node = trie
+            bounds.append(end)
+    return bounds
 
 
 def phrase_fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
@@ -74,5 +73,10 @@ def as_hex(fingerprint: Column | str) -> Column:
 
 
 def _signature(data: bytes, size: int) -> np.ndarray:
-    hashes = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, phrases(data)), np.uint32).view("i4"))
+    """A phrase's hash is the sum of those of its bytes, each hashed with its place in it."""
+    bounds = np.array(phrase_bounds(data), np.int64)
+    starts, covered = bounds[:-1], np.frombuffer(data, np.uint8)[: bounds[-1]]
+    places = np.arange(1, len(covered) + 1) - np.repeat(starts, np.diff(bounds))
+    sums = np.add.reduceat(scramble((places << 8 | covered).view(np.uint64)), starts)
+    hashes = np.sort((sums >> np.uint64(32)).astype(np.int32))
     return hashes[np.flatnonzero(run_heads(hashes))[:size]]

@@ -1,5 +1,7 @@
 """Lempel-Ziv phrases and the likeness of their signatures."""
 
+from itertools import pairwise
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,8 +11,8 @@ from lapsewise.llm.fingerprints import (
     add_fingerprints,
     as_hex,
     likeness,
+    phrase_bounds,
     phrase_fingerprint,
-    phrases,
 )
 from tests.llm.support import documents, prose, table, with_clashes
 from tests.support import as_dicts, frame
@@ -27,7 +29,8 @@ def plain_phrases(data: bytes) -> set[bytes]:
 
 @given(st.binary() | st.text("a\0").map(str.encode))
 def test_each_phrase_is_the_shortest_new_one(data):
-    assert sorted(phrases(data)) == sorted(plain_phrases(data))
+    phrases = [data[start:end] for start, end in pairwise(phrase_bounds(data))]
+    assert sorted(phrases) == sorted(plain_phrases(data))
 
 
 def test_likeness_estimates_the_share_of_common_phrases(spark):
