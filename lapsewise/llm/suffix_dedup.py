@@ -8,7 +8,7 @@ built in independent blocks:
 2. A q-gram that only one segment has cannot be part of a repeat, so that segment is not shipped.
    Nor is a segment that equals an earlier one of its batch: it is a repeat from end to end.
 3. A q-gram with more text than a block may hold sheds its equal segments, and the others are dealt
-   anew by longer q-grams. However common a passage is, no task gets all its occurrences.
+   anew, from step 1, by longer q-grams. However common a passage is, no task gets all of it.
 4. Each block is sorted by bucket-pointer refinement. All suffixes of a final bucket but the
    earliest are repeats. Hashes only choose the block: matches are found on the bytes.
 """
@@ -106,9 +106,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, max_bucket_bytes: int) -> DataF
 
 def _repeated_spans(texts: DataFrame, length: int, max_bucket_bytes: int) -> DataFrame:
     first_gram, *longer_grams = sorted({-(-length * 5 // 16), length * 5 // 6, length})
-    distinct = texts.repartition("doc").dropDuplicates(_OWNER)
-    marked = distinct.join(_lone_keys(texts, length, first_gram), "doc", "left")
-    segments, copies = _segments(marked, length, first_gram)
+    segments, copies = _segments(texts, length, first_gram)
     sortable, spans = [], [copies]
     for gram in [*longer_grams, None]:
         sizes = segments.groupBy("key").agg(F.sum("size").alias("size"))
@@ -129,21 +127,22 @@ def _repeated_spans(texts: DataFrame, length: int, max_bucket_bytes: int) -> Dat
 
 
 def _lone_keys(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """For each document, the keys that belong to just one place in the whole corpus."""
+    """For each ``stretch`` of text, the keys that belong to just one place among all of them."""
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = minimizer_runs(*as_bytes(batch["bytes"]), length, gram)
-            owners, uses = batch["doc"].take(runs.rows), runs.periodic.astype(np.int8) + 1
-            yield pa.record_batch({"key": runs.keys, "doc": owners, "uses": uses})
+            stretches, uses = batch["stretch"].take(runs.rows), runs.periodic.astype(np.int8) + 1
+            yield pa.record_batch({"key": runs.keys, "stretch": stretches, "uses": uses})
 
-    keys = texts.mapInArrow(list_keys, "key long, doc long, uses byte").groupBy("key")
-    lone = keys.agg(F.min("doc").alias("doc"), F.sum("uses").alias("uses")).where("uses = 1")
-    return materialize(lone.groupBy("doc").agg(F.collect_list("key").alias("lone")), "lone-keys")
+    keys = texts.mapInArrow(list_keys, "key long, stretch long, uses byte").groupBy("key")
+    counted = keys.agg(F.min("stretch").alias("stretch"), F.sum("uses").alias("uses"))
+    lone = counted.where("uses = 1").groupBy("stretch").agg(F.collect_list("key").alias("lone"))
+    return materialize(lone, "lone-keys")
 
 
 def _segments(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """Cut stretches of text into segments of one key, leaving out the keys listed as ``lone``.
+    """Cut stretches of text into segments of one key, leaving out those that cannot repeat.
 
     Returns the distinct segments of each batch, and the spans of their later copies.
     """
@@ -153,8 +152,7 @@ def _segments(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, Data
             batch = batch.sort_by([(name, "ascending") for name in _POSITION])
             data, offsets = as_bytes(batch["bytes"])
             runs = minimizer_runs(data, offsets, length, gram)
-            if "lone" in batch.schema.names:
-                runs = runs.where(~np.asarray(pc.is_in(runs.keys, batch["lone"].flatten())))
+            runs = runs.where(~np.asarray(pc.is_in(runs.keys, batch["lone"].flatten())))
             raw, bounds = data.tobytes(), zip(runs.starts.tolist(), runs.ends.tolist())
             contents = pa.array([raw[start:end] for start, end in bounds], pa.binary())
             owners = batch.select(_POSITION).take(runs.rows)
@@ -168,7 +166,11 @@ def _segments(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, Data
                 }
             )
 
-    segments = materialize(texts.mapInArrow(cut, _SEGMENTS), "segments")
+    # A lone key is lone everywhere, so it does no harm if two stretches share this hash.
+    texts = texts.select(F.xxhash64(*_POSITION).alias("stretch"), *_POSITION, "bytes")
+    distinct = texts.repartition("stretch").dropDuplicates(["stretch", *_POSITION])
+    marked = distinct.join(_lone_keys(texts, length, gram), "stretch", "left")
+    segments = materialize(marked.mapInArrow(cut, _SEGMENTS), "segments")
     is_copy = F.col("bytes").isNull()
     return segments.where(~is_copy), _whole_spans(segments.where(is_copy))
 
