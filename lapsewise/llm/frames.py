@@ -12,11 +12,11 @@ from lapsewise.sources.tables import save_table
 
 _CALLERS = "caller:"
 
-_WORKSPACE_SETTINGS = {
-    # Every step ends in a written table, after which its shuffle files are of no more use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# Every step ends in a written table, after which its shuffle files are of no more use.
+_WORKSPACE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 21
 
 
 @contextmanager
@@ -25,11 +25,22 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame
 
     The block receives a function that writes the one table that is to outlast it.
     """
+    limit_batches(spark)
     result_path = scratch_path(spark, purpose)
     with scratch_space(spark), tuned(spark, _WORKSPACE_SETTINGS):
         yield lambda rows: save_table(rows, result_path)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has a limit of its own.
+
+    Several copies of each batch lie outside the executor's heap. The setting stays in force,
+    because Spark reads it only when the caller computes the result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Add working columns, and rename the caller's so that nothing can clash with them."""
     own = (_CALLERS + name for name in rows.columns)
