@@ -14,7 +14,6 @@ from lapsewise.defaults import RECENT_DAYS
 from lapsewise.functions.aggregates import latest_sighting, total, total_if
 from lapsewise.functions.churn import is_recent
 from lapsewise.functions.dates import days
-from lapsewise.operators.cleaning import reference_time
 from lapsewise.schema import CUSTOMER, MONEY_TOTAL
 
 MONTH_COUNTS = {month: f"rows_in_month_{month}" for month in range(1, 13)}
