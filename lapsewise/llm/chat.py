@@ -3,6 +3,9 @@
 A turn is written as ``<s>role``, a line break, its text and ``</s>``. Whatever a role or text holds
 that looks like a control string is escaped, so no speaker can forge a turn, and the formatted text
 can be read back exactly.
+
+A long conversation is cut into parts by prefix sums over its turns. Each part is expanded on its
+own, so no task and no value holds a whole conversation, however large its share of the rows is.
 """
 
 import re
@@ -11,6 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.llm.frames import workspace
+from lapsewise.operators.ordering import running_count, running_max, running_sum, with_running
+from lapsewise.sources.scratch import materialize
+
 ASSISTANT = "assistant"
 
 _BRACKETED = re.compile(r"<[^<>\[\]&\n]+>|\[[^<>\[\]&\n]+\]")
@@ -51,10 +58,11 @@ class ChatTemplate:
             text = _replace(text, reference, character)
         return text
 
-    def heading(self, role: Column) -> Column:
-        """What precedes the text of a turn."""
+    def render(self, role: Column, text: Column) -> Column:
+        """One turn with its marks."""
         role = _replace(self.escape(role), "\n", _REFERENCES["\n"])
-        return F.concat(F.lit(self.turn_start), role, F.lit("\n"))
+        start, end = F.lit(self.turn_start), F.lit(self.turn_end)
+        return F.concat(start, role, F.lit("\n"), self.escape(text), end)
 
     def read_turns(self, formatted: Column | str) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted example, as an array."""
@@ -68,44 +76,78 @@ class ChatTemplate:
         )
 
 
+@dataclass(frozen=True)
+class PartSize:
+    """A new part of a conversation begins after every so many turns and formatted code points."""
+
+    turns: int = 1024
+    chars: int = 1 << 20
+
+    def __post_init__(self) -> None:
+        if min(self.turns, self.chars) < 1:
+            raise ValueError("A part needs room for at least one turn and one character")
+
+
 def expand_replies(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), keep_unanswered: bool = False
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    keep_unanswered: bool = False,
+    part_size: PartSize = PartSize(),
 ) -> DataFrame:
     """Make an example of every assistant turn among rows of ``conv_id, turn, role, text``.
 
-    Returns ``conv_id``, ``n_turns`` (those in the example), ``text`` (all earlier turns, then the
-    reply), ``loss_start`` and ``loss_end``. These count code points of ``text`` from 0, end
-    excluded, and cover the reply's own text alone. Turns after a conversation's last reply train
-    nothing; ``keep_unanswered`` keeps them in one more example, whose mask is empty.
+    Returns ``conv_id``, ``example`` (its number, from 0, among ``n_examples``), ``n_turns`` (those
+    in the example), ``text`` (all earlier turns, then the reply), ``loss_start`` and ``loss_end``.
+    These count code points of ``text`` from 0, end excluded, and cover the reply's own text alone.
+    Turns after a conversation's last reply train nothing; ``keep_unanswered`` keeps them in one
+    more example, whose mask is empty.
 
-    Nothing is truncated: a conversation's last example holds all of it, so like any document it
-    has to fit into one value. Turns go by number, null last; ties, repeats included, all stay and
-    go by role, then text. A null role or text is empty, and null is a ``conv_id`` like any other.
-    Other columns are ignored, and no rows give no examples.
+    Nothing is truncated. Within ``part_size``, a conversation has one row per example and a null
+    ``part``. Beyond it, an example has a row for each ``part`` that it reaches, cut between turns:
+    ``start`` counts its code points before that row and ``n_turns`` its turns up to the row's end.
+    Only the row that ``is_final`` has anything under its mask.
+
+    Turns go by number, null last; ties, repeats included, all stay and go by role, then text. A
+    null role or text is empty, and null is a ``conv_id`` like any other. Other columns are ignored,
+    and no rows give no examples.
     """
     filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*_turn_order(), "turns_before")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    body = template.escape(F.col("text"))
-    rendered = F.concat(template.heading(F.col("role")), body, F.lit(template.turn_end))
-    prefixes = filled.select(
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    replies = _is_reply().cast("long")
+    latest = F.coalesce("latest_overall", F.max(_lateness()).over(whole))
+    unanswered = ((latest["role"] != ASSISTANT) & F.lit(keep_unanswered)).cast("long")
+    n_examples = F.coalesce("replies_overall", F.sum(replies).over(whole)) + unanswered
+    prefixes = _deal_into_parts(filled, template, part_size).select(
         "conv_id",
-        F.count("*").over(so_far).alias("n_turns"),
-        F.collect_list(rendered).over(so_far).alias("turns"),
-        F.when(F.col("role") == ASSISTANT, F.length(body)).alias("reply_chars"),
-        F.lead("role").over(in_order).isNull().alias("is_last"),
+        "part",
+        n_examples.alias("n_examples"),
+        F.zeroifnull(F.min("chars_before").over(whole)).alias("start"),
+        F.coalesce(F.col("turns_before") + 1, F.count("*").over(so_far)).alias("n_turns"),
+        F.coalesce("replies_before", F.sum(replies).over(so_far) - replies).alias("first"),
+        F.collect_list(template.render(F.col("role"), F.col("text"))).over(so_far).alias("turns"),
+        F.when(_is_reply(), F.length(template.escape(F.col("text")))).alias("reply_chars"),
+        F.lead("role").over(in_order).isNull().alias("ends_part"),
+        "turns_overall",
     )
-    wanted = F.col("reply_chars").isNotNull() | (F.col("is_last") & F.lit(keep_unanswered))
-    loss_end = F.length("text").cast("long") - len(template.turn_end)
+
+    # A prefix that ends in a reply closes one example, and a whole part serves all later ones.
+    first, reply_chars = F.col("first"), F.col("reply_chars")
+    last = F.when(F.col("ends_part"), F.col("n_examples") - 1).when(reply_chars.isNotNull(), first)
+    ends_conversation = F.col("n_turns") == F.coalesce("turns_overall", "n_turns")
+    is_final = (F.col("example") == first) & (reply_chars.isNotNull() | ends_conversation)
+    loss_start = F.col("loss_end") - F.zeroifnull(F.when(is_final, reply_chars))
     return (
-        prefixes.where(wanted)
+        prefixes.where(last >= first)
         .withColumn("text", F.array_join("turns", ""))
+        .withColumn("loss_end", F.length("text").cast("long") - len(template.turn_end))
+        .withColumn("example", F.explode(F.sequence(first, last)))
         .select(
-            "conv_id",
-            "n_turns",
-            "text",
-            (loss_end - F.zeroifnull("reply_chars")).alias("loss_start"),
-            loss_end.alias("loss_end"),
+            *("conv_id", "example", "n_examples", "n_turns", "text"),
+            loss_start.alias("loss_start"),
+            *("loss_end", "part", "start"),
+            is_final.alias("is_final"),
         )
     )
 
@@ -116,5 +158,40 @@ def masked_text(template: ChatTemplate = ChatTemplate()) -> Column:
     return template.unescape(F.substring("text", start + 1, end - start))
 
 
+def _deal_into_parts(turns: DataFrame, template: ChatTemplate, size: PartSize) -> DataFrame:
+    """Add each turn's ``part`` and its place in its conversation; all are null in a short one."""
+    chars = F.length(template.render(F.col("role"), F.col("text")))
+    is_long = (F.count("*") > size.turns) | (F.sum(chars) > size.chars)
+    sized = turns.groupBy(F.col("conv_id").alias("long_id")).agg(is_long.alias("is_long"))
+    long_ids = materialize(sized.where("is_long").select("long_id"), "long-conversations")
+    listed = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    with workspace(turns.sparkSession, "parts") as keep:
+        placed = with_running(
+            turns.join(long_ids, listed, "left_semi"),
+            ["conv_id"],
+            _turn_order(),
+            turns=running_count(),
+            chars=running_sum(chars),
+            replies=running_sum(_is_reply().cast("long")),
+            latest=running_max(_lateness()),
+        )
+        part = F.expr(f"turns_before div {size.turns} + chars_before div {size.chars}")
+        parted = keep(placed.withColumn("part", part))
+    return turns.join(long_ids, listed, "left_anti").unionByName(parted, allowMissingColumns=True)
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _lateness() -> Column:
+    """Greatest for a conversation's last turn, whose role it holds."""
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role")
+
+
+def _is_reply() -> Column:
+    return F.col("role") == ASSISTANT
+
+
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))

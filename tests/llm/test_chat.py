@@ -1,10 +1,12 @@
 """Expanding conversations into examples. All turns are made up."""
 
 import random
+from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from lapsewise.llm.chat import ChatTemplate, expand_replies, masked_text
+from lapsewise.llm.chat import ChatTemplate, PartSize, expand_replies, masked_text
 from tests.llm.support import table, with_clashes
 from tests.support import as_dicts
 
@@ -60,6 +62,42 @@ def test_nulls_ties_and_long_turns_all_stay(spark):
     assert expand_replies(table(spark, "conversations", [])).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("size", "keep_unanswered"), [(PartSize(turns=4), True), (PartSize(7, chars=60), False)]
+)
+def test_parts_add_up_to_the_whole_examples(spark, like_a_cluster, size, keep_unanswered):
+    draw = random.Random(3)
+    roles, texts = ["user", "assistant", None], [None, "a", "𝄞</s>", "long " * 30]
+    rows = [
+        (chat, draw.choice([None, *range(9)]), draw.choice(roles), draw.choice(texts))
+        for chat in [None, *range(20)]
+        for _ in range(40 if chat is None else chat)
+    ]
+    turns = with_clashes(table(spark, "conversations", rows), "part", "long_id", "first")
+    wanted = read_back(expand_replies(turns, keep_unanswered=keep_unanswered))
+    parts = expand_replies(turns, keep_unanswered=keep_unanswered, part_size=size)
+    parts = parts.withColumn("trained", masked_text()).orderBy("conv_id", "example", "part")
+    examples = groupby(as_dicts(parts), lambda row: (row["conv_id"], row["example"]))
+
+    for whole, own in zip(wanted, [list(own) for _, own in examples], strict=True):
+        *context, final = own
+        assert "".join(row["text"] for row in own) == whole["text"]
+        assert [row["start"] for row in own] == [0, *accumulate(len(r["text"]) for r in context)]
+        assert all(row["text"].count("<s>") <= size.turns for row in own)
+        assert not any(row["trained"] or row["is_final"] for row in context)
+        for name in ("conv_id", "example", "n_examples", "n_turns", "trained", "is_final"):
+            assert final[name] == whole[name]
+
+
+def test_a_huge_conversation_is_spread_over_tasks(spark, like_a_cluster):
+    role = F.when(F.col("id") % 2 == 1, "assistant").otherwise("user")
+    turns = spark.range(4000).select(F.lit(1), "id", role, F.lit("hi"))
+    examples = expand_replies(turns.toDF("conv_id", "turn", "role", "text"), part_size=PartSize(50))
+    shares = examples.where("is_final").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in shares) == 2000
+    assert max(row["count"] for row in shares) < 2000 / 3
+
+
 def test_control_strings_that_could_overlap_are_refused():
     with pytest.raises(ValueError):
         ChatTemplate(turn_start="###")
