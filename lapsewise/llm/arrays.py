@@ -19,10 +19,10 @@ def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The batch in runs of whole texts of about ``SLICE_BYTES``, to keep working arrays small."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The batch in runs of whole texts of about ``size`` bytes, to keep working arrays small."""
     _, offsets = as_bytes(texts)
-    firsts = np.flatnonzero(run_heads(offsets[:-1] // SLICE_BYTES))
+    firsts = np.flatnonzero(run_heads(offsets[:-1] // size))
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield texts[first:end]
 
@@ -81,7 +81,11 @@ def split_words(texts: pa.Array) -> Words:
     begins = in_word & after_gap[:-1]
     letters = data[in_word]
     cuts = np.append(np.flatnonzero(begins[in_word]), len(letters))
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(letters)]
+    return cut_words(letters, cuts, np.searchsorted(np.flatnonzero(begins), offsets))
+
+
+def cut_words(data: np.ndarray, cuts: np.ndarray, bounds: np.ndarray) -> Words:
+    """The bytes between each two cuts as a word."""
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    bounds = np.searchsorted(np.flatnonzero(begins), offsets)
     return Words(words.indices.to_numpy().astype(np.int64), words.dictionary, bounds)

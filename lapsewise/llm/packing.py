@@ -98,8 +98,7 @@ def _tokenise(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         encoder, filled = None, 0
         for batch in batches:
             encoder = encoder or TokenEncoder(shared_definition.value)
-            texts = batch["text"].to_pylist()
-            ids = [encoder.encode(text).astype(ID_TYPE).tobytes() + ending for text in texts]
+            ids = [own.astype(ID_TYPE).tobytes() + ending for own in encoder.encode(batch["text"])]
             counts = np.fromiter(map(len, ids), np.int64) // ID_TYPE.itemsize
             yield pa.record_batch(
                 {

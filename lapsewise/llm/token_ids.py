@@ -1,22 +1,32 @@
 """Token ids as the ``tokenizers`` library gives them for a tokenizer file.
 
 For a plain byte-level BPE, ``tiktoken`` yields the same ids from the same vocabulary about four
-times as fast, so it does the work wherever the two agree.
+times as fast, so it does the work wherever the two agree. Such a tokenizer never merges across the
+end of a word, so each distinct word of a batch is encoded only once.
 """
 
 import json
-import re
+import sys
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from lapsewise.llm.arrays import Words, as_bytes, cut_words, slices
+
 # How byte-level BPE cuts a text into the pieces within which it merges.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECE_END = re.compile(r"\S(?=[ \n])")
-_CHUNK_CHARS = 1 << 14
+# The bytes in which a white space character can end. The last such character is U+3000.
+_SPACE_ENDS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+# A special token of our own, which keeps words apart while they are encoded in one call.
+_SEPARATOR, _SEPARATOR_ID = chr(sys.maxunicode), (1 << 31) - 1
+# tiktoken's splitter cannot take an endless word or gap.
+_MAX_WORD_BYTES = 1 << 15
+_BATCH_BYTES = 1 << 22
 
 
 class TokenEncoder:
@@ -25,22 +35,33 @@ class TokenEncoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
         spec = json.loads(definition)
-        self._added_tokens = [token["content"] for token in spec["added_tokens"]]
+        self._special = [_SEPARATOR, *(token["content"] for token in spec["added_tokens"])]
         self._fast = _as_tiktoken(spec) if _is_plain_byte_bpe(spec) else None
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids. The string of a special token in it becomes that token."""
-        if self._fast is None or any(token in text for token in self._added_tokens):
-            return self._encode_generally(text)
-        # An overlong chunk is one endless word or gap, which tiktoken's splitter cannot take.
-        return np.concatenate(
-            [
-                self._fast.encode_to_numpy(chunk, disallowed_special=())
-                if 0 < len(chunk) <= 2 * _CHUNK_CHARS
-                else self._encode_generally(chunk)
-                for chunk in _chunks(text)
-            ]
-        )
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, none of them null. A special token's string becomes that token."""
+        if self._fast is None:
+            yield from map(self._encode_generally, texts.to_pylist())
+            return
+        for some in slices(texts, _BATCH_BYTES):
+            special = [any(token in text for token in self._special) for text in some.to_pylist()]
+            words = _spaced_words(pc.if_else(special, "", some))
+            spelled = self._encode_words(words.vocabulary).take(words.codes)
+            plain = np.split(spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.bounds])
+            for text, is_special, ids in zip(some, special, plain[1:]):
+                yield self._encode_generally(text.as_py()) if is_special else ids
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word."""
+        words = words.cast(pa.large_string())
+        overlong = pc.binary_length(words).to_numpy() > _MAX_WORD_BYTES
+        usual = pc.if_else(overlong, "", words).to_numpy(zero_copy_only=False)
+        ids = self._fast.encode_to_numpy(_SEPARATOR.join([*usual, ""]), allowed_special="all")
+        separators = np.flatnonzero(ids == _SEPARATOR_ID)
+        for at in np.flatnonzero(overlong)[::-1]:
+            ids = np.insert(ids, separators[at], self._encode_generally(words[at].as_py()))
+        ends = np.flatnonzero(ids == _SEPARATOR_ID) - np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[ids != _SEPARATOR_ID])
 
     def _encode_generally(self, text: str) -> np.ndarray:
         (encoding,) = self._general.encode_batch_fast([text], add_special_tokens=False)
@@ -54,13 +75,15 @@ class TokenEncoder:
         return tokenizer
 
 
-def _chunks(text: str) -> Iterator[str]:
-    """The text in parts that end where a piece ends, so that they encode independently."""
-    start = 0
-    while found := _PIECE_END.search(text, start + _CHUNK_CHARS):
-        yield text[start : found.end()]
-        start = found.end()
-    yield text[start:]
+def _spaced_words(texts: pa.Array) -> Words:
+    """Cut the texts where a gap certainly begins, so that each word keeps the gap before it."""
+    data, offsets = as_bytes(texts)
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[gaps] = ~np.isin(data[gaps - 1], _SPACE_ENDS)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_words(data, cuts, np.searchsorted(cuts, offsets))
 
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
@@ -86,4 +109,9 @@ def _as_tiktoken(spec: dict) -> tiktoken.Encoding:
     vocabulary = spec["model"]["vocab"]
     tokens = [token for token in vocabulary if len(token) == 1] + _merged_tokens(spec["model"])
     ranks = {token.translate(to_byte).encode("latin-1"): vocabulary[token] for token in tokens}
-    return tiktoken.Encoding("byte-bpe", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "byte-bpe",
+        pat_str=_PIECES,
+        mergeable_ranks=ranks,
+        special_tokens={_SEPARATOR: _SEPARATOR_ID},
+    )

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,8 @@ from lapsewise.llm.token_ids import TokenEncoder
 from tests.llm.support import SAMPLE, prose, sample_rows, table, with_clashes
 from tests.support import as_dicts, data_dir
 
+AWKWARD = [" ", "\n", "'ll", "\x85", "\xa0", "\u2003", "\x1c", "<|endoftext|>", "\U0010ffff"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -31,16 +34,20 @@ def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def assert_encodes_alike(tokenizer: Tokenizer, encoder: TokenEncoder, texts: list[str]) -> None:
+    encoded = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
+    assert encoded == [ids_of(tokenizer, text) for text in texts]
+
+
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.sampled_from([" ", "\n", "'ll", "\x85", "\x1c", "<|endoftext|>"])))
-def test_the_fast_encoder_agrees_with_the_library(tokenizer, encoder, parts):
-    assert encoder.encode("".join(parts)).tolist() == ids_of(tokenizer, "".join(parts))
+@given(st.lists(st.lists(st.text() | st.sampled_from(AWKWARD)).map("".join)))
+def test_the_fast_encoder_agrees_with_the_library(tokenizer, encoder, texts):
+    assert_encodes_alike(tokenizer, encoder, texts)
 
 
 @pytest.mark.parametrize("unit", [" ", "ab", "a  \n b\u3000 ", "字"])
-def test_long_texts_encode_alike_in_chunks(tokenizer, encoder, unit):
-    text = f"x {unit * 40_000} y"
-    assert encoder.encode(text).tolist() == ids_of(tokenizer, text)
+def test_long_texts_and_endless_words_encode_alike(tokenizer, encoder, unit):
+    assert_encodes_alike(tokenizer, encoder, [f"x {unit * 40_000} y", "", unit * 35_000, "x y"])
 
 
 def test_the_sample_corpus_is_covered_without_gaps(spark, tokenizer):
