@@ -99,7 +99,10 @@ def fit_url_classifier(
         if blocked_share in (0.0, 1.0):
             return UrlClassifier(features, None, blocked_share)
         learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
-        return UrlClassifier(features, learner.fit(features.add_to(examples)), blocked_share)
+        # The vectors' metadata names every bucket, and would travel with each task of each pass.
+        bare = F.coalesce("features").alias("features")
+        vectors = materialize(features.add_to(examples).select("label", bare), "url-features")
+        return UrlClassifier(features, learner.fit(vectors), blocked_share)
 
 
 def judge_urls(
