@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,15 @@ class Similarity:
         return overlap.cast("long") * (above + below) >= (size.cast("long") + other_size) * above
 
 
+class _Index(NamedTuple):
+    """Every row's set size, who copies whom, and the other sets with their list entries."""
+
+    screened: DataFrame
+    copies: DataFrame
+    prefixes: DataFrame
+    entries: DataFrame
+
+
 def similarity_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None
 ) -> DataFrame:
@@ -74,28 +84,35 @@ def similarity_classes(
     null component. Rows that repeat an id are all reported, and count as one document that links
     through any of its texts. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select("doc_id", text_variant().alias("variant"), "text")
     with workspace(docs.sparkSession, "classes") as keep:
-        screened = materialize(_numbered(_screen(texts, similarity)), "screened")
-        suspects = texts.join(_hashed(_suspects(screened)), ["doc_id", "variant"], "left_semi")
-        members = materialize(_full_sets(suspects, similarity), "members")
-        sets = members.groupBy("digest").agg(
-            F.min("doc_id").alias("id"), F.first("shingles").alias("shingles")
-        )
-        sets = materialize(_numbered(sets).withColumn("size", F.size("shingles")), "sets")
-        copies = members.join(sets.select("digest", "id"), "digest").select("doc_id", "id")
-        copies = materialize(copies.where("doc_id != id"), "copies")
-
-        prefixes = materialize(_rare_prefixes(sets, similarity), "prefixes")
-        boundary = cheapest_boundary(prefixes) if boundary is None else boundary
-        entries = materialize(_list_entries(prefixes, boundary, similarity), "entries")
-        roots = _connect(copies, entries, prefixes, similarity)
-
-        classed = screened.join(roots, F.col("doc_id") == F.col("node"), "left")
+        index = _build_index(docs, similarity, boundary)
+        roots = _connect(index.copies, index.entries, index.prefixes, similarity)
+        classed = index.screened.join(roots, F.col("doc_id") == F.col("node"), "left")
         component = F.coalesce("root", "doc_id").alias("component_id")
         return keep(classed.select("doc_id", "n_shingles", component))
 
 
+def similarity_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None
+) -> DataFrame:
+    """The links behind ``similarity_classes``: ids ``left`` below ``right``, and their ``jaccard``.
+
+    Of documents with equal sets, the least id stands for all: each of the others has one link, to
+    it, with a similarity of 1. Every link between such representatives is listed, so the work
+    follows their number. For crowds of thousands of near copies, prefer the classes.
+
+    Null ids and wordless texts have no links. Rows that repeat an id are one document, whose link
+    has the greatest similarity of its texts. Other columns are ignored; no rows give no links.
+    """
+    with workspace(docs.sparkSession, "links") as keep:
+        index = _build_index(docs, similarity, boundary)
+        entries = index.entries.withColumn("class", F.col("id"))
+        pairs = _scan(_outsiders(entries, similarity), entries, similarity)
+        copies = index.copies.select("id", "doc_id", F.lit(1.0))
+        links = _verify(pairs, index.prefixes, similarity).union(copies)
+        return keep(links.groupBy("left", "right").agg(F.max("jaccard").alias("jaccard")))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the least id of each class, with its columns unchanged.
 
@@ -130,6 +147,24 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     return min(costs, key=costs.get)
 
 
+def _build_index(docs: DataFrame, similarity: Similarity, boundary: int | None) -> _Index:
+    texts = docs.select("doc_id", text_variant().alias("variant"), "text")
+    screened = materialize(_numbered(_screen(texts, similarity)), "screened")
+    suspects = texts.join(_hashed(_suspects(screened)), ["doc_id", "variant"], "left_semi")
+    members = materialize(_full_sets(suspects, similarity), "members")
+    sets = members.groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.first("shingles").alias("shingles")
+    )
+    sets = materialize(_numbered(sets).withColumn("size", F.size("shingles")), "sets")
+    copies = members.join(sets.select("digest", "id"), "digest").select("doc_id", "id")
+    copies = materialize(copies.where("doc_id != id"), "copies")
+
+    prefixes = materialize(_rare_prefixes(sets, similarity), "prefixes")
+    boundary = cheapest_boundary(prefixes) if boundary is None else boundary
+    entries = materialize(_list_entries(prefixes, boundary, similarity), "entries")
+    return _Index(screened, copies, prefixes, entries)
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """Add a short unique ``number`` to stand for each row. The rows must be written before use."""
     return rows.withColumn("number", F.monotonically_increasing_id())
@@ -246,7 +281,8 @@ def _connect(
         is_last = comparisons <= affordable or 2 * comparisons > previous
         if comparisons:
             pairs = _scan(probes if is_last else _pivots(probes, attempt), classed, similarity)
-            links = links.union(materialize(_verify(pairs, sets, similarity), "links"))
+            found = _verify(pairs, sets, similarity).drop("jaccard")
+            links = links.union(materialize(found, "links"))
         links = connected_components(links)
         if is_last:
             return links
@@ -310,4 +346,5 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         pairs = pairs.join(one_side.hint("merge"), side)
     overlap = F.size(F.array_intersect("left_set", "right_set"))
     linked = similarity.is_met(overlap, F.col("left_size"), F.col("right_size"))
-    return pairs.where(linked).select("left", "right")
+    jaccard = overlap / (F.col("left_size").cast("long") + F.col("right_size") - overlap)
+    return pairs.where(linked).select("left", "right", jaccard.alias("jaccard"))

@@ -12,6 +12,7 @@ from lapsewise.llm.jaccard_join import (
     cheapest_boundary,
     drop_near_duplicates,
     similarity_classes,
+    similarity_links,
 )
 from lapsewise.llm.queries import jaccard_classes
 from tests.llm.support import SAMPLE, documents, prose, sample_rows, table, with_clashes
@@ -32,18 +33,26 @@ def least_reachable(nodes, links) -> dict[int, int]:
     return roots
 
 
-def all_pairs_classes(texts: dict[int, str | None], width: int, percent: int) -> list[dict]:
+def shingled(texts: dict[int, str | None], width: int) -> dict[int, frozenset]:
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - width + 1, bool(words)))
-        sets[doc_id] = {b" ".join(words[at : at + width]) for at in starts}
-    links = [
+        sets[doc_id] = frozenset(b" ".join(words[at : at + width]) for at in starts)
+    return sets
+
+
+def all_links(sets: dict[int, frozenset], percent: int) -> list[tuple[int, int]]:
+    return [
         (a, b)
         for (a, first), (b, second) in combinations(sets.items(), 2)
         if first and (100 + percent) * len(first & second) >= percent * (len(first) + len(second))
     ]
-    roots = least_reachable(sets, links)
+
+
+def all_pairs_classes(texts: dict[int, str | None], width: int, percent: int) -> list[dict]:
+    sets = shingled(texts, width)
+    roots = least_reachable(sets, all_links(sets, percent))
     return [{"doc_id": at, "n_shingles": len(sets[at]), "component_id": roots[at]} for at in sets]
 
 
@@ -75,6 +84,29 @@ def test_no_link_is_lost_at_any_boundary(spark, boundary, width, percent):
     assert_same_rows(classes, all_pairs_classes(dict(enumerate(texts)), width, percent))
 
 
+@pytest.mark.parametrize("boundary, width, percent", [(0, 1, 75), (14, 2, 80), (999, 2, 60)])
+def test_the_links_are_all_those_between_different_sets(spark, boundary, width, percent):
+    texts = drifting_copies(boundary, 40, 14, range(1, 30))
+    sets = shingled(dict(enumerate(texts)), width)
+    least = {shingles: at for at, shingles in reversed(sets.items())}
+    expected = [
+        {"left": a, "right": b, "jaccard": len(sets[a] & sets[b]) / len(sets[a] | sets[b])}
+        for a, b in all_links(sets, percent)
+        if least[sets[a]] == a and least[sets[b]] in (a, b)
+    ]
+    links = similarity_links(documents(spark, texts), Similarity(width, percent / 100), boundary)
+    assert_same_rows(links, expected)
+
+
+def test_links_among_odd_rows(spark):
+    text = prose(1, 99)
+    rows = [(1, text), (1, text), (1, f"{text} x"), (2, f"{text} x y"), (3, text), (None, text)]
+    rows += [(None, f"{text} z"), (4, None), (5, None), (6, " "), (7, "")]
+    docs = with_clashes(table(spark, "documents", rows), "left", "jaccard", "variant")
+    assert sorted(similarity_links(docs).collect()) == [(1, 2, 96 / 97), (1, 3, 1.0)]
+    assert similarity_links(documents(spark, [])).count() == 0
+
+
 def test_a_crowd_of_near_copies_is_connected_exactly(spark, like_a_cluster):
     texts = drifting_copies(1, 1, 700, range(70, 71))
     classes = similarity_classes(documents(spark, texts))
