@@ -1,11 +1,12 @@
 """Find licences in documents by the Dice coefficient over word bigrams, in Spark SQL alone.
 
-A licence may be a whole file, a paragraph or a single line, so each of these passages is compared
-with the templates. Sets of a and b bigrams share at most min(a, b), which rules out most templates
-by size before any intersection is computed. All of it happens within the row: there is no shuffle.
+A licence may stand anywhere in a text. So the passages compared with the templates are the runs of
+consecutive sentences or lines, up to the whole text, and the stretches of as many words as a
+template has. A match must share most of a template's bigrams, which rules out nearly all of them
+by the places of those bigrams alone. All of it happens within the row: there is no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,21 @@ from lapsewise.llm.license_texts import TEMPLATES, Template
 # The templates travel inside the query plan.
 MAX_TEMPLATE_CHARS = 2_000_000
 
-# What varies between uses of one licence, and what each pattern is rewritten to: punctuation, the
-# holder in a copyright line, spelling, and the way a sentence leads up to the licence's name.
+# A match inside one that is this many times as long is a statement of its own, not a part of it.
+_INSERT_RATIO = 4
+_ROUNDING = 1e-9
+
+# What varies between uses of one licence, and what each pattern is rewritten to: sentence ends,
+# other punctuation, spelling, and the way a sentence leads up to the licence's name.
 _REWRITES = (
+    (r"[.!?][\"')\]]*+\s", "\n"),
     (r"[^\p{L}\p{N}\n ]+", " "),
-    (r"(?m)^ *+(?:copyright ++(?:c ++)?|c ++)\d{4}\b.*?(?=all rights|licen[cs]ed|released|$)", ""),
     (r"licence", "license"),
-    (r"(?:released|distributed|published|available) under", "licensed under"),
-    (r"this \w+ is licensed under", "licensed under"),
+    (r"(?:released|distributed|published|available)\s+under", "licensed under"),
+    (r"this\s+\w+\s+is\s+licensed\s+under", "licensed under"),
 )
+_HOLDER = r"(?m)^ *+(?:copyright ++(?:c ++)?|c ++)\d{4}\b.*?(?=%s|$)"
+_AFTER_HOLDER = ("all rights", "licensed", "released")
 
 
 def scan_licenses(
@@ -32,10 +39,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licences that each ``text`` states.
 
-    Every passage gets its closest template if their Dice coefficient is at least ``min_dice``.
-    ``licenses`` lists the identifiers found, in order of name; ``license`` and ``dice`` are those
-    of the closest match, ties going to the first name. Case, punctuation, line wrapping and the
-    holder in a copyright line do not count.
+    Every passage gets its closest template if their Dice coefficient is at least ``min_dice``. Of
+    matches that compete for the same words, the closest counts. ``licenses`` lists the identifiers
+    found, in order of name; ``license`` and ``dice`` are those of the closest match, ties going to
+    the first name. Case, punctuation, line wrapping and the holder in a copyright line do not
+    count.
 
     Without a match, as for a null or empty text, the list is empty and the others are null. Texts
     of any length are read whole. Every row is scanned, repeats included; columns named like a
@@ -45,60 +53,198 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     known = _template_bigrams(docs.sparkSession, templates)
     vocabulary = sorted({bigram for _, bigrams in known for bigram in bigrams})
-    catalogue = F.array(
-        *(
-            F.struct(F.lit(name).alias("license"), _literal_array(bigrams).alias("bigrams"))
-            for name, bigrams in known
-        )
-    )
-
-    def could_match(bigrams: Column) -> Column:
-        """At best, a template consists of just those bigrams that occur in any template."""
-        shared = F.size(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
-        return shared >= F.greatest(F.floor(F.size(bigrams) * min_dice / (2 - min_dice)), F.lit(1))
+    openings = sorted({bigrams[0] for _, bigrams in known if bigrams})
+    catalogue = F.array(*(_catalogue_entry(name, bigrams, min_dice) for name, bigrams in known))
 
-    def closest(bigrams: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+    def scan(text: Column, bigrams: Column) -> Column:
+        def possible(shared: Column) -> Column:
+            return F.filter(
+                catalogue,
+                lambda own: F.size(F.array_intersect(own["bigrams"], shared)) >= own["min_shared"],
+            )
 
-        def fits_by_size(template: Column) -> Column:
-            return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= min_dice
+        shared = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
+        return _let(_let(shared, possible), lambda some: _matches(text, bigrams, some, min_dice))
 
-        def compare(template: Column) -> Column:
-            score = dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)
-            return F.struct((-score).alias("negated_dice"), template["license"].alias("license"))
-
-        return F.array_min(F.transform(F.filter(catalogue, fits_by_size), compare))
-
-    candidates = F.filter(F.transform(_passages(F.col("normalised")), _bigrams), could_match)
-    matches = F.filter(
-        F.transform(candidates, closest), lambda match: -match["negated_dice"] >= min_dice
+    matches = _let(
+        _normalise(or_empty("text"), openings),
+        lambda text: _let(_bigrams(text), lambda bigrams: scan(text, bigrams)),
     )
     best = F.array_min("matches")
     return unwrap(
-        wrap(docs, normalised=_normalise(or_empty("text"))).withColumn("matches", matches),
+        wrap(docs, matches=_without_rivals(matches)),
         license=best["license"],
         dice=-best["negated_dice"],
         licenses=F.sort_array(F.array_distinct("matches.license")),
     )
 
 
-def _normalise(text: Column) -> Column:
+def _catalogue_entry(name: str, bigrams: list[str], min_dice: float) -> Column:
+    """A template, with the fewest bigrams that a match shares and the most that it can have."""
+    distinct, ratio = sorted(set(bigrams)), min_dice / (2 - min_dice)
+    return F.struct(
+        F.lit(name).alias("license"),
+        _literal_array(distinct).alias("bigrams"),
+        F.lit(len(bigrams)).alias("length"),
+        F.lit(int(len(distinct) * ratio - _ROUNDING) + 1).alias("min_shared"),
+        F.lit(len(distinct) / ratio + _ROUNDING).alias("max_size"),
+    )
+
+
+def _matches(text: Column, bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The passages that reach ``min_dice``, each with its closest template."""
+
+    def passages(sentences: Column) -> Column:
+        def around(template: Column) -> Column:
+            return _let(
+                _places(bigrams, lambda bigram: F.array_contains(template["bigrams"], bigram)),
+                lambda hits: F.concat(
+                    _sentence_runs(bigrams, sentences, template, hits),
+                    F.filter(
+                        _word_windows(bigrams, template, hits),
+                        lambda window: _dice(_within(bigrams, window), template) >= min_dice,
+                    ),
+                ),
+            )
+
+        return F.flatten(F.transform(templates, around))
+
+    def closest(passage: Column) -> Column:
+        def compare(own: Column, template: Column) -> Column:
+            return F.struct(
+                (-_dice(own, template)).alias("negated_dice"),
+                template["license"].alias("license"),
+                (passage["end"] - passage["start"]).alias("length"),
+                passage["start"].alias("start"),
+                passage["end"].alias("end"),
+            )
+
+        return _let(
+            _within(bigrams, passage),
+            lambda own: F.array_min(F.transform(templates, lambda other: compare(own, other))),
+        )
+
+    scored = F.transform(_let(_sentences(text), passages), closest)
+    matches = F.filter(scored, lambda match: -match["negated_dice"] >= min_dice)
+    return F.when(F.size(templates) > 0, matches).otherwise(F.array())
+
+
+def _sentence_runs(bigrams: Column, sentences: Column, template: Column, hits: Column) -> Column:
+    """The runs of sentences that have enough ``hits``, the places of the template's bigrams.
+
+    Sentences without a hit at either end of a run could only lower its coefficient.
+    """
+
+    def start_of(hit: Column) -> Column:
+        return F.get(sentences, hit)["start"]
+
+    def runs(hit: Column, at: Column) -> Column:
+        start = start_of(hit)
+
+        def widen(reach: Column, step: Column) -> Column:
+            """Repeats add words but no bigrams, so the reach doubles until it holds too many."""
+            has_room = F.size(_within(bigrams, _span(start, start + reach))) <= template["max_size"]
+            is_open = (2 * reach == step) & (start + reach < F.size(bigrams))
+            return F.when(is_open & has_room, step).otherwise(reach)
+
+        def up_to(reach: Column) -> Column:
+            last_hits = F.slice(hits, at + template["min_shared"], reach)
+            ends = F.array_distinct(F.transform(last_hits, lambda last: sentences[last + 1]["end"]))
+            ends = F.filter(ends, lambda end: end <= start + reach)
+            return F.transform(ends, lambda end: _span(start, end))
+
+        reach = F.aggregate(F.lit([1 << power for power in range(1, 31)]), F.lit(1), widen)
+        follows_a_hit = start_of(F.get(hits, at - 1)) == start
+        return F.when(follows_a_hit, F.array()).otherwise(_let(reach, up_to))
+
+    return F.flatten(F.transform(hits, runs))
+
+
+def _word_windows(bigrams: Column, template: Column, hits: Column) -> Column:
+    """The stretches of the template's length that have enough ``hits``, listed by their first."""
+    length = template["length"]
+
+    def windows(hit: Column, at: Column) -> Column:
+        last_needed = F.get(hits, at + template["min_shared"] - 1)
+        first = F.greatest(F.get(hits, at - 1) + 1, last_needed - length + 1, F.lit(0))
+        last = F.least(hit, F.size(bigrams) - length)
+        spans = F.transform(F.sequence(first, last), lambda start: _span(start, start + length))
+        return F.when(last_needed.isNotNull() & (first <= last), spans).otherwise(F.array())
+
+    return F.flatten(F.transform(hits, windows))
+
+
+def _without_rivals(matches: Column) -> Column:
+    """The matches, closest first, less those that only read the words of a closer one again.
+
+    Most of a three-clause BSD text is close to the two-clause one, but does not state that licence.
+    """
+
+    def encloses(outer: Column, inner: Column) -> Column:
+        return (outer["start"] <= inner["start"]) & (inner["end"] <= outer["end"])
+
+    def add(kept: Column, match: Column) -> Column:
+        def is_rival(closer: Column) -> Column:
+            overlaps = (closer["start"] < match["end"]) & (match["start"] < closer["end"])
+            is_short = _INSERT_RATIO * match["length"] <= closer["length"]
+            says_more = encloses(match, closer) | (encloses(closer, match) & is_short)
+            return overlaps & ((closer["license"] == match["license"]) | ~says_more)
+
+        return F.when(F.exists(kept, is_rival), kept).otherwise(F.concat(kept, F.array(match)))
+
+    fields = "negated_dice: double, license: string, length: int, start: int, end: int"
+    return F.aggregate(F.sort_array(matches), F.array().cast(f"array<struct<{fields}>>"), add)
+
+
+def _dice(bigrams: Column, template: Column) -> Column:
+    shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+
+
+def _normalise(text: Column, openings: Sequence[str] = ()) -> Column:
+    """Lower-case words with a line for each sentence. A holder ends at any of the ``openings``."""
     text = F.lower(text)
-    for pattern, replacement in _REWRITES:
+    holder_ends = "|".join(words.replace(" ", r"\s+") for words in (*_AFTER_HOLDER, *openings))
+    for pattern, replacement in (*_REWRITES, (_HOLDER % holder_ends, "")):
         text = F.regexp_replace(text, pattern, replacement)
     return text
 
 
-def _passages(text: Column) -> Column:
-    """The whole text, its paragraphs and its lines."""
-    return F.array_distinct(F.concat(F.array(text), F.split(text, "\n *\n"), F.split(text, "\n")))
+def _bigrams(text: Column) -> Column:
+    """The pairs of neighbouring words in a normalised text, each at the place of its first word."""
+    spaced = F.regexp_replace(F.concat(F.lit(" "), text), r"\s{2,}|\n", " ")
+    return F.regexp_extract_all(spaced, F.lit(r" (?=([^ ]++ [^ ]++))"), 1)
+
+
+def _sentences(text: Column) -> Column:
+    """For each word of a normalised text, the span of its sentence or line."""
+
+    def per_word(starts: Column) -> Column:
+        def repeated(start: Column, at: Column) -> Column:
+            return F.array_repeat(_span(start, starts[at + 1] - 1), starts[at + 1] - start)
+
+        return F.flatten(F.transform(F.slice(starts, 1, F.size(starts) - 1), repeated))
+
+    gaps = F.regexp_extract_all(F.concat(F.lit("\n"), text, F.lit("\n")), F.lit(r"\s+"), 0)
+    return _let(_places(gaps, lambda gap: gap.contains("\n")), per_word)
+
+
+def _span(start: Column, end: Column) -> Column:
+    """A passage by the places of its first and last word."""
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _within(bigrams: Column, span: Column) -> Column:
+    return F.array_distinct(F.slice(bigrams, span["start"] + 1, span["end"] - span["start"]))
+
+
+def _places(items: Column, is_wanted: Callable[[Column], Column]) -> Column:
+    return F.array_compact(F.transform(items, lambda item, at: F.when(is_wanted(item), at)))
 
 
-def _bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words in a normalised passage."""
-    spaced = F.regexp_replace(F.concat(F.lit(" "), passage), r"\s{2,}|\n", " ")
-    return F.array_distinct(F.regexp_extract_all(spaced, F.lit(r" (?=([^ ]++ [^ ]++))"), 1))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute the value once, however often ``use`` refers to it inside other lambdas."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _template_bigrams(

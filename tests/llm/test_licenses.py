@@ -1,7 +1,8 @@
 """Licence matching. The copyright holders are made up."""
 
 import random
-from itertools import pairwise
+import re
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -54,15 +55,66 @@ def test_licences_are_found_in_any_dress(spark):
     assert [row["licenses"] for row in scanned] == list(expected.values())
 
 
+def bsd_text(name: str) -> str:
+    """The licence as usually published, with each clause in a paragraph of its own."""
+    wording = next(text for spdx, text in TEMPLATES if spdx == name)
+    return re.sub(r"\s+(?=\d\. |THIS SOFTWARE IS)", "\n\n", wording)
+
+
+def test_a_text_of_several_paragraphs_is_found_inside_a_long_document(spark):
+    two, three = bsd_text("BSD-2-Clause"), bsd_text("BSD-3-Clause")
+    before, after = prose(1, 2000), prose(2, 2000)
+    interrupted = three.replace("\n\nTHIS", "\n\n" + "page break\n" * 400 + "\nTHIS")
+    expected = {
+        f"{two}\n\n{after}": ["BSD-2-Clause"],
+        f"{before}\n\n{three}\n\n{after}": ["BSD-3-Clause"],
+        f"{before} {three.replace('COPYRIGHT HOLDER', 'SAMPLE GROUP')} {after}": ["BSD-3-Clause"],
+        f"Copyright 2031 Ada Sample {' '.join(two.split())} {after}": ["BSD-2-Clause"],
+        f"{before}\n\n{interrupted}\n\n{after}": ["BSD-3-Clause"],
+        f"{before}\n\n{three}\n\n{two}\n\n{after}": ["BSD-2-Clause", "BSD-3-Clause"],
+    }
+    scanned = as_dicts(scan_licenses(documents(spark, expected)))
+    assert [row["licenses"] for row in scanned] == list(expected.values())
+
+
+def test_a_statement_is_found_in_the_middle_of_a_line(spark):
+    expected = {
+        "Released under the MIT License. See LICENSE for details.": ["MIT"],
+        "All rights reserved. No part may be reproduced.": [ALL_RIGHTS_RESERVED],
+        "The code here is released under the MIT License and kept up by volunteers": ["MIT"],
+        "Copyright 2031 Ada Sample, distributed under the ISC License": ["ISC"],
+        "Enjoy it! Under the MIT License. Patches are welcome.": ["MIT"],
+        "It is old. Licensed under the Apache License, Version 1.1. Ask us for more.": [],
+    }
+    scanned = as_dicts(scan_licenses(documents(spark, expected)))
+    assert [row["licenses"] for row in scanned] == list(expected.values())
+
+
+def test_neighbouring_statements_make_up_no_third_licence(spark):
+    statements = [template for template in TEMPLATES if len(template.text) < 100]
+    pairs = list(permutations(statements, 2))
+    scanned = as_dicts(scan_licenses(documents(spark, (f"{a.text} {b.text}" for a, b in pairs))))
+    assert [row["licenses"] for row in scanned] == [
+        sorted({a.license, b.license}) for a, b in pairs
+    ]
+
+
 def test_pruning_loses_no_match(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices("abcde", k=draw.randint(2, 25))) for _ in range(400)]
     templates = [Template(f"T{at:02}", text) for at, text in enumerate(texts[:12])]
 
+    def score(words: list[str], wording: str) -> float:
+        own, other = set(pairwise(words)), set(pairwise(wording.split()))
+        return 2 * len(own & other) / (len(own) + len(other))
+
     def closest(text: str) -> tuple:
-        own = set(pairwise(text.split()))
-        others = ((name, set(pairwise(wording.split()))) for name, wording in templates)
-        dice, name = min((-2 * len(own & b) / (len(own) + len(b)), name) for name, b in others)
+        passages = [words := text.split()]
+        for _, wording in templates:
+            size = len(wording.split())
+            windows = (words[at : at + size] for at in range(len(words) - size + 1))
+            passages += [window for window in windows if score(window, wording) >= 0.6]
+        dice, name = min((-score(own, t.text), t.license) for own in passages for t in templates)
         return (name, pytest.approx(-dice)) if -dice >= 0.6 else (None, None)
 
     scanned = as_dicts(scan_licenses(documents(spark, texts), templates, min_dice=0.6))
