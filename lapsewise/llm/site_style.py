@@ -4,13 +4,14 @@ After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Minin
 pages of a host are merged into a site style tree, in which elements at the same place share a
 node. Entropy measures how much a node's presentation and content vary from page to page, and its
 importance is that entropy times the text it holds on an average page. Importance adds up along the
-branches. Each page keeps the one branch that has most of it, less any nodes in there that hardly
-vary; menus, adverts and footers lie on other branches.
+branches. Each page keeps the branch that has most of it and leaves no part of the article behind,
+less any nodes in there that hardly vary; menus, adverts and footers lie on other branches.
 
 The tree is a table with a row per node, built by aggregation, so a host may be of any size.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,7 +27,10 @@ from lapsewise.operators.joins import look_up
 from lapsewise.sources.scratch import materialize
 
 CONTENT_WEIGHT = 0.9
+# A branch is of low importance below this share, both of the site's average page and of its own.
+MINOR_SHARE = 0.25
 
+_PROSE_TAGS = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _CONTENT = pa.struct({"block": pa.int64(), "chars": pa.int64()})
 _NODE = pa.struct({"node": pa.int64(), "style": pa.int64(), "content": pa.list_(_CONTENT)})
 
@@ -42,9 +46,10 @@ def extract_main_text(
     """Add ``text``, the main text of each ``html``, learning each site from the host of ``url``.
 
     The text comes from the deepest branch that has ``main_share`` of the page's importance and
-    splits no article, less the nodes under ``min_entropy``. Scripts, styles and markup go. The
-    blocks that remain have their character references decoded and their white space collapsed,
-    and are joined by line breaks.
+    splits no article, less the nodes under ``min_entropy``. Varying paragraphs beside that share,
+    such as a lead beside a body, stay unless they are minor and wrapped apart after the article.
+    Scripts, styles and markup go. The blocks that remain have their character references decoded
+    and their white space collapsed, and are joined by line breaks.
 
     Reader comments vary as much as articles do, and a site of one page shows nothing. So with
     ``trust_markup`` there is no importance in what a page marks as comments, adverts or the like,
@@ -144,8 +149,8 @@ def _hash(text: str) -> int:
 
 def _rate(
     elements: list[Element], shared: dict[int, _Node], min_entropy: float, trust_markup: bool
-) -> dict[int, float]:
-    """The importance of each element whose text may belong to the article."""
+) -> dict[int, _Node]:
+    """The entropy and importance of each element whose text may belong to the article."""
     noise = marked_as_noise(elements) if trust_markup else ()
     nodes = {
         at: shared.get(at, _Node(1.0, element.chars))
@@ -153,43 +158,68 @@ def _rate(
         if element.chars and at not in noise
     }
     varying = {
-        at: node.importance
+        at: node
         for at, node in nodes.items()
         if node.entropy >= min_entropy or (trust_markup and elements[at].is_article)
     }
     # Among near copies even the article looks constant, but it is the bulk of the page.
     half = sum(element.chars for element in elements) / 2
-    return varying or {at: elements[at].chars for at in nodes if elements[at].chars > half}
+    bulk = {at: _Node(1.0, elements[at].chars) for at in nodes if elements[at].chars > half}
+    return varying or bulk
 
 
 def _main_branch(
-    elements: list[Element], rating: dict[int, float], main_share: float, trust_markup: bool
+    elements: list[Element], rating: dict[int, _Node], main_share: float, trust_markup: bool
 ) -> set[int]:
     """Follow the main share down from the root, and return the branch where that ends.
 
-    It ends at an element that is an article as a whole: one that is marked as such, has paragraphs
-    or like sections of its own, or would leave a headline behind.
+    It ends at an element that is an article as a whole: one that is marked as such, has prose or
+    like sections of its own, or would leave a headline or another part of the article behind.
     """
-    importance = branch_totals(elements, (rating.get(at, 0.0) for at in range(len(elements))))
-    headlines = branch_totals(
-        elements, (at in rating and "h1" in element.style for at, element in enumerate(elements))
-    )
+
+    def totals(value: Callable[[Element, _Node], float]) -> list[float]:
+        own = {at: value(elements[at], node) for at, node in rating.items()}
+        return branch_totals(elements, (own.get(at, 0) for at in range(len(elements))))
+
+    importance = totals(lambda _, node: node.importance)
+    # One very long page sways the site's averages, but not what a branch weighs on this page.
+    weight = totals(lambda element, node: node.entropy * element.chars)
+    headlines = totals(lambda element, _: "h1" in element.style)
+    prose = totals(lambda element, _: _has_prose(element))
+    children = defaultdict(set)
+    for at, element in enumerate(elements):
+        children[element.parent].add(at)
     sections = Counter(
         (element.parent, element.tag, element.names)
         for at, element in enumerate(elements)
         if importance[at] and (element.names or element.tag == "section")
     )
     whole = {parent for (parent, _, _), count in sections.items() if count > 1}
-    whole |= {at for at in rating if "p" in elements[at].style}
+    whole |= {at for at in rating if _has_prose(elements[at])}
     if trust_markup:
-        whole |= {at for at, element in enumerate(elements) if element.tag == "article"}
+        whole |= {at for at, element in enumerate(elements) if element.is_article}
+
+    def leaves_text_behind(at: int) -> bool:
+        parent = elements[at].parent
+        is_minor = all(by[parent] - by[at] < MINOR_SHARE * by[0] for by in (importance, weight))
+        # Loose words beside a headline with all the prose are furniture that no mark has removed.
+        if headlines[at] and prose[at] == prose[parent]:
+            return trust_markup and not is_minor
+        # Other text is set apart only by a wrapper after the one that groups the article's parts.
+        beside = [other for other in children[parent] - {at} if weight[other]]
+        is_apart = all(prose[at] > 1 and other > at and other not in rating for other in beside)
+        return parent in rating or not (is_minor and is_apart)
 
     main, branch = 0, {0}
     for at, element in enumerate(elements):
         has_share = importance[at] >= main_share * importance[0] > 0
         may_enter = element.parent == main and main not in whole and headlines[at] == headlines[0]
-        if has_share and may_enter:
+        if has_share and may_enter and not leaves_text_behind(at):
             main, branch = at, {at}
         elif element.parent in branch:
             branch.add(at)
     return branch
+
+
+def _has_prose(element: Element) -> bool:
+    return not _PROSE_TAGS.isdisjoint(element.style)

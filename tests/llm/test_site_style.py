@@ -113,5 +113,30 @@ def test_the_main_branch_splits_no_article_and_leaves_unmarked_comments(spark):
     assert texts == [f"{body}\n{rest}"] * 3 + [f"Title\n{body}"]
 
 
+@pytest.mark.parametrize("trust_markup", [True, False])
+def test_a_lead_stays_beside_its_body_on_a_site_with_one_very_long_page(spark, trust_markup):
+    layouts = [
+        ("<main><div class=lead><p>{}</div><div class=body>{}</div></main>", 36),
+        ("<div><div class=lead><p>{}</div><div class=body>{}</div></div>", 4),
+        ("<div><div><p>{}</div></div><div><div>{}</div></div>", 4),
+        ("<div><div class=lead>{}</div><div class=body>{}</div></div>", 48),
+    ]
+    pages, expected = [], []
+    for site, (layout, lead_words) in enumerate(layouts):
+        for seed, body_words in enumerate([84, 84, 84, 20_000]):
+            lead, body = prose(100 + seed, lead_words).replace("\n", " "), prose(seed, body_words)
+            article = layout.format(lead, paragraphs(body))
+            pages.append((f"http://{site}.test/", f"<div>Home</div>{article}<div><p>Imprint</div>"))
+            expected.append(f"{lead}\n{body}")
+    assert extract(spark, pages, trust_markup=trust_markup) == expected
+
+
+def test_every_kind_of_marked_article_is_kept_whole(spark):
+    body = prose(1, 240)
+    inner = f"<div>In short</div><div class=body>{paragraphs(body)}</div>"
+    pages = [(None, f"<main>{inner}</main>"), (None, f"<div role=main>{inner}</div>")]
+    assert extract(spark, pages) == [f"In short\n{body}"] * 2
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract(spark, []) == []
