@@ -1,16 +1,22 @@
 """Boosting that watches a holdout and stops by itself.
 
 MLlib's own boosting can neither wait out a setback nor continue a finished fit. So the ensemble is
-grown here from single MLlib regression trees, each fitted as a Newton step on the log-loss
+grown here from single regression trees, each fitted as a Newton step on the log-loss
 (Friedman, Hastie and Tibshirani, "Additive logistic regression", 2000).
+
+Small data gets one MLlib fit per tree. Large data is ranked once for all trees, which gives the
+same splits, except that of two equally good ones the first wins and not the one rounding favours.
 """
 
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +24,9 @@ from pyspark.sql import functions as F
 from lapsewise.defaults import SEED, TEST_FRACTION
 from lapsewise.execution import run_together
 from lapsewise.functions.numeric import sigmoid, softplus
-from lapsewise.models import mllib
+from lapsewise.models import mllib, newton_trees
 from lapsewise.models.ensemble import BOOSTED, TreeModel
+from lapsewise.models.histograms import MIN_CURVATURE, Node
 from lapsewise.models.learners import Learner
 from lapsewise.operators.encoding import INPUTS, Dataset
 from lapsewise.operators.sampling import TEST, TRAIN, assign_split, require_classes
@@ -28,26 +35,35 @@ from lapsewise.sources.scratch import checkpoint
 
 _TREES_PER_CHECKPOINT = 5
 
-# Keeps the Newton step finite for customers about whom the model is already sure.
-_MIN_CURVATURE = 1e-4
-
 
 @dataclass
 class Growth:
-    """The trees grown so far, and the mean log-loss after each of them."""
+    """The trees grown so far, and the mean log-loss after each of them.
+
+    Trees of ranked customers cut at positions in ``candidates``, the thresholds of each feature.
+    """
 
     train_rows: int
     holdout_rows: int
     base_log_odds: float
-    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
+    trees: list[DecisionTreeRegressionModel | list[Node]] = field(default_factory=list)
     train_losses: list[float] = field(default_factory=list)
     holdout_losses: list[float] = field(default_factory=list)
+    candidates: list[np.ndarray] = field(default_factory=list)
 
     @property
     def best(self) -> int:
         """The fewest trees that reach the lowest holdout loss."""
         return self.holdout_losses.index(min(self.holdout_losses)) + 1 if self.trees else 0
 
+    def saved_nodes(self, spark: SparkSession) -> list[DataFrame]:
+        """The nodes of the trees up to the best one, as MLlib saves them."""
+        kept = self.trees[: self.best]
+        if self.candidates:
+            return [newton_trees.saved_nodes(spark, kept, self.candidates)]
+        saves = (partial(mllib.saved_nodes, spark, tree, no) for no, tree in enumerate(kept))
+        return run_together(spark, saves)
+
     def curve(self, spark: SparkSession) -> DataFrame:
         """One row for each tree."""
         rounds = range(1, len(self.trees) + 1)
@@ -76,11 +92,14 @@ class EarlyStoppedTrees(Learner):
     partitions: int | None = None
     test_fraction: float = TEST_FRACTION
 
+    def __post_init__(self) -> None:
+        if self.bins < 2 or self.min_leaf_rows < 1 or min(self.depth, self.min_gain) < 0:
+            raise ValueError("A tree needs 2 bins, 1 row per leaf, and no negative depth or gain")
+
     def fit(self, training: Dataset, seed: int = SEED) -> TreeModel:
         """The ensemble as it stood at its lowest loss on a holdout taken from ``training``."""
-        growth, spark = self.grow(training, seed), training.rows.sparkSession
-        kept = enumerate(growth.trees[: growth.best])
-        saved = run_together(spark, (partial(mllib.saved_nodes, spark, t, no) for no, t in kept))
+        growth = self.grow(training, seed)
+        saved = growth.saved_nodes(training.rows.sparkSession)
         start = F.when(F.col("tree_no") == 0, growth.base_log_odds).otherwise(0.0)
         leaf_value = start + self.learning_rate * F.col("prediction")
         return mllib.as_model(BOOSTED, saved, training.features, leaf_value, mllib.node_weight())
@@ -93,7 +112,35 @@ class EarlyStoppedTrees(Learner):
         sizes = require_classes(rows.where(F.col("split") == TRAIN))
         train_rows = sum(sizes.values())
         growth = Growth(train_rows, customers - train_rows, math.log(sizes[1] / sizes[0]))
+        if newton_trees.worth_ranking(train_rows, len(dataset.features), self.bins):
+            self._grow_from_ranks(rows, growth, seed)
+        else:
+            self._grow_by_refitting(rows, growth, seed)
+        return growth
 
+    def _grow_from_ranks(self, rows: DataFrame, growth: Growth, seed: int) -> None:
+        columns, start = (LABEL, vector_to_array("features").alias(INPUTS)), growth.base_log_odds
+        parts = [rows.where(F.col("split") == part).select(*columns) for part in (TRAIN, TEST)]
+        sample = newton_trees.ThresholdSample(parts[0], growth.train_rows, self.bins, start, seed)
+        growth.candidates = sample.candidates
+        tasks = self.partitions or newton_trees.task_count(rows.sparkSession, growth.train_rows)
+        blocks = (
+            newton_trees.ranked_blocks(part.repartition(tasks), start, sample.candidates)
+            for part in parts
+        )
+        with closing(newton_trees.RankedCustomers(*blocks)) as ranked:
+            while len(growth.trees) < self._earliest_stop(growth):
+                cuts = sample.cuts(ranked.train_curvature)
+                tree = newton_trees.grow_tree(
+                    ranked.training, cuts, self.depth, self.min_leaf_rows, self.min_gain
+                )
+                sample.advance(tree, self.learning_rate)
+                ranked.advance(tree, self.learning_rate)
+                growth.trees.append(tree)
+                growth.train_losses.append(ranked.train_loss / growth.train_rows)
+                growth.holdout_losses.append(ranked.holdout_loss / growth.holdout_rows)
+
+    def _grow_by_refitting(self, rows: DataFrame, growth: Growth, seed: int) -> None:
         rows = rows.withColumn("margin", F.lit(growth.base_log_odds))
         while (grown := len(growth.trees)) < (goal := self._earliest_stop(growth)):
             stages = [f"margin_{no}" for no in range(grown, goal)[:_TREES_PER_CHECKPOINT]]
@@ -107,14 +154,13 @@ class EarlyStoppedTrees(Learner):
             growth.train_losses += losses[0]
             growth.holdout_losses += losses[1]
             rows = rows.drop(*stages)
-        return growth
 
     def _earliest_stop(self, growth: Growth) -> int:
         return min(self.max_trees, growth.best + self.patience)
 
     def _newton_tree(self, rows: DataFrame, seed: int) -> DecisionTreeRegressionModel:
         probability = sigmoid(F.col("margin"))
-        curvature = F.greatest(probability * (1 - probability), F.lit(_MIN_CURVATURE))
+        curvature = F.greatest(probability * (1 - probability), F.lit(MIN_CURVATURE))
         steps = rows.where(F.col("split") == TRAIN).select(
             "features",
             ((F.col(LABEL) - probability) / curvature).alias("label"),
