@@ -3,14 +3,17 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from lapsewise.models import newton_trees
+from lapsewise.models import mllib, newton_trees
 from lapsewise.models.early_stopping import EarlyStoppedTrees
-from lapsewise.models.validation import split_dataset
+from lapsewise.models.learners import BalancedForest, BoostedTrees
+from lapsewise.models.validation import compare_learners, split_dataset
 from lapsewise.operators.encoding import Dataset, Feature
 from lapsewise.sources.scratch import materialize
+from tests.support import assert_same_rows
 
 BOOSTING = EarlyStoppedTrees(max_trees=4, learning_rate=0.5, depth=3, partitions=3)
 
@@ -62,3 +65,27 @@ def test_boosting_many_customers_stops_in_time_and_keeps_the_best_trees(spark, m
     staged = learner.fit(many).staged_losses(split_dataset(many)[1].rows).orderBy("tree_no")
     losses = [row.log_loss for row in staged.collect()]
     assert losses == pytest.approx(growth.holdout_losses[: growth.best])
+
+
+def test_fits_take_turns_when_their_rows_do_not_fit_in_memory_together(many, monkeypatch):
+    running, counts, fit = [], [], Estimator.fit
+
+    def counted(estimator, rows):
+        running.append(estimator)
+        counts.append(len(running))
+        fitted = fit(estimator, rows)
+        running.remove(estimator)
+        return fitted
+
+    learners = {
+        "boosted": BoostedTrees(trees=2, depth=2),
+        "forest": BalancedForest(trees=6, depth=2, trees_per_fit=2),
+    }
+    monkeypatch.setattr(Estimator, "fit", counted)
+    side_by_side = compare_learners(many, learners)
+    assert max(counts) > 1
+    counts.clear()
+    monkeypatch.setattr(mllib, "_storage_memory", lambda spark: 1_000_000)
+
+    assert_same_rows(compare_learners(many, learners), side_by_side)
+    assert counts == [1] * 4
