@@ -89,3 +89,18 @@ def test_fits_take_turns_when_their_rows_do_not_fit_in_memory_together(many, mon
 
     assert_same_rows(compare_learners(many, learners), side_by_side)
     assert counts == [1] * 4
+
+
+def test_a_forest_remembers_where_its_rows_are_and_grows_the_same_trees(many, monkeypatch):
+    remembered, fit = [], Estimator.fit
+
+    def from_the_root(estimator, rows):
+        remembered.append(estimator.getCacheNodeIds())
+        return fit(estimator.setCacheNodeIds(False), rows)
+
+    learner = BalancedForest(trees=3, depth=6, bins=32)
+    model = learner.fit(many)
+    monkeypatch.setattr(Estimator, "fit", from_the_root)
+
+    assert_same_rows(learner.fit(many).nodes, model.nodes)
+    assert remembered == [True]
