@@ -19,6 +19,9 @@ Trees = dict[str, np.ndarray]
 _LEAVES_PER_GROUP = 10
 _SPLITS_PER_STEP = 8
 
+# With fewer customers, visiting a node on its own costs more than the comparisons made there.
+_FEW_CUSTOMERS = 500
+
 
 class _Path(NamedTuple):
     """The way to a leaf: the inner nodes passed, and the child taken at each."""
@@ -63,15 +66,21 @@ def leaf_values(trees: Trees, inputs: np.ndarray) -> Iterator[np.ndarray]:
     everyone = np.arange(inputs.shape[1])
     for root in trees["roots"]:
         reached = np.empty(everyone.size)
-        waiting = [(root, everyone)]
+        waiting, thin = [(root, everyone)], {}
         while waiting:
             node, customers = waiting.pop()
             if left[node] < 0:
                 reached[customers] = trees["value"][node]
-            elif customers.size:
+            elif customers.size < _FEW_CUSTOMERS:
+                thin[node] = customers
+            else:
                 goes_left = inputs[feature[node]].take(customers) <= threshold[node]
                 waiting.append((left[node], customers.compress(goes_left)))
                 waiting.append((right[node], customers.compress(~goes_left)))
+        if thin:
+            customers = np.concatenate(list(thin.values()))
+            nodes = np.repeat(list(thin), [group.size for group in thin.values()])
+            reached[customers] = trees["value"].take(_descend(trees, inputs, nodes, customers))
         yield reached
 
 
@@ -97,6 +106,20 @@ def attributions(trees: Trees, groups: list[LeafGroup], inputs: np.ndarray) -> n
     return result
 
 
+def _descend(
+    trees: Trees, inputs: np.ndarray, nodes: np.ndarray, customers: np.ndarray
+) -> np.ndarray:
+    """The leaves that the customers reach from their nodes, all moving one level at a time."""
+    feature, threshold, left, right = (trees[k] for k in ("feature", "threshold", "left", "right"))
+    leaves, moving = np.empty_like(nodes), np.arange(nodes.size)
+    while moving.size:
+        goes_left = inputs[feature[nodes], customers[moving]] <= threshold[nodes]
+        leaves[moving] = nodes = np.where(goes_left, left[nodes], right[nodes])
+        inner = left[nodes] >= 0
+        nodes, moving = nodes[inner], moving[inner]
+    return leaves
+
+
 def _paths(trees: Trees, root: int) -> Iterator[_Path]:
     waiting = [(root, _Path((), ()))]
     while waiting:

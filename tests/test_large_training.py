@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml import Estimator
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from lapsewise.models import mllib, newton_trees
+from lapsewise.models import kernels, mllib, newton_trees
 from lapsewise.models.early_stopping import EarlyStoppedTrees
 from lapsewise.models.learners import BalancedForest, BoostedTrees
 from lapsewise.models.validation import compare_learners, split_dataset
@@ -104,3 +105,35 @@ def test_a_forest_remembers_where_its_rows_are_and_grows_the_same_trees(many, mo
 
     assert_same_rows(learner.fit(many).nodes, model.nodes)
     assert remembered == [True]
+
+
+def test_scoring_a_bushy_tree_does_not_visit_each_node_on_its_own():
+    lookups = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, index):
+            lookups.append(index)
+            return np.asarray(self)[index]
+
+    random, nodes = np.random.default_rng(0), np.arange(2047)
+    trees = {
+        "feature": np.log2(nodes + 1).astype(int),
+        "threshold": random.integers(3, 6, nodes.size).astype(float),
+        "left": np.where(nodes < 1000, 2 * nodes + 1, -1),
+        "right": np.where(nodes < 1000, 2 * nodes + 2, -1),
+        "value": nodes.astype(float),
+        "roots": nodes[:1],
+    }
+    inputs = random.choice([*range(9), np.nan], (10, 3000))
+
+    def leaf_of(values):
+        node = 0
+        while trees["left"][node] >= 0:
+            goes_left = values[trees["feature"][node]] <= trees["threshold"][node]
+            node = trees["left" if goes_left else "right"][node]
+        return node
+
+    (reached,) = kernels.leaf_values(trees, inputs.view(Counted))
+
+    assert reached.tolist() == [leaf_of(values) for values in inputs.T]
+    assert len(lookups) < 50
