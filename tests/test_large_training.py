@@ -4,11 +4,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from lapsewise.models import kernels, mllib, newton_trees
+from lapsewise.models import gradient_trees, kernels, mllib, newton_trees
 from lapsewise.models.early_stopping import EarlyStoppedTrees
 from lapsewise.models.learners import BalancedForest, BoostedTrees
 from lapsewise.models.validation import compare_learners, split_dataset
@@ -68,6 +70,55 @@ def test_boosting_many_customers_stops_in_time_and_keeps_the_best_trees(spark, m
     assert losses == pytest.approx(growth.holdout_losses[: growth.best])
 
 
+def test_boosting_a_large_table_spends_no_passes_on_rounding_errors(spark):
+    days = F.col("id") % 365
+    rows = spark.range(120_000).select(
+        F.col("id").cast("string").alias("customer_id"),
+        (days > 120).cast("int").alias("churned"),
+        F.array(days, F.hash("id")).cast("array<double>").alias("inputs"),
+    )
+    features = [Feature(name, name) for name in ("days", "noise")]
+
+    nodes = BoostedTrees(trees=5).fit(Dataset(rows, features)).nodes
+
+    splits = nodes.where("left_no >= 0").select("tree_no", "feature", "threshold")
+    assert sorted(splits.collect()) == [(tree_no, "days", 120.5) for tree_no in range(5)]
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        BoostedTrees(trees=4, min_leaf_rows=40),
+        BoostedTrees(trees=12, depth=2, sampling=0.5, bins=32, learning_rate=0.5),
+        BoostedTrees(trees=3, depth=5, sampling=0.7, min_leaf_rows=40, partitions=7),
+        BoostedTrees(trees=2, depth=4, sampling=1, min_gain=0.03),
+        BoostedTrees(trees=2, depth=0),
+    ],
+)
+def test_boosting_packed_customers_grows_the_trees_of_mllib(many, learner, monkeypatch):
+    def nodes(model):
+        order = ["tree_no", "cover", "feature", "threshold", "leaf_value"]
+        return model.nodes.select(*order, "gain").orderBy(order).collect()
+
+    expected = nodes(learner.fit(many, seed=7))
+    monkeypatch.setattr(gradient_trees, "_MIN_ROWS", 0)
+    monkeypatch.setattr(gradient_trees, "_UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("Rows were not packed"))
+
+    found = nodes(learner.fit(many, seed=7))
+
+    assert [node[:4] for node in found] == [node[:4] for node in expected]
+    values = [[node[4:] for node in model] for model in (found, expected)]
+    np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-12)
+
+
+def test_boosting_packed_customers_rejects_what_mllib_rejects(many, monkeypatch):
+    monkeypatch.setattr(gradient_trees, "_MIN_ROWS", 0)
+
+    with pytest.raises(IllegalArgumentException, match="stepSize"):
+        BoostedTrees(learning_rate=2).fit(many)
+
+
 def test_fits_take_turns_when_their_rows_do_not_fit_in_memory_together(many, monkeypatch):
     running, counts, fit = [], [], Estimator.fit
 
