point_in_time_dataset: hold fewer rows in each task

Symptom: Building training rows for several cutoffs filled task memory and spilled to disk.
Evidence: Each scan task copied its sales per cutoff and sorted all the copies; on 3 million sales the last stage then sorted 1,995,493 rows, and again for the label's join, to give 807,535.
Fix: Deal the sales out in ranges of card and time before copying them, with a task per input split and cutoff, and count the label in the features' own aggregation instead of joining it.
Effect: at 1 GB of input CPU 779 -> 728 s, shuffle 3.41 -> 3.16 GB, spill 1.23 -> 0.00 GB, read 1.38 -> 1.58 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 108 -> 0 MB; at 6 GB of input CPU 4296 -> 3429 s, shuffle 21.13 -> 18.80 GB, spill 9.51 -> 0.00 GB, read 8.19 -> 9.46 GB, longest task 81 -> 16 s, peak JVM execution memory of a task 168 -> 0 MB; with hot keys, at 1 GB of input CPU 969 -> 724 s, shuffle 3.53 -> 3.15 GB, spill 1.61 -> 0.00 GB, read 1.33 -> 1.52 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 106 -> 0 MB.

@@ -13,7 +13,14 @@ from lapsewise.defaults import CHURN_DAYS
 from lapsewise.functions.dates import days
 from lapsewise.operators.cleaning import reference_time
 from lapsewise.operators.profiles import features_as_of
-from lapsewise.schema import CATEGORICAL_FEATURES, CUSTOMER, NUMERIC_FEATURES, PROFILE, conform
+from lapsewise.schema import (
+    CATEGORICAL_FEATURES,
+    CUSTOMER,
+    NUMERIC_FEATURES,
+    PROFILE,
+    SALE_COLUMNS,
+    conform,
+)
 
 NEXT_LABEL = "churned_next"
 USUAL_DAYS_BACK = (90, 180, 270)
@@ -35,15 +42,34 @@ def rows_at_cutoffs(
     if min(days_back) < horizon_days:
         raise ValueError(f"A cutoff needs {horizon_days} days of later sales to be labelled")
     cutoff, sale_ts = F.col("cutoff_ts"), F.col("sale_ts")
-    offsets = F.array(*map(days, sorted(set(days_back))))
-    timed = sales.withColumn("offset", F.explode(offsets)).withColumn(
-        "cutoff_ts", reference_time(sales) - F.col("offset")
+    offsets = [days(count) for count in sorted(set(days_back))]
+    timed = (
+        _in_card_ranges(sales, copies=len(offsets))
+        .withColumn("offset", F.explode(F.array(*offsets)))
+        .withColumn("cutoff_ts", reference_time(sales) - F.col("offset"))
+        .where(sale_ts <= cutoff + days(horizon_days))
+        .withColumn("is_later", sale_ts > cutoff)
     )
-    keys = [CUSTOMER, "cutoff_ts"]
-    features = features_as_of(timed.where(sale_ts <= cutoff), cutoff, by=["cutoff_ts"])
-    in_horizon = timed.where((sale_ts > cutoff) & (sale_ts <= cutoff + days(horizon_days)))
-    returned = in_horizon.groupBy(*keys).agg(F.count("*").alias("later_sales"))
-    labelled = features.join(returned, keys, "left").withColumn(
-        NEXT_LABEL, F.col("later_sales").isNull()
+    # A sale after the cutoff keeps only its card. The label counts it, and the features skip nulls.
+    is_later = F.col("is_later")
+    blanked = timed.withColumns(
+        {name: F.when(~is_later, F.col(name)) for name in SALE_COLUMNS if name != CUSTOMER}
     )
-    return conform(labelled, _LAYOUT).fillna(0, list(NUMERIC_FEATURES))
+    stays_away = (F.count(F.when(is_later, F.col(CUSTOMER))) == 0).alias(NEXT_LABEL)
+    labelled = features_as_of(blanked, cutoff, by=["cutoff_ts"], also=[stays_away])
+    known = labelled.where(F.col("first_purchase_ts").isNotNull())
+    return conform(known, _LAYOUT).fillna(0, list(NUMERIC_FEATURES))
+
+
+def _in_card_ranges(sales: DataFrame, copies: int) -> DataFrame:
+    """Deal out sales that are about to be copied, so that the copies make no task larger.
+
+    Spark's aggregation of sets and modes sorts all the rows of a task, before and after its
+    shuffle. With a card's sales side by side, it sends one summary per card and cutoff, not one
+    from every file that has the card. Ranges, unlike hashes, divide a card with very many sales.
+    """
+    if copies == 1:
+        return sales
+    usual = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(copies * sales.rdd.getNumPartitions(), usual)
+    return sales.repartitionByRange(ranges, CUSTOMER, "sale_ts", "seq")

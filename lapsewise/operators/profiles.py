@@ -34,10 +34,18 @@ def build_profile(
 
 
 def features_as_of(
-    sales: DataFrame, reference_ts: Column, by: Sequence[str] = (), recent_days: int = RECENT_DAYS
+    sales: DataFrame,
+    reference_ts: Column,
+    by: Sequence[str] = (),
+    recent_days: int = RECENT_DAYS,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """The profile's features for each customer within ``by``, measured at ``reference_ts``."""
-    summaries = summarise(sales, recent_spend(reference_ts, recent_days), *_usual_habits(), by=by)
+    """The profile's features for each customer within ``by``, measured at ``reference_ts``.
+
+    ``also`` are further aggregates to take from the same pass.
+    """
+    recent = recent_spend(reference_ts, recent_days)
+    summaries = summarise(sales, recent, *_usual_habits(), *also, by=by)
     return _derive_features(summaries, reference_ts)
 
 

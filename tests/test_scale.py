@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from lapsewise.execution import collect_at_most, run_together, tuned
 from lapsewise.operators.gaps import number_purchases
 from lapsewise.operators.joins import look_up
+from lapsewise.operators.point_in_time import rows_at_cutoffs
 from lapsewise.operators.sampling import assign_split
 from lapsewise.plans import customers, saved_models
 from lapsewise.sources.scratch import materialize, scratch_space, shared_folder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sale, sales_frame
 
 
 def plan_of(rows, capsys, mode="simple"):
@@ -38,6 +39,22 @@ def test_the_features_take_one_shuffle(spark, like_a_cluster, odd_dir, capsys):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(("splits", "tasks"), [(1, 8), (5, 15), (20, 60)])
+def test_cutoff_rows_take_no_join_and_get_tasks_for_their_copies(spark, capsys, splits, tasks):
+    sales = sales_frame(spark, [sale("house", days_ago) for days_ago in range(400)])
+
+    plan = plan_of(rows_at_cutoffs(sales.repartition(splits), [90, 180, 270]), capsys)
+
+    ranges = rf"rangepartitioning\(customer_id[^,]*, sale_ts[^,]*, seq[^,]*, {tasks}\)"
+    assert re.search(rf"Generate explode.*{ranges}", plan, re.DOTALL)
+    assert "Join" not in plan
+
+
+def test_a_single_cutoff_takes_one_shuffle(spark, capsys):
+    plan = plan_of(rows_at_cutoffs(sales_frame(spark, [sale("a", 0)]), [90]), capsys)
+    assert len(re.findall(r"Exchange (hash|range)partitioning", plan)) == 1
+
+
 def test_explaining_adds_no_shuffle_and_scores_once(spark, odd_dir, capsys):
     plan = plan_of(saved_models.top_churn_reasons(spark, odd_dir), capsys)
 
