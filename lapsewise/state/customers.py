@@ -11,8 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.defaults import CHURN_DAYS, RECENT_DAYS
-from lapsewise.functions.churn import is_recent
+from lapsewise.defaults import CHURN_DAYS
 from lapsewise.operators import summaries
 from lapsewise.operators.batching import batch_numbers, filed_by
 from lapsewise.operators.cleaning import reference_time, valid_sales
@@ -91,6 +90,7 @@ class LastSeenProfiles(SalesState):
 
     A batch adds its spend inside the window, and takes off what it pushes out. Only for that is the
     window's spend also kept by date, of which a batch reads just the days that leave.
+    The sales are read for the summaries and for the dated spend; the rest follows from those two.
     """
 
     merges = {
@@ -102,19 +102,20 @@ class LastSeenProfiles(SalesState):
     def reduce(self, sales: DataFrame) -> dict[str, DataFrame]:
         is_first = self.store.batch_count() == 0
         known = F.lit(None) if is_first else self._latest_sale()
-        times = sales.agg(F.max("sale_ts").alias("arrived")).withColumn("known", known)
+        arrived = self.store.stage("summaries", summaries.summarise(sales))
+        times = arrived.agg(F.max("last_purchase_ts").alias("arrived")).withColumn("known", known)
         bounds = F.array("known", F.greatest("known", "arrived")).cast("array<string>")
         was, now = (F.lit(time).cast("timestamp_ntz") for time in times.select(bounds).first()[0])
 
-        entering = sales.where(is_recent(F.col("sale_ts"), now, RECENT_DAYS))
+        entering = self.store.stage("spend", summaries.dated_spend(sales, now))
         changes = entering.select(CUSTOMER, F.col("net_amount").alias("recent_spend"))
         if not is_first:
             stored = self.store.read_unmerged("spend")
             changes = changes.union(summaries.expired_spend(stored, was, now))
         return {
-            "summaries": summaries.summarise(sales),
+            "summaries": arrived,
             "recent": summaries.merge_recent_spend(changes),
-            "spend": summaries.dated_spend(sales, now),
+            "spend": entering,
         }
 
     def profile(self, churn_days: int = CHURN_DAYS) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from lapsewise.execution import run_together
 from lapsewise.sources.filesystem import SharedPath
+from lapsewise.sources.tables import save_table
 from lapsewise.sources.versions import Journal
 
 MAX_PARTS = 16
@@ -62,6 +63,7 @@ class StateStore:
         self._max_parts = max_parts
         self._manifests = Journal(spark, f"{folder}/manifests")
         self._own_parts: set[str] = set()
+        self._staged: dict[DataFrame, str] = {}
 
     def batch_count(self) -> int:
         """The number of batches that the tables hold."""
@@ -72,6 +74,16 @@ class StateStore:
         newest = self._latest_manifest().newest_batches
         return batch_id in newest or self._receipt(batch_id).exists()
 
+    def stage(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a table's rows for the next commit now, so that others can be derived from them.
+
+        Returns the written rows. They count once ``commit`` gets them, and are not written again.
+        """
+        part = self._new_part(table, self._latest_manifest().version + 1)
+        written = save_table(rows, f"{self._folder}/{part}")
+        self._staged[written] = part
+        return written
+
     def commit(self, *batch_ids: str, **partial_rows: DataFrame) -> bool:
         """Add the rows of one or more batches to the named tables, all or none.
 
@@ -82,6 +94,7 @@ class StateStore:
             return False
         manifest = self._latest_manifest()
         self._publish(manifest, partial_rows, list(batch_ids))
+        self._staged.clear()
         if any(len(parts) > self._max_parts for parts in manifest.parts.values()):
             self.compact()
         return True
@@ -100,7 +113,7 @@ class StateStore:
     def compact(self) -> None:
         """Store each table with a merge in merged form, and join the others' smaller parts."""
         manifest, joined = self._latest_manifest(), {}
-        for part in self._own_parts.difference(*manifest.parts.values()):
+        for part in self._own_parts.difference(self._staged.values(), *manifest.parts.values()):
             self._path(part).remove()
             self._own_parts.remove(part)
         for table, parts in manifest.parts.items():
@@ -136,14 +149,19 @@ class StateStore:
         manifest.newest_batches = batch_ids
         writes = []
         for table, rows in additions.items():
-            part = f"{table}/{manifest.version:010d}-{uuid.uuid4().hex}"
-            self._own_parts.add(part)
+            if not (part := self._staged.get(rows)):
+                part = self._new_part(table, manifest.version)
+                writes.append(partial(rows.write.parquet, f"{self._folder}/{part}"))
             manifest.parts.setdefault(table, []).append(part)
             manifest.schemas[table] = rows.schema.jsonValue()
-            writes.append(partial(rows.write.parquet, f"{self._folder}/{part}"))
         run_together(self._spark, writes)
         self._manifests.entry(manifest.version).publish_text(json.dumps(asdict(manifest)))
 
+    def _new_part(self, table: str, version: int) -> str:
+        part = f"{table}/{version:010d}-{uuid.uuid4().hex}"
+        self._own_parts.add(part)
+        return part
+
     def _latest_manifest(self) -> _Manifest:
         if not (version := self._manifests.last()):
             return _Manifest(self._settings)

@@ -61,6 +61,22 @@ def test_a_failed_batch_leaves_no_trace_and_can_be_applied_again(spark, tmp_path
     assert restarted.read("total").first().id == 6
 
 
+def test_staged_rows_count_only_once_committed_and_are_written_once(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path), {})
+    store.commit("first", log=spark.range(1))
+    store.stage("log", spark.range(100))
+    staged = store.stage("log", spark.range(10))
+    store.compact()
+    assert store.read("log").count() == 1
+
+    store.commit("second", log=staged, total=add_up(staged))
+
+    assert (store.read("log").count(), store.read("total").first().id) == (11, 45)
+    assert set(staged.inputFiles()) < set(store.read("log").inputFiles())
+    store.compact()
+    assert len(list((tmp_path / "log").iterdir())) == 2
+
+
 def test_manifests_and_parts_stay_bounded_over_many_batches(spark, tmp_path):
     store = StateStore(spark, str(tmp_path), {"total": add_up}, max_parts=3)
     store.commit("history", log=spark.range(100_000))
@@ -102,6 +118,44 @@ def test_recent_spend_is_a_running_total_and_old_days_are_not_read(spark, tmp_pa
     assert days in capsys.readouterr().out
 
 
+def test_a_batch_is_read_only_for_its_summaries_and_its_dated_spend(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    sales = sales_frame(spark, [sale("a", days_ago) for days_ago in range(100)])
+
+    LastSeenProfiles(spark, str(tmp_path)).apply("1", sales.mapInArrow(counted, sales.schema))
+
+    assert rows_read.value == 2 * 100
+
+
+def test_recent_spend_with_repeats_gaps_and_unusable_batches(spark, tmp_path):
+    repeated = sale("twice", 10, 15, seq=7)
+    batches = [
+        [sale(None, -50), sale("undated", None)],
+        [sale("twice", 95, 10), repeated, repeated, sale("blank", 20, None)],
+        [],
+        [sale("refunded", 0, 8), sale("refunded", 0, -8), repeated, sale(None, -50)],
+        [sale("late", 90, 4), sale("late", 89, 6)],
+    ]
+    for number, batch in enumerate(batches):
+        state = LastSeenProfiles(spark, str(tmp_path))
+        state.apply(str(number), sales_frame(spark, batch))
+
+    profile = state.profile().collect()
+
+    assert {row.customer_id: (row.recency_days, round(row.spend_change, 4)) for row in profile} == {
+        "twice": (10, 3.5),
+        "blank": (20, 0),
+        "refunded": (0, 0),
+        "late": (89, 0.5),
+    }
+
+
 def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):
     path = SharedPath(spark, str(tmp_path / "1.json"))
     path.publish_text("first")
