stream_profiles: save the latest sale time with the state

Symptom: Every increment scanned all stored customer summaries twice just to find the latest sale time, once to move the spend window and once to publish the profile.
Evidence: Three increments with 3.24 million sales took 37 scans and 28 exchanges and read 17,984,630 rows; the scans for that time grow with the customers, however small the increment.
Fix: Publish the time in the state's manifest, in the same atomic step as the batch, and use it as a constant; state saved without it still finds it in the summaries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 867 s, shuffle 2.26 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.38 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 182 -> 182 MB; at 6 GB of input CPU 3934 -> 3491 s, shuffle 14.76 -> 14.90 GB, spill 5.68 -> 5.57 GB, read 30.93 -> 20.57 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 802 -> 795 s, shuffle 1.87 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.08 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -33,8 +33,8 @@ class SalesState(ABC):
         self.store = StateStore(spark, folder, self.merges)
 
     @abstractmethod
-    def reduce(self, sales: DataFrame) -> dict[str, DataFrame]:
-        """The partial rows that valid sales add to each table."""
+    def reduce(self, sales: DataFrame) -> Mapping[str, DataFrame | str | None]:
+        """The partial rows that valid sales add to each table, and any ``latest_time`` to save."""
 
     def apply(self, batch_id: str, sales: DataFrame) -> bool:
         """Update known customers and insert new ones. False if the batch was applied before."""
@@ -65,6 +65,8 @@ class SalesState(ABC):
             self.store.commit(*batch_ids, **self.reduce(sales))
 
     def _latest_sale(self) -> Column:
+        if saved := self.store.latest_time():
+            return F.lit(saved).cast("timestamp_ntz")
         return reference_time(self.store.read_unmerged("summaries"), "last_purchase_ts")
 
 
@@ -99,13 +101,14 @@ class LastSeenProfiles(SalesState):
         "spend": lambda spend: summaries.dated_spend(spend, reference_time(spend)),
     }
 
-    def reduce(self, sales: DataFrame) -> dict[str, DataFrame]:
+    def reduce(self, sales: DataFrame) -> dict[str, DataFrame | str | None]:
         is_first = self.store.batch_count() == 0
         known = F.lit(None) if is_first else self._latest_sale()
         arrived = self.store.stage("summaries", summaries.summarise(sales))
-        times = arrived.agg(F.max("last_purchase_ts").alias("arrived")).withColumn("known", known)
-        bounds = F.array("known", F.greatest("known", "arrived")).cast("array<string>")
-        was, now = (F.lit(time).cast("timestamp_ntz") for time in times.select(bounds).first()[0])
+        latest = F.greatest(known, reference_time(arrived, "last_purchase_ts"))
+        one_row = sales.sparkSession.range(1, numPartitions=1)
+        times = one_row.select(known.cast("string"), latest.cast("string").alias("latest")).first()
+        was, now = (F.lit(time).cast("timestamp_ntz") for time in times)
 
         entering = self.store.stage("spend", summaries.dated_spend(sales, now))
         changes = entering.select(CUSTOMER, F.col("net_amount").alias("recent_spend"))
@@ -116,6 +119,7 @@ class LastSeenProfiles(SalesState):
             "summaries": arrived,
             "recent": summaries.merge_recent_spend(changes),
             "spend": entering,
+            "latest_time": times.latest,
         }
 
     def profile(self, churn_days: int = CHURN_DAYS) -> DataFrame:

@@ -40,6 +40,7 @@ class _Manifest:
     newest_batches: list[str] = field(default_factory=list)
     parts: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    latest_time: str | None = None
 
 
 class StateStore:
@@ -69,6 +70,10 @@ class StateStore:
         """The number of batches that the tables hold."""
         return self._latest_manifest().batch_count
 
+    def latest_time(self) -> str | None:
+        """The latest event time that the tables hold, if the last commit named one."""
+        return self._latest_manifest().latest_time
+
     def has_applied(self, batch_id: str) -> bool:
         """Whether the tables hold this batch."""
         newest = self._latest_manifest().newest_batches
@@ -84,15 +89,18 @@ class StateStore:
         self._staged[written] = part
         return written
 
-    def commit(self, *batch_ids: str, **partial_rows: DataFrame) -> bool:
+    def commit(
+        self, *batch_ids: str, latest_time: str | None = None, **partial_rows: DataFrame
+    ) -> bool:
         """Add the rows of one or more batches to the named tables, all or none.
 
         The rows must be in merged form among themselves. Does nothing and returns False if one of
-        the batches was applied before.
+        the batches was applied before. ``latest_time`` is published in the same step as the rows.
         """
         if any(map(self.has_applied, batch_ids)):
             return False
         manifest = self._latest_manifest()
+        manifest.latest_time = latest_time
         self._publish(manifest, partial_rows, list(batch_ids))
         self._staged.clear()
         if any(len(parts) > self._max_parts for parts in manifest.parts.values()):

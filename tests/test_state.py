@@ -1,6 +1,7 @@
 """State must not depend on batching or order, and must survive replays and stops."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +157,42 @@ def test_recent_spend_with_repeats_gaps_and_unusable_batches(spark, tmp_path):
     }
 
 
+def test_the_profile_scans_each_table_once(spark, tmp_path, capsys):
+    for number, batch in enumerate([[sale("a", 0)], [sale("b", 100)], [sale(None, -5)]]):
+        LastSeenProfiles(spark, str(tmp_path)).apply(str(number), sales_frame(spark, batch))
+    restarted = LastSeenProfiles(spark, str(tmp_path))
+    restarted.store.compact()
+
+    profile = restarted.profile()
+
+    profile.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 2
+    assert {row.customer_id: row.recency_days for row in profile.collect()} == {"a": 0, "b": 100}
+
+
+def test_the_latest_sale_keeps_its_microseconds_in_an_hour_that_the_zone_skips(spark, tmp_path):
+    latest, state = datetime(2024, 9, 8, 0, 30, 0, 5), LastSeenProfiles(spark, str(tmp_path))
+    ages = {"now": timedelta(0), "almost": timedelta(91, microseconds=-1), "just": timedelta(91)}
+    rows = [sale(card, None, sale_ts=latest - age) for card, age in ages.items()]
+
+    state.apply("1", sales_frame(spark, rows))
+
+    found = {row.customer_id: row.recency_days for row in state.profile().collect()}
+    assert found == {"now": 0, "almost": 90, "just": 91}
+
+
+def test_state_without_a_saved_time_finds_it_in_the_summaries(spark, tmp_path):
+    state = LastSeenProfiles(spark, str(tmp_path))
+    rows = state.reduce(sales_frame(spark, [sale("a", 95), sale("a", 10, 30)]))
+    state.store.commit("1", **{table: rows[table] for table in state.merges})
+    assert state.profile().first().recency_days == 0
+
+    state.apply("2", sales_frame(spark, [sale("b", 0)]))
+
+    row = state.profile().where("customer_id = 'a'").first()
+    assert (row.recency_days, row.spend_change) == (10, pytest.approx(2))
+
+
 def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):
     path = SharedPath(spark, str(tmp_path / "1.json"))
     path.publish_text("first")
